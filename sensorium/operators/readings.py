@@ -28,12 +28,12 @@ def decode_readings(messages: DataFrame, carry: Sequence[str] = RECORD_KEY,
 
     ``value`` is a double (quoted numbers, NaN and Infinity included),
     ``event_ts`` epoch milliseconds (fractions truncated), ``ts`` the UTC
-    timestamp of the whole second. With ``with_payload`` the raw text is
-    kept as ``payload`` for status checks.
+    timestamp of the whole second. With ``with_payload`` the raw payload is
+    kept as text (``payload``) and bytes (``payload_bytes``) for status checks.
     """
     text = P.payload_text("value")
     carried = [F.col(c) for c in carry]
-    extra = [text.alias("payload")] if with_payload else []
+    extra = [text.alias("payload"), F.col("value").alias("payload_bytes")] if with_payload else []
     raw = messages.select(
         *carried, *extra,
         P.value_text(text).alias("_value"),
@@ -41,7 +41,8 @@ def decode_readings(messages: DataFrame, carry: Sequence[str] = RECORD_KEY,
     )
     event_ts = P.text_to_epoch_ms(F.col("_event_ts"))
     out = raw.select(
-        *[F.col(c) for c in carry], *([F.col("payload")] if with_payload else []),
+        *[F.col(c) for c in carry],
+        *([F.col("payload"), F.col("payload_bytes")] if with_payload else []),
         P.text_to_double(F.col("_value")).alias("value"),
         "type", "deviceID", "gatewayID",
         event_ts.alias("event_ts"),
@@ -49,19 +50,35 @@ def decode_readings(messages: DataFrame, carry: Sequence[str] = RECORD_KEY,
     return out.withColumn("ts", ms_to_second("event_ts"))
 
 
+def _fields() -> list[Column]:
+    return [F.col(c) for c in ("value", "type", "deviceID", "gatewayID", "event_ts")]
+
+
+def object_payload(payload: Column | str = "payload") -> Column:
+    """True when a decoded record's payload is a JSON object.
+
+    A record with any decoded field came from an object, so the extra JSON
+    check runs only for records where every field is null.
+    """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    any_field = _fields()[0].isNotNull()
+    for c in _fields()[1:]:
+        any_field = any_field | c.isNotNull()
+    return F.when(any_field, F.lit(True)).otherwise(P.is_json_object(text))
+
+
 def reading_status(payload: Column | str = "payload") -> Column:
     """``unparsed`` / ``incomplete`` / ``ok`` for a decoded record.
 
     ``unparsed``: payload null, empty or not a JSON object. ``incomplete``: an
     object with one of the five fields decoding to null. Else ``ok``.
     """
-    text = F.col(payload) if isinstance(payload, str) else payload
-    complete = (F.col("value").isNotNull() & F.col("type").isNotNull()
-                & F.col("deviceID").isNotNull() & F.col("gatewayID").isNotNull()
-                & F.col("event_ts").isNotNull())
-    return (F.when(~P.is_json_object(text), F.lit("unparsed"))
-            .when(~complete, F.lit("incomplete"))
-            .otherwise(F.lit("ok")))
+    complete = _fields()[0].isNotNull()
+    for c in _fields()[1:]:
+        complete = complete & c.isNotNull()
+    return (F.when(complete, F.lit("ok"))
+            .when(object_payload(payload), F.lit("incomplete"))
+            .otherwise(F.lit("unparsed")))
 
 
 def landed_readings(messages: DataFrame) -> DataFrame:
@@ -75,7 +92,7 @@ LANDING_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "value", "type
                    "gatewayID", "event_ts", "ts", "status")
 
 
-def series_dedup(readings: DataFrame) -> DataFrame:
+def series_dedup(readings: DataFrame, with_kafka_ts: bool = False) -> DataFrame:
     """One reading per (gatewayID, deviceID, type, event_ts).
 
     The kept reading is the earliest delivery by (kafka_ts, kafka_partition,
@@ -87,11 +104,11 @@ def series_dedup(readings: DataFrame) -> DataFrame:
     keyed = readings.where(F.col("gatewayID").isNotNull() & F.col("deviceID").isNotNull()
                            & F.col("type").isNotNull() & F.col("event_ts").isNotNull())
     order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
-    kept = F.struct("value", "kafka_partition", "kafka_offset")
+    kept = F.struct("value", "kafka_partition", "kafka_offset", "kafka_ts")
     agg = keyed.groupBy("gatewayID", "deviceID", "type", "event_ts").agg(
         F.min_by(kept, order).alias("k"), F.count(F.lit(1)).alias("copies"))
     return agg.select("gatewayID", "deviceID", "type", "event_ts",
                       F.col("k.value").alias("value"),
                       F.col("k.kafka_partition").alias("kafka_partition"),
                       F.col("k.kafka_offset").alias("kafka_offset"),
-                      "copies")
+                      "copies", *([F.col("k.kafka_ts").alias("kafka_ts")] if with_kafka_ts else []))
