@@ -84,3 +84,24 @@ def water_alerts_enriched(spark: SparkSession, base: str) -> DataFrame:
     """Water alerts with the location of their gateway."""
     alerts = W.water_alerts(window_totals(spark, base), ordered=False)
     return E.with_location(alerts, Tables(spark, base).profiles())
+
+
+def settings_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The device settings lookup as the jobs read it."""
+    return Tables(spark, base).settings()
+
+
+def profile_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The gateway profiles lookup without its device lists, as enrichment reads it."""
+    return Tables(spark, base).profiles().drop("deviceList")
+
+
+def event_time(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded readings with the whole-second event time as UTC text."""
+    from sensorium.functions.timecols import utc_text
+    return readings_of(spark, base).withColumn("ts_text", utc_text("ts"))
+
+
+def water_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded readings of exact type water with an event time."""
+    return W.water_readings(readings_of(spark, base))

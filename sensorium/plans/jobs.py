@@ -204,3 +204,19 @@ def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
     table.commit(tables.settings())
     table.commit(ST.apply_changes(table.read(), tables.changes()))
     return table.read()
+
+
+def stream_source(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the topic as a stream and land the raw records unchanged."""
+    records, paths = _replay(spark, base, "stream_source")
+    schema = "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, topic STRING, " \
+             "msg_key BINARY, value BINARY"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{paths.table('records')}/batch={batch_id}")
+
+    query = (records.writeStream.queryName("topic_replay")
+             .option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(each_batch).trigger(availableNow=True).start())
+    J.run_to_end(query)
+    return J.read_batches(spark, paths.table("records"), schema)
