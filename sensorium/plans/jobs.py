@@ -20,7 +20,7 @@ from sensorium.operators.readings import LANDING_COLUMNS, landed_readings
 from sensorium.plans import core
 from sensorium.session import use_utc, work_path
 from sensorium.sources.stores import VersionedTable, read_documents, write_documents
-from sensorium.sources.tables import Tables
+from sensorium.sources.tables import MESSAGES, Tables, read_table
 from sensorium.sources.topics import archive_topic, publish, read_published, topic_stream
 from sensorium.streaming import jobs as J
 
@@ -30,7 +30,7 @@ ARCHIVE_FILES = 4
 def _replay(spark: SparkSession, base: str, purpose: str) -> tuple[DataFrame, J.JobPaths]:
     use_utc(spark)
     root = work_path(spark, purpose)
-    archive = archive_topic(Tables(spark, base).messages(), f"{root}/archive", ARCHIVE_FILES)
+    archive = archive_topic(read_table(spark, base, MESSAGES), f"{root}/archive", ARCHIVE_FILES)
     records = topic_stream(spark, archive=archive, max_per_trigger=1)
     return records, J.JobPaths(root=root)
 

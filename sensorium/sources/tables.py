@@ -50,6 +50,20 @@ def read_lookup(spark: SparkSession, resource: str, fmt: str = "parquet",
     return spark.read.format(fmt).options(**dict(options or {})).load(resource)
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many files and row groups, one split each, and
+    is left alone. A table stored as a single row group would otherwise be
+    decoded by one task; it is round-robin repartitioned to one partition
+    per core first.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The four inputs of one table folder."""
 
@@ -58,7 +72,8 @@ class Tables:
         self.base = base
 
     def messages(self) -> DataFrame:
-        return read_table(self.spark, self.base, MESSAGES)
+        """Raw records, spread over the cores when the scan is narrow."""
+        return spread(read_table(self.spark, self.base, MESSAGES), self.spark)
 
     def settings(self) -> DataFrame:
         return read_table(self.spark, self.base, SETTINGS)
