@@ -220,3 +220,23 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
              .foreachBatch(each_batch).trigger(availableNow=True).start())
     J.run_to_end(query)
     return J.read_batches(spark, paths.table("records"), schema)
+
+
+def stream_reading_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """First delivery and copy count per payload, kept in expiring stream state."""
+    from sensorium.streaming.stateful import DEDUP_OUT, latest_dedup
+    records, paths = _replay(spark, base, "stream_reading_dedup")
+    J.run_to_end(J.reading_dedup_job(records, paths))
+    return latest_dedup(J.read_batches(spark, paths.table("dedup"), DEDUP_OUT))
+
+
+def stream_gateway_silence(spark: SparkSession, base: str) -> DataFrame:
+    """Gateway outages of over thirty minutes, found by the stateful stream."""
+    from sensorium.streaming.stateful import SILENCE_OUT
+    records, paths = _replay(spark, base, "stream_gateway_silence")
+    J.run_to_end(J.gateway_silence_job(records, paths))
+    gaps = J.read_batches(spark, paths.table("silence"), SILENCE_OUT)
+    return gaps.select("gatewayID", F.timestamp_millis("silent_from_ms").alias("silent_from"),
+                       F.timestamp_millis("silent_to_ms").alias("silent_to"),
+                       F.floor((F.col("silent_to_ms") - F.col("silent_from_ms")) / 60_000)
+                       .cast("bigint").alias("minutes"))

@@ -319,3 +319,24 @@ def run_to_end(query: StreamingQuery, timeout_s: int = 1800) -> None:
         raise TimeoutError(f"stream {query.name} did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def reading_dedup_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
+    """Drop redelivered payload copies on the stream; emissions land batch by batch."""
+    from sensorium.streaming.stateful import payload_dedup_stream
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, paths.table("dedup"), batch_id)
+
+    return _start(payload_dedup_stream(records), paths, "reading_dedup", each_batch,
+                  mode="update")
+
+
+def gateway_silence_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
+    """Gateway outages of over thirty minutes of broker time, found on the stream."""
+    from sensorium.streaming.stateful import gateway_silence_stream
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, paths.table("silence"), batch_id)
+
+    return _start(gateway_silence_stream(records), paths, "gateway_silence", each_batch)

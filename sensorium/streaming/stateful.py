@@ -1,0 +1,115 @@
+"""Streaming operators with custom state: payload dedup and gateway silence.
+
+Both use ``applyInPandasWithState``: Spark groups each micro-batch by key,
+hands every group to the function as Arrow batches together with the key's
+state from the checkpointed state store, and keeps whatever state the
+function sets. Per-key state is a few numbers, so it stays small however
+many records a key carries.
+
+* Payload dedup keys JSON-object records by payload length and SHA-256
+  digest. The state keeps the least delivery (broker time, partition,
+  offset) and the copy count; it expires one hour of broker time after the
+  payload was last seen. Every batch that touches a payload emits its
+  current first delivery and count; the latest emission per payload is the
+  result.
+* Gateway silence keys records by gatewayID and keeps the gateway's latest
+  broker time; each batch emits the gaps of over thirty minutes between
+  consecutive records, the first of them measured from the state. Records
+  are expected in broker-time order per gateway, as a topic partition
+  delivers them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sensorium.functions.timecols import timestamp_ms
+from sensorium.operators.readings import decode_readings, object_payload
+
+DEDUP_OUT = ("key STRING, kafka_partition INT, kafka_offset BIGINT, first_ms BIGINT, "
+             "copies BIGINT")
+DEDUP_STATE = "first_ms BIGINT, first_p INT, first_o BIGINT, copies BIGINT, last_ms BIGINT"
+
+
+def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["ms", "kafka_partition", "kafka_offset"])
+    first = pdf.iloc[0]
+    best = (int(first["ms"]), int(first["kafka_partition"]), int(first["kafka_offset"]))
+    copies, last = len(pdf), int(pdf["ms"].max())
+    if state.exists:
+        f_ms, f_p, f_o, seen, last_seen = state.get
+        best = min(best, (f_ms, f_p, f_o))
+        copies += seen
+        last = max(last, last_seen)
+    state.update((best[0], best[1], best[2], copies, last))
+    state.setTimeoutTimestamp(last + 3_600_000)
+    yield pd.DataFrame({"key": [key[0]], "kafka_partition": [best[1]], "kafka_offset": [best[2]],
+                        "first_ms": [best[0]], "copies": [copies]})
+
+
+def payload_dedup_stream(records: DataFrame, keep_for: str = "1 hour") -> DataFrame:
+    """Stateful dedup of a raw record stream; emits (key, first delivery, copies) updates."""
+    decoded = decode_readings(records, carry=("kafka_partition", "kafka_offset", "kafka_ts"),
+                              with_payload=True)
+    digest = F.concat_ws(":", F.octet_length("payload_bytes").cast("string"),
+                         F.sha2("payload_bytes", 256))
+    own = F.concat_ws(":", F.lit("record"), F.col("kafka_partition").cast("string"),
+                      F.col("kafka_offset").cast("string"))
+    keyed = decoded.select(
+        F.when(object_payload(), digest).otherwise(own).alias("key"),
+        "kafka_partition", "kafka_offset", "kafka_ts", timestamp_ms("kafka_ts").alias("ms"))
+    return (keyed.withWatermark("kafka_ts", keep_for).groupBy("key")
+            .applyInPandasWithState(_dedup_group, DEDUP_OUT, DEDUP_STATE, "update",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def latest_dedup(emissions: DataFrame) -> DataFrame:
+    """The result of the dedup stream: the last emission (most copies) per payload."""
+    best = emissions.groupBy("key").agg(
+        F.max_by(F.struct("kafka_partition", "kafka_offset", "first_ms", "copies"),
+                 "copies").alias("b"))
+    return best.select(F.col("b.kafka_partition").alias("kafka_partition"),
+                       F.col("b.kafka_offset").alias("kafka_offset"),
+                       F.timestamp_millis(F.col("b.first_ms")).alias("kafka_ts"),
+                       F.col("b.copies").alias("copies"))
+
+
+SILENCE_OUT = "gatewayID STRING, silent_from_ms BIGINT, silent_to_ms BIGINT"
+SILENCE_STATE = "last_ms BIGINT"
+
+
+def _silence_group(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms=1_800_000):
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    times = pdf.sort_values(["ms", "kafka_partition", "kafka_offset"])["ms"].astype("int64")
+    prev = times.shift(1)
+    if state.exists:
+        prev.iloc[0] = state.get[0]
+    gaps = (times - prev) > gap_ms
+    state.update((int(max(times.iloc[-1], state.get[0] if state.exists else times.iloc[-1])),))
+    out = pd.DataFrame({"gatewayID": key[0], "silent_from_ms": prev[gaps].astype("int64"),
+                        "silent_to_ms": times[gaps]})
+    if not out.empty:
+        yield out
+
+
+def gateway_silence_stream(records: DataFrame) -> DataFrame:
+    """Stateful gap detection per gateway on a raw record stream."""
+    decoded = decode_readings(records, carry=("kafka_partition", "kafka_offset", "kafka_ts"))
+    keyed = decoded.where(F.col("gatewayID").isNotNull()).select(
+        "gatewayID", "kafka_partition", "kafka_offset", timestamp_ms("kafka_ts").alias("ms"))
+    return (keyed.groupBy("gatewayID")
+            .applyInPandasWithState(_silence_group, SILENCE_OUT, SILENCE_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))

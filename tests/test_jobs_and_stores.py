@@ -95,3 +95,15 @@ def test_settings_changes_apply_in_time_order(spark):
     assert merged["n"]["label"] is None
     again = ST.apply_changes(ST.apply_changes(settings, changes), changes)
     assert spark_rows(again) == spark_rows(ST.apply_changes(settings, changes))
+
+
+def test_stateful_streams_equal_batch(spark, small):
+    from sensorium.operators.health import first_deliveries
+    from sensorium.operators.readings import decode_readings
+    silence = jobs.stream_gateway_silence(spark, small)
+    assert spark_rows(silence) == spark_rows(reports.gateway_silence(spark, small), silence.columns)
+    dedup = jobs.stream_reading_dedup(spark, small)
+    decoded = decode_readings(Tables(spark, small).messages(),
+                              carry=("kafka_partition", "kafka_offset", "kafka_ts"),
+                              with_payload=True)
+    assert spark_rows(dedup) == spark_rows(first_deliveries(decoded), dedup.columns)
