@@ -121,3 +121,119 @@ WATER_ALERTS_ENRICHED_SQL = f"""
 SELECT a.*, p.geo_location, p.latitude, p.longitude
 FROM ({WATER_ALERTS_SQL}) a LEFT JOIN gateway_profiles p ON a.gatewayID = p.gatewayID
 """
+
+# Feed health and reports --------------------------------------------------------
+
+_READINGS = f"({DECODED_READINGS_SQL})"
+
+TYPE_VARIANT_REPORT_SQL = f"""
+SELECT type, count(*) AS records,
+       lower(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       CASE WHEN type = 'gas' THEN 'ceiling' WHEN type = 'battery' THEN 'floor'
+            WHEN type IN ('temp', 'humidity') THEN 'band' WHEN type = 'water' THEN 'window'
+            ELSE 'none' END AS rule
+FROM {_READINGS} r GROUP BY type
+"""
+
+CLOCK_SKEW_READINGS_SQL = f"""
+SELECT kafka_partition, kafka_offset, gatewayID, deviceID, type, event_ts, kafka_ts,
+       event_ts - epoch_ms(kafka_ts) AS skew_ms,
+       CASE WHEN event_ts - epoch_ms(kafka_ts) > 3600000 THEN 'future' ELSE 'stale' END AS kind
+FROM {_READINGS} r
+WHERE event_ts IS NOT NULL
+  AND (event_ts - epoch_ms(kafka_ts) > 3600000 OR event_ts - epoch_ms(kafka_ts) < -86400000)
+"""
+
+LATE_ARRIVAL_STATS_SQL = f"""
+SELECT gatewayID, count(*) AS records,
+       count(*) FILTER (WHERE epoch_ms(kafka_ts) - event_ts > 10000) AS late_10s,
+       count(*) FILTER (WHERE epoch_ms(kafka_ts) - event_ts > 3600000) AS late_1h,
+       max(epoch_ms(kafka_ts) - event_ts) AS max_lag_ms,
+       avg(epoch_ms(kafka_ts) - event_ts) AS mean_lag_ms
+FROM {_READINGS} r
+WHERE gatewayID IS NOT NULL AND event_ts IS NOT NULL
+  AND event_ts - epoch_ms(kafka_ts) BETWEEN -86400000 AND 3600000
+GROUP BY gatewayID
+"""
+
+READING_DEDUP_SQL = f"""
+SELECT gatewayID, deviceID, type, event_ts,
+       arg_min(value, (kafka_ts, kafka_partition, kafka_offset)) AS value,
+       arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_partition,
+       arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_offset,
+       count(*) AS copies
+FROM {_READINGS} r
+WHERE gatewayID IS NOT NULL AND deviceID IS NOT NULL AND type IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY gatewayID, deviceID, type, event_ts
+"""
+
+DAILY_ACTIVE_DEVICES_SQL = f"""
+SELECT gatewayID, CAST(ts AS DATE) AS day, count(DISTINCT deviceID) AS devices,
+       count(DISTINCT (deviceID, type)) FILTER (WHERE type IS NOT NULL) AS series,
+       count(*) AS records
+FROM {_READINGS} r
+WHERE gatewayID IS NOT NULL AND deviceID IS NOT NULL AND ts IS NOT NULL
+GROUP BY gatewayID, CAST(ts AS DATE)
+"""
+
+WATER_USAGE_HOURLY_SQL = f"""
+SELECT gatewayID, deviceID, date_trunc('hour', ts) AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE value > 0 OR isnan(value)) AS flowing, sum(value) AS volume
+FROM {_READINGS} r
+WHERE type = 'water' AND ts IS NOT NULL
+GROUP BY gatewayID, deviceID, date_trunc('hour', ts)
+"""
+
+BATTERY_DAILY_MIN_SQL = f"""
+SELECT gatewayID, deviceID, CAST(ts AS DATE) AS day, min(value) AS min_level,
+       arg_max(value, (event_ts, kafka_ts, kafka_partition, kafka_offset)) AS last_level,
+       count(*) AS readings
+FROM {_READINGS} r
+WHERE type = 'battery' AND gatewayID IS NOT NULL AND deviceID IS NOT NULL AND ts IS NOT NULL
+  AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY gatewayID, deviceID, CAST(ts AS DATE)
+"""
+
+UNCONFIGURED_SERIES_SQL = f"""
+SELECT gatewayID, deviceID, type, count(*) AS readings, min(event_ts) AS first_event_ts,
+       max(event_ts) AS last_event_ts
+FROM {_READINGS} r
+WHERE gatewayID IS NOT NULL AND deviceID IS NOT NULL AND type IN ('gas', 'battery', 'temp', 'humidity')
+  AND NOT EXISTS (SELECT 1 FROM device_settings s WHERE s.gatewayID = r.gatewayID
+                  AND s.deviceID = r.deviceID AND s.type = r.type)
+GROUP BY gatewayID, deviceID, type
+"""
+
+GATEWAYS_WITHOUT_PROFILE_SQL = f"""
+SELECT gatewayID, count(*) AS records, count(DISTINCT deviceID) AS devices,
+       max(kafka_ts) AS last_kafka_ts
+FROM {_READINGS} r
+WHERE gatewayID IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM gateway_profiles p WHERE p.gatewayID = r.gatewayID)
+GROUP BY gatewayID
+"""
+
+SETTINGS_VERSIONS_SQL = """
+SELECT change_id, deviceID, type, gatewayID, op, threshold, minThreshold, maxThreshold,
+       changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY deviceID, type, gatewayID
+                              ORDER BY changed_at, change_id) AS valid_to
+FROM settings_changes
+WHERE deviceID IS NOT NULL AND type IS NOT NULL AND gatewayID IS NOT NULL
+"""
+
+ALERT_COUNTS_BY_GATEWAY_DAY_SQL = f"""
+SELECT gatewayID, CAST(make_timestamp(CAST(floor(event_ts / 1000.0) AS BIGINT) * 1000000) AS DATE) AS day,
+       count(*) FILTER (WHERE type = 'gas') AS gas, count(*) FILTER (WHERE type = 'battery') AS battery,
+       count(*) FILTER (WHERE type IN ('temp', 'humidity')) AS band, count(*) AS total,
+       count(DISTINCT deviceID) AS devices
+FROM ({THRESHOLD_ALERTS_SQL}) a WHERE event_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+GATEWAY_HOURLY_THROUGHPUT_SQL = f"""
+SELECT r.gatewayID, date_trunc('hour', m.kafka_ts) AS hour_start, count(*) AS records,
+       sum(coalesce(octet_length(m.value), 0)) AS bytes, max(coalesce(octet_length(m.value), 0)) AS max_bytes
+FROM sensor_messages m JOIN {_READINGS} r USING (kafka_partition, kafka_offset)
+GROUP BY 1, 2
+"""
