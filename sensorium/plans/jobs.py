@@ -240,3 +240,10 @@ def stream_gateway_silence(spark: SparkSession, base: str) -> DataFrame:
                        F.timestamp_millis("silent_to_ms").alias("silent_to"),
                        F.floor((F.col("silent_to_ms") - F.col("silent_from_ms")) / 60_000)
                        .cast("bigint").alias("minutes"))
+
+
+def stream_water_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Water flow sessions per meter, kept in session-window state on the stream."""
+    records, paths = _replay(spark, base, "stream_water_sessions")
+    J.run_to_end(J.water_sessions_job(records, paths))
+    return spark.read.schema(J.SESSION_SCHEMA).parquet(paths.table("water_sessions"))

@@ -340,3 +340,34 @@ def gateway_silence_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
         _write_batch(batch, paths.table("silence"), batch_id)
 
     return _start(gateway_silence_stream(records), paths, "gateway_silence", each_batch)
+
+
+SESSION_SCHEMA = ("gatewayID STRING, deviceID STRING, session_start TIMESTAMP, "
+                  "session_end TIMESTAMP, readings BIGINT, volume DOUBLE")
+
+
+def water_sessions_job(records: DataFrame, paths: JobPaths, gap_ms: int = 60_000) -> StreamingQuery:
+    """Water flow sessions per meter on the stream, with Spark's session windows.
+
+    A session window of ``gap_ms + 1`` milliseconds merges two readings
+    exactly when they are at most ``gap_ms`` apart, so a new session starts
+    after a gap of more than ``gap_ms``. Complete mode keeps every session
+    in state, so a late reading still joins (or bridges) the sessions it
+    belongs to. Only plausible device clocks are used.
+    """
+    from sensorium.functions.timecols import ms_to_timestamp
+    readings = H.with_skew(_timed(records).where(
+        (F.col("type") == "water") & F.col("gatewayID").isNotNull()
+        & F.col("deviceID").isNotNull() & F.col("ts").isNotNull())).where(H.plausible_clock())
+    timed = readings.withColumn("t", ms_to_timestamp("event_ts"))
+    sessions = timed.groupBy("gatewayID", "deviceID",
+                             F.session_window("t", f"{(gap_ms + 1) / 1000} seconds")).agg(
+        F.min("event_ts").alias("first_ms"), F.max("event_ts").alias("last_ms"),
+        F.count(F.lit(1)).alias("readings"), F.sum("value").alias("volume"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("gatewayID", "deviceID", ms_to_timestamp("first_ms").alias("session_start"),
+                     ms_to_timestamp("last_ms").alias("session_end"), "readings", "volume"
+                     ).write.mode("overwrite").parquet(paths.table("water_sessions"))
+
+    return _start(sessions, paths, "water_sessions", each_batch, mode="complete")

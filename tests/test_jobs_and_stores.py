@@ -107,3 +107,8 @@ def test_stateful_streams_equal_batch(spark, small):
                               carry=("kafka_partition", "kafka_offset", "kafka_ts"),
                               with_payload=True)
     assert spark_rows(dedup) == spark_rows(first_deliveries(decoded), dedup.columns)
+
+
+def test_water_session_stream_equals_bucketed_batch(spark, small):
+    stream = jobs.stream_water_sessions(spark, small)
+    assert spark_rows(stream) == spark_rows(reports.water_sessions(spark, small), stream.columns)
