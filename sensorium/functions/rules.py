@@ -15,7 +15,7 @@ Two policies decide what a missing number means:
 
 * ``skip`` (default): a null or NaN value or needed bound never alerts.
 * ``zero``: a null value or bound counts as 0.0 inside the decision (the
-  behaviour of the original deployment); NaN still never alerts.
+  legacy policy of earlier alert deployments); NaN still never alerts.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Batch queries of the three original jobs, over a table folder.
+"""Batch queries of the three core jobs (alerts, enrichment, water), over a table folder.
 
 Each function takes a session and the folder holding the tables and returns
 a lazy DataFrame; nothing is collected.
