@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ BYTES_PER_PART = 4 << 20
 
 def parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with a bounded amount of text (one row at least)."""
-    sizes = pa.compute.binary_length(batch.column(batch.schema.get_field_index(text)))
+    sizes = pc.binary_length(batch.column(batch.schema.get_field_index(text)))
     start = held = 0
     for i, size in enumerate(sizes.to_pylist()):
         if i > start and (i - start >= ROWS_PER_PART or held + (size or 0) > BYTES_PER_PART):

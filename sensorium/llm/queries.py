@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.line_dedup import remove_repeated_lines
 from sensorium.llm.piece_codec import encode_decode
+from sensorium.llm.simhash import near_duplicates
 from sensorium.llm.token_counts import count_tokens
 from sensorium.sources.tables import read_table
 
@@ -45,3 +46,8 @@ def token_budget(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over the context limit."""
     counts = count_tokens(read_table(spark, tables, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id of its group of near copies."""
+    return near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, most_bits=3)

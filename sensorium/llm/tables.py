@@ -1,0 +1,18 @@
+"""Written intermediate tables on the cluster's shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sensorium.session import work_path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    The result no longer depends on how it was computed, so a lost executor costs no
+    recomputation, and several readers share one computation.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
