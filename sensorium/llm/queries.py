@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorium.llm.decontaminate import find_benchmark_items
 from sensorium.llm.line_dedup import remove_repeated_lines
 from sensorium.llm.piece_codec import encode_decode
+from sensorium.llm.quality_rules import judge_quality
 from sensorium.llm.simhash import near_duplicates
 from sensorium.llm.token_counts import count_tokens
 from sensorium.sources.tables import read_table
@@ -51,3 +53,18 @@ def token_budget(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of each document and the smallest id of its group of near copies."""
     return near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, most_bits=3)
+
+
+def trusted_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids of the documents that people have marked as good and free of insults."""
+    return read_table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of each document and whether it is worth keeping."""
+    return judge_quality(read_table(spark, tables, "documents"), trusted_ids(spark, tables))
+
+
+def leaked_items(spark: SparkSession, tables: str) -> DataFrame:
+    """One row for each benchmark item that a document holds, word for word or reworded."""
+    return find_benchmark_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
