@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A task hands its function at most this many rows, and about this many bytes of text.
@@ -53,3 +53,17 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
 
 def as_array(values: Any) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
+
+
+def text_test(text: Column, prepare: Callable[[], Callable[[list], list[bool]]]) -> Column:
+    """A condition on a text column, for filters that keep every other column as it is.
+
+    ``prepare`` runs once per task and returns the function that tests a list of texts.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = prepare()
+        for texts in batches:
+            rows = pa.RecordBatch.from_arrays([texts], ["text"])
+            yield pa.array([x for part in parts(rows, "text") for x in test(part.column(0).to_pylist())], pa.bool_())
+
+    return F.arrow_udf(run, "boolean")(text.cast("string"))

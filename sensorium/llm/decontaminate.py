@@ -9,42 +9,46 @@ answer, occur in the document in the same order.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.batches import parts
+from sensorium.llm.batches import parts, text_test
 
 WINDOW, STRIDE = 24, 8
 #: Words are hashed to this many features, which bounds the latent basis on the driver.
 FEATURES, DIMENSIONS, POWER_ROUNDS = 1 << 14, 96, 2
 #: So many benchmark passages at a time are sent to all tasks; more take further passes over the documents.
-PASSAGES_AT_ONCE = 20_000
-LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.5, 0.7, 0.6
+PASSAGES_AT_ONCE = 4_000
+LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.42, 0.7, 0.6
 #: Shorter items say too little to be recognised.
 LEAST_WORDS = 5
-find_words = re.compile(r"\w+").findall
+#: ASCII signs other than letters and digits separate words.
+SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
-def words_of(text: str | None) -> list[str]:
-    return find_words((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    """Words in lower case, as UTF-8."""
+    return (text or "").lower().encode().translate(SEPARATORS).split()
 
 
-def passages(words: list[str]) -> list[list[str]]:
+def passages(words: list[bytes]) -> list[list[bytes]]:
     """Overlapping windows that cover all words; a short text is one passage."""
     last = max(0, len(words) - WINDOW)
     return [words[s:s + WINDOW] for s in sorted({*range(0, last, WINDOW // 2), last})]
 
 
-def common_words(item: list[str], region: list[str]) -> int:
+def common_words(item: list[bytes], region: list[bytes]) -> int:
     """Length of the longest common subsequence, with one bit for each word of the item."""
-    masks: dict[str, int] = {}
+    masks: dict[bytes, int] = {}
     for i, word in enumerate(item):
         masks[word] = masks.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
@@ -55,44 +59,44 @@ def common_words(item: list[str], region: list[str]) -> int:
     return len(item) - row.bit_count()
 
 
-def document_frequencies(docs: DataFrame, vocabulary: set[str]) -> tuple[dict[str, int], int]:
+def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[dict[bytes, int], int]:
     """In how many documents each word of the vocabulary occurs, and how many documents there are."""
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, int] = {}
+        found: dict[bytes, int] = {}
         rows = 0
         for batch in batches:
             rows += batch.num_rows
             for text in batch.column(0).to_pylist():
                 for word in known.value.intersection(words_of(text)):
                     found[word] = found.get(word, 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([None, *found], pa.string()), pa.array([rows, *found.values()])],
+        yield pa.RecordBatch.from_arrays([pa.array([None, *found], pa.binary()), pa.array([rows, *found.values()])],
                                          ["word", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n")).collect()
-    counts = dict(map(tuple, rows))
+    rows = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n")).collect()
+    counts = {word and bytes(word): n for word, n in rows}
     return counts, counts.pop(None, 0) or 0
 
 
-def feature(word: str) -> int:
-    return crc32(word.encode()) % FEATURES
+def feature(word: bytes) -> int:
+    return crc32(word) % FEATURES
 
 
 class Space:
     """Word weights and the latent basis; maps passages to unit vectors."""
 
-    def __init__(self, weights: dict[str, float]):
+    def __init__(self, weights: dict[bytes, float]):
         self.weights, self.basis = weights, np.empty((FEATURES, 0))
 
-    def sparse(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def sparse(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Features and TF-IDF weights of a passage, scaled to length one."""
         known = [w for w in words if w in self.weights]
         at, place = np.unique([feature(w) for w in known], return_inverse=True)
         values = np.bincount(place, [self.weights[w] for w in known], minlength=len(at))
         return at.astype(np.int64), values / (np.linalg.norm(values) or 1)
 
-    def latent(self, words: list[str]) -> np.ndarray:
+    def latent(self, words: list[bytes]) -> np.ndarray:
         at, values = self.sparse(words)
         return unit(values @ self.basis[at])
 
@@ -101,7 +105,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
-def fit_space(items: DataFrame, weights: dict[str, float]) -> Space:
+def fit_space(items: DataFrame, weights: dict[bytes, float]) -> Space:
     """Randomised SVD of the TF-IDF matrix A of all benchmark passages.
 
     Each round multiplies the basis by A'A: every task sums its own passages, Spark adds the
@@ -124,10 +128,10 @@ def fit_space(items: DataFrame, weights: dict[str, float]) -> Space:
                                              ["feature", "sums"])
 
         sums = items.select("text").mapInArrow(multiply, "feature bigint, sums array<double>")
-        rows = sums.groupBy("feature").agg(*(F.sum(F.col("sums")[k]) for k in range(DIMENSIONS))).collect()
+        cells = sums.select("feature", F.posexplode("sums").alias("at", "x")).groupBy("feature", "at").agg(F.sum("x"))
+        rows = cells.toArrow()
         product = np.zeros((FEATURES, DIMENSIONS))
-        for row in rows:
-            product[row[0]] = row[1:]
+        product[rows.column(0).to_numpy(), rows.column(1).to_numpy()] = rows.column(2).to_numpy()
         inner = space.basis.T @ product
         space.basis = np.linalg.qr(product)[0]
     values, turn = np.linalg.eigh((inner + inner.T) / 2)
@@ -145,43 +149,68 @@ class Searcher:
         self.owner = np.array([k for k, _ in cut])
         self.vectors = np.array([space.latent(p) for _, p in cut], dtype=np.float32)
         self.number = {w: i for i, w in enumerate(space.weights)}
-        self.weight = np.append(np.fromiter(space.weights.values(), np.float32), max(space.weights.values()))
-        self.features = np.array([feature(w) for w in space.weights])
+        weights = np.fromiter(space.weights.values(), np.float32)
+        words = weights[:, None] * space.basis[[feature(w) for w in space.weights]]
+        self.latent = np.vstack([words, np.zeros_like(words[:1])])
+        self.mass = np.append(weights, weights.max()) ** 2
 
     def search(self, text: str | None) -> dict[int, tuple[float, float]]:
         """Items that the text holds, by position in the block: best cosine and share of common words."""
         words = words_of(text)
-        unknown = len(self.number)
-        ids = np.fromiter(map(self.number.get, words, repeat(unknown)), np.int64, len(words))
-        mass = self.weight[ids] ** 2
-        ends = np.minimum(np.arange(0, len(words), STRIDE) + WINDOW, len(words))
-        starts = np.maximum(ends - WINDOW, 0)
-        every, known = (np.append(0, np.cumsum(m, dtype=np.float64)) for m in (mass, mass * (ids < unknown)))
+        unknown, found = len(self.number), {}
+        # Windows consist of whole strides, so each word is looked up once for all its windows.
+        per_window = WINDOW // STRIDE
+        strides = max(per_window, -(-len(words) // STRIDE))
+        ids = np.full(strides * STRIDE, unknown)
+        ids[:len(words)] = np.fromiter(map(self.number.get, words, repeat(unknown)), np.int64, len(words))
+        ids = ids.reshape(-1, STRIDE)
+        mass = self.mass[ids]
+        mass.reshape(-1)[len(words):] = 0
+        known = (mass * (ids < unknown)).sum(axis=1)
+        sums = [np.convolve(m, np.ones(per_window), "valid") for m in (known, mass.sum(axis=1))]
         # Words outside the benchmark bound the cosine that a window can reach.
-        open_ = known[ends] - known[starts] >= LEAST_COSINE ** 2 * (every[ends] - every[starts])
-        found: dict[int, tuple[float, float]] = {}
-        starts = np.unique(starts[open_])
-        for i in range(0, len(starts), 256):
-            self.compare(words, ids, starts[i:i + 256], found)
+        starts = np.flatnonzero((sums[0] > 0) & (sums[0] >= LEAST_COSINE ** 2 * sums[1]))
+        for i in range(0, len(starts), 4096):
+            some = starts[i:i + 4096]
+            used, place = np.unique(some[:, None] + np.arange(per_window), return_inverse=True)
+            vectors = self.latent[ids[used]].sum(axis=1)[place.reshape(-1, per_window)].sum(axis=1)
+            cosine = unit(vectors) @ self.vectors.T
+            for row, column in np.argwhere(cosine >= LEAST_COSINE).tolist():
+                self.confirm(words, int(some[row]) * STRIDE, int(self.owner[column]), float(cosine[row, column]), found)
         return found
 
-    def compare(self, words: list[str], ids: np.ndarray, starts: np.ndarray, found: dict) -> None:
-        at = starts[:, None] + np.arange(min(WINDOW, len(words)))
-        window = ids[at]
-        inside = window < len(self.number)
-        window = np.where(inside, window, 0)
-        weights = self.weight[window] * inside
-        vectors = unit(np.einsum("nw,nwk->nk", weights, self.space.basis[self.features[window]]))
-        cosine = vectors @ self.vectors.T
-        for row, column in np.argwhere(cosine >= LEAST_COSINE).tolist():
-            which = int(self.owner[column])
-            item = self.items[which][1]
-            near = words[max(0, int(starts[row]) - len(item)):int(starts[row]) + WINDOW + len(item)]
-            share = common_words(item, near) / len(item)
-            answer = item[-max(3, len(item) // 4):]
-            if share >= LEAST_COMMON and common_words(answer, near) >= LEAST_ANSWER * len(answer):
-                best = found.get(which, (0.0, 0.0))
-                found[which] = (max(best[0], float(cosine[row, column])), max(best[1], share))
+    def confirm(self, words: list[bytes], start: int, which: int, cosine: float, found: dict) -> None:
+        """Note an item if its words, and those of its ending, occur in order around a window."""
+        item = self.items[which][1]
+        near = words[max(0, start - len(item)):start + WINDOW + len(item)]
+        if sum(map(set(near).__contains__, item)) < LEAST_COMMON * len(item):
+            return  # too few of its words are there in any order
+        share, answer = common_words(item, near) / len(item), item[-max(3, len(item) // 4):]
+        if share >= LEAST_COMMON and common_words(answer, near) >= LEAST_ANSWER * len(answer):
+            best = found.get(which, (0.0, 0.0))
+            found[which] = (max(best[0], cosine), max(best[1], share))
+
+
+def searchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast[Searcher]]:
+    """A searcher for each block of the benchmark, with word weights counted over all of ``docs``.
+
+    A block holds about ``PASSAGES_AT_ONCE`` passages, so what is sent to the tasks stays bounded.
+    """
+    items = benchmark.where("text is not null").dropDuplicates()
+    size = items.agg(F.sum(F.length("text") / WINDOW + 1)).first()[0] or 0
+    blocks = math.ceil(size / PASSAGES_AT_ONCE)
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        rows = [(i, t) for i, t in own.collect() if len(words_of(t)) >= LEAST_WORDS]
+        if rows:
+            vocabulary = {w for _, text in rows for w in words_of(text)}
+            counts, total = document_frequencies(docs, vocabulary)
+            weights = {w: max(0.01, math.log((total + 1) / (counts.get(w, 0) + 0.5))) for w in sorted(vocabulary)}
+            yield docs.sparkSession.sparkContext.broadcast(Searcher(rows, fit_space(own, weights)))
+
+
+def _plain(df: DataFrame, key: str, text: str, name: str) -> DataFrame:
+    return df.select(F.col(key).alias(name), F.col(text).cast("string").alias("text"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -193,40 +222,33 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     five words are not looked for, and an empty benchmark gives no rows. Repeated rows and null
     ids are searched like any other; other columns are not read.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.where("text is not null").dropDuplicates()
+    docs = _plain(docs, id_col, text_col, "doc_id")
+    items = _plain(benchmark, item_col, item_text_col, "item_id")
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {items.schema['item_id'].dataType.simpleString()}, cosine double, common double")
-    size = items.agg(F.sum(F.ceil(F.length("text") / WINDOW))).first()[0] or 0
-    blocks = -(-size // PASSAGES_AT_ONCE)
-    result = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = [(i, t) for i, t in own.collect() if len(words_of(t)) >= LEAST_WORDS]
-        if rows:
-            result = result.union(search_block(docs, own, rows, schema))
-    return result
-
 
-def search_block(docs: DataFrame, own: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
-    """Look for the items of one block in every document."""
-    vocabulary = {w for _, text in rows for w in words_of(text)}
-    counts, total = document_frequencies(docs, vocabulary)
-    weights = {w: float(np.log((total + 1) / (counts.get(w, 0) + 0.5)).clip(0.01)) for w in sorted(vocabulary)}
-    searcher = docs.sparkSession.sparkContext.broadcast(Searcher(rows, fit_space(own, weights)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = searcher.value.items
-        for batch in batches:
-            for part in parts(batch, "text"):
+    def search_with(searcher: Broadcast[Searcher]) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = searcher.value.items
+            for part in chain.from_iterable(parts(batch, "text") for batch in batches):
                 hits = [(at, items[k][0], *scores) for at, text in enumerate(part.column(1).to_pylist())
                         for k, scores in searcher.value.search(text).items()]
                 if hits:
-                    at, item, cosine, common = (list(x) for x in zip(*hits, strict=True))
-                    ids = part.column(0).take(pa.array(at))
-                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (item, cosine, common))],
+                    at, *found = (list(x) for x in zip(*hits, strict=True))
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), *map(pa.array, found)],
                                                      ["doc_id", "item_id", "cosine", "common"])
+        return docs.mapInArrow(search, schema)
+
+    return reduce(DataFrame.union, map(search_with, searchers(docs, items)),
+                  docs.sparkSession.createDataFrame([], schema))
+
 
-    return docs.mapInArrow(search, schema)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, in which :func:`find_benchmark_items` finds nothing."""
+    plain, items = _plain(docs, id_col, text_col, "doc_id"), _plain(benchmark, item_col, item_text_col, "item_id")
+    for searcher in searchers(plain, items):
+        def clean(searcher=searcher):
+            return lambda texts: [not searcher.value.search(t) for t in texts]
+        docs = docs.where(text_test(F.col(text_col), clean))
+    return docs

@@ -16,6 +16,7 @@ LINE_ENDS = ("\n", ". ", "! ", "? ")
 #: Marks line ends while a text is cut; Unicode reserves it for such internal use.
 CUT = "\uffff"
 WINDOW = 3
+MIN_CHARS = 30
 
 
 def _lines(text: str) -> Column:
@@ -46,16 +47,9 @@ def repeated_windows(docs: DataFrame, min_chars: int) -> DataFrame:
                         F.col("_place").bitwiseAND(0xFFFFFFFF).cast("int").alias("_at"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_chars: int = 30) -> DataFrame:
-    """``doc_id, text, n_lines, n_removed`` for every document, without passages seen before.
-
-    A window counts from ``min_chars`` characters on, so that a few one-word lines are not
-    taken for a passage. Texts of fewer than three lines stay as they are, and so do empty
-    and null texts. Documents are compared in the order of their ids, null first. Rows equal
-    in id and text are one document and get the same result. Other columns are not read.
-    """
-    docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+def _cut(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """Each row as a struct ``_row``, with its shortened ``text``, ``n_lines`` and ``n_removed``."""
+    docs = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     marked = repeated_windows(docs, min_chars).groupBy("_id", "_copy").agg(
         F.array_sort(F.collect_set("_at")).alias("_at"))
     at, last = F.col("_at"), F.size("_at") - 1
@@ -64,16 +58,35 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.filter(at, lambda p, i: (i == 0) | (p > F.get(at, i - 1) + WINDOW)).alias("_from"),
         F.transform(F.filter(at, lambda p, i: (i == last) | (F.get(at, i + 1) > p + WINDOW)),
                     lambda p: p + WINDOW).alias("_to"))
-    both = docs.join(runs, F.col("_id").eqNullSafe(F.col("_marked"))
-                     & (F.hash("_text") == F.col("_marked_copy")), "left")
-    both = both.select("_id", "_text", "_from", "_to", _lines("_text").alias("_lines"))
+    both = docs.drop("_text").join(runs, F.col("_id").eqNullSafe(F.col("_marked"))
+                                   & (F.hash(F.col("_row")[text_col]) == F.col("_marked_copy")), "left")
+    both = both.withColumn("_text", F.col("_row")[text_col]).withColumn("_lines", _lines("_text"))
     lines, size = F.col("_lines"), F.size("_lines")
     starts = F.concat(F.array(F.lit(0)), F.col("_to"))
     ends = F.concat(F.col("_from"), F.array(size))
     kept = F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a), ""))
     removed = F.aggregate(F.zip_with("_to", "_from", lambda b, a: b - a), F.lit(0), lambda x, y: x + y)
     return both.select(
-        F.col("_id").alias("doc_id"),
-        F.when(F.col("_from").isNull(), F.col("_text")).otherwise(F.array_join(kept, "")).alias("text"),
+        "_row", F.when(F.col("_from").isNull(), F.col("_text")).otherwise(F.array_join(kept, "")).alias("text"),
         F.when(F.col("_text").isNull(), 0).otherwise(size).cast("bigint").alias("n_lines"),
         F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"))
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          min_chars: int = MIN_CHARS) -> DataFrame:
+    """``doc_id, text, n_lines, n_removed`` for every document, without passages seen before.
+
+    A window counts from ``min_chars`` characters on, so that a few one-word lines are not
+    taken for a passage. Texts of fewer than three lines stay as they are, and so do empty
+    and null texts. Documents are compared in the order of their ids, null first. Rows equal
+    in id and text are one document and get the same result. Other columns are not read.
+    """
+    cut = _cut(docs.select(id_col, text_col), id_col, text_col, min_chars)
+    return cut.select(F.col("_row")[id_col].alias("doc_id"), "text", "n_lines", "n_removed")
+
+
+def shorten_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      min_chars: int = MIN_CHARS) -> DataFrame:
+    """``docs`` with the same rows and columns, but the texts of :func:`remove_repeated_lines`."""
+    cut = _cut(docs, id_col, text_col, min_chars)
+    return cut.select(*(F.col("text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.batches import map_texts
+from sensorium.llm.batches import map_texts, text_test
 
 GRAM = 4
 #: N-grams share this many counters; the driver holds one number for each.
@@ -102,6 +102,35 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return np.log((good + 1) / (raw * (good.sum() / raw.sum()) + 1))
 
 
+class Judge:
+    """Measures texts and decides on them, with the log-ratios of one corpus."""
+
+    columns = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+               "score double, base_failed boolean, kept boolean")
+
+    def __init__(self, weights: np.ndarray, least_score: float):
+        self.weights, self.least_score = weights, least_score
+
+    def score(self, text: str | None) -> float:
+        total = n = 0
+        for grams in gram_buckets((text or "").encode()):
+            total, n = total + float(self.weights[grams].sum()), n + len(grams)
+        return total / n if n else 0.0
+
+    def __call__(self, texts: list) -> dict:
+        found = [measures(t) for t in texts]
+        scores = [self.score(t) for t in texts]
+        failed = [m[0] < LEAST_WORDS or 100 * m[4] > MOST_REPEATED_PERCENT * m[0] for m in found]
+        kept = [not f and s >= self.least_score for f, s in zip(failed, scores, strict=True)]
+        names = [c.split(" ")[0] for c in self.columns.split(", ")]
+        return dict(zip(names, [*map(list, zip(*found, strict=True)), scores, failed, kept], strict=True))
+
+
+def _judge(docs: DataFrame, trusted: DataFrame, least_score: float, id_col: str, text_col: str):
+    plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return docs.sparkSession.sparkContext.broadcast(Judge(gram_weights(plain, trusted), least_score))
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Measures, score and verdict of every document.
@@ -111,23 +140,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     n_dup_lines, n_repeat_words, score, base_failed, kept``. Null and empty texts have no words and
     fail the rules. Repeated rows and null ids keep one result row each; other columns are not read.
     """
-    plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    weights = docs.sparkSession.sparkContext.broadcast(gram_weights(plain, trusted))
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
-    def score(text: str | None) -> float:
-        total = n = 0
-        for grams in gram_buckets((text or "").encode()):
-            total, n = total + float(weights.value[grams].sum()), n + len(grams)
-        return total / n if n else 0.0
+    judge = _judge(docs, trusted, least_score, id_col, text_col)
+    return map_texts(docs, id_col, text_col, Judge.columns, lambda: judge.value)
 
-    def prepare():
-        def work(texts: list) -> dict:
-            columns = zip(*map(measures, texts), strict=True)
-            return dict(zip(names, map(list, columns), strict=True)) | {"score": [score(t) for t in texts]}
-        return work
 
-    judged = map_texts(plain, "doc_id", "text", ", ".join(f"{n} bigint" for n in names) + ", score double", prepare)
-    repeats = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    judged = judged.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeats)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
+def keep_good(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE,
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text :func:`judge_quality` keeps."""
+    judge = _judge(docs, trusted, least_score, id_col, text_col)
+    return docs.where(text_test(F.col(text_col), lambda: lambda texts: judge.value(texts)["kept"]))

@@ -109,3 +109,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MO
     groups = named.select("print", "root").join(least, "root").select(F.col("print").alias("_print"), "component_id")
     return prints.join(groups, F.col("print") == F.col("_print")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, most_bits: int = MOST_BITS,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose id names its group in :func:`near_duplicates`.
+
+    Rows that share an id, or have none, are one document and stay or go together.
+    """
+    groups = near_duplicates(docs, shingle_words, most_bits, id_col, text_col)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    gone = groups.groupBy(F.col("doc_id").alias("_gone")).agg(F.max(first).alias("_first")).where("not _first")
+    return docs.join(gone.select("_gone"), docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
