@@ -33,28 +33,23 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
     """One result row per document: its id as ``doc_id``, then the columns of ``schema``.
 
     ``prepare`` runs once per task and returns the function that turns a list of
-    texts (null texts are None) into equally long columns, named as in ``schema``.
+    texts (null texts are None) into equally long columns, named and ordered as in ``schema``.
     Only the two named columns are read, so other columns can have any name.
     """
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    names = [field.strip().split(" ")[0] for field in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
             for part in parts(batch, "text"):
                 columns = work(part.column(1).to_pylist())
-                arrays = [part.column(0), *(as_array(columns[n]) for n in names)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *names])
+                arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()]
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], ["doc_id", *columns])
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return source.mapInArrow(run, f"doc_id {id_type}, {schema}")
 
 
-def as_array(values: Any) -> pa.Array:
-    return values if isinstance(values, pa.Array) else pa.array(values)
-
-
 def text_test(text: Column, prepare: Callable[[], Callable[[list], list[bool]]]) -> Column:
     """A condition on a text column, for filters that keep every other column as it is.
 

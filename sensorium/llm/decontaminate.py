@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.llm.batches import parts, text_test
+from sensorium.llm.words import words_of
 
 WINDOW, STRIDE = 24, 8
 #: Words are hashed to this many features, which bounds the latent basis on the driver.
@@ -31,15 +32,6 @@ PASSAGES_AT_ONCE = 4_000
 LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.42, 0.7, 0.6
 #: Shorter items say too little to be recognised.
 LEAST_WORDS = 5
-#: ASCII signs other than letters and digits separate words.
-SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Words in lower case, as UTF-8."""
-    return (text or "").lower().encode().translate(SEPARATORS).split()
-
-
 def passages(words: list[bytes]) -> list[list[bytes]]:
     """Overlapping windows that cover all words; a short text is one passage."""
     last = max(0, len(words) - WINDOW)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm.decontaminate import find_benchmark_items
 from sensorium.llm.line_dedup import remove_repeated_lines
+from sensorium.llm.personal_data import KINDS, find_personal_data
 from sensorium.llm.piece_codec import encode_decode
 from sensorium.llm.quality_rules import judge_quality
 from sensorium.llm.simhash import near_duplicates
@@ -68,3 +69,18 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_items(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each benchmark item that a document holds, word for word or reworded."""
     return find_benchmark_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Identifiers in each document: how many of each kind, a digest of the plain ones, and all spans as text."""
+    found = find_personal_data(read_table(spark, tables, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
