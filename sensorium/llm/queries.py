@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm.decontaminate import find_benchmark_items
+from sensorium.llm.language_id import predict_language
 from sensorium.llm.line_dedup import remove_repeated_lines
 from sensorium.llm.personal_data import KINDS, find_personal_data
 from sensorium.llm.piece_codec import encode_decode
+from sensorium.llm.quality_model import score_quality
 from sensorium.llm.quality_rules import judge_quality
 from sensorium.llm.simhash import near_duplicates
 from sensorium.llm.token_counts import count_tokens
@@ -24,6 +26,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Texts of more tokens do not fit the context that the corpus is prepared for.
 TOKEN_LIMIT = 512
+#: Documents of a lower score are predicted to be bad.
+LEAST_QUALITY = 0.3
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,3 +88,23 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     plain = F.filter("spans", lambda s: ~s["disguised"])
     return found.select("doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is in the fifth that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is good, as learnt from the labels outside the held-out fifth."""
+    labels = read_table(spark, tables, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scores = score_quality(read_table(spark, tables, "documents"), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of each document, as learnt from the marked languages outside the held-out fifth."""
+    docs = read_table(spark, tables, "documents")
+    found = predict_language(docs, docs.where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
