@@ -90,7 +90,8 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in totals)],
                                          ["bucket", "n_raw", "n_trusted"])
 
-    marks = trusted.select("doc_id").distinct().withColumn("mark", F.lit(True))
+    # The hint keeps texts from being sorted, and the cost per document the same at every size.
+    marks = trusted.select("doc_id").distinct().withColumn("mark", F.lit(True)).hint("shuffle_hash")
     counted = docs.join(marks, "doc_id", "left").select("text", "mark").mapInArrow(
         count, "bucket bigint, n_raw bigint, n_trusted bigint")
     rows = counted.groupBy("bucket").agg(F.sum("n_raw"), F.sum("n_trusted")).collect()
