@@ -5,11 +5,8 @@ top-level fields matter: ``value``, ``type``, ``deviceID``, ``gatewayID`` and
 ``event_ts``. Names are matched exactly; missing fields, JSON null, broken
 JSON and payloads that are not an object give null.
 
-Decoding costs two JSON scans per record, both inside the JVM: one
-``json_tuple`` for the four identity and time fields and one
-``get_json_object`` for ``value``. Some firmware sends ``value`` twice; the
-first occurrence is the reading, and ``get_json_object`` stops at the first
-match while ``json_tuple`` would keep the last.
+A payload is parsed once, inside the JVM, into a map of texts. Looking a name up
+in it finds the first member of that name, which is the one that counts.
 """
 
 from __future__ import annotations
@@ -30,30 +27,36 @@ def payload_text(payload: str | Column = "value") -> Column:
     return col.cast("string")
 
 
-def value_text(text: Column) -> Column:
-    """Text of the first top-level ``value`` member."""
-    return F.get_json_object(text, "$.value")
+#: Only JSON proper is read: no single quotes and no bare NaN.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def identity_fields(text: Column) -> Column:
-    """Generator of ``type, deviceID, gatewayID, event_ts`` texts in one scan."""
-    return F.json_tuple(text, "type", "deviceID", "gatewayID", "event_ts")
+def json_object(text: Column) -> Column:
+    """The members of a JSON object as a map of texts; null for any other text.
+
+    The text is read as the only element of an array, so that anything after the
+    object makes it invalid.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    # The lambda gives the parsed value a name, so that it is computed once.
+    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, p[0]))[0]
 
 
 def text_to_double(text: Column) -> Column:
-    """A JSON number, or a string holding a number, NaN or Infinity, as a double.
+    """A JSON number, or a string holding a decimal number, NaN or Infinity, as a double.
 
-    Anything else (``true``, ``"abc"``, ``""``, nested JSON) is null.
+    Anything else (``true``, ``"abc"``, ``""``, ``"50d"``, ``"0x1p3"``, nested JSON) is null.
     """
-    return text.try_cast("double")
+    return F.when(text.rlike(r"^\s*([-+.0-9eE]+|NaN|[-+]?Infinity)\s*$"), text.try_cast("double"))
 
 
 def text_to_epoch_ms(text: Column) -> Column:
-    """An integer, or a string holding one, as epoch milliseconds.
+    """A decimal number, quoted or not, as epoch milliseconds.
 
-    A fractional number is truncated toward zero; any other text is null.
+    A fraction is truncated toward zero; any other text is null.
     """
-    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+    number = F.when(text.rlike(r"^\s*[-+.0-9eE]+\s*$"), text)
+    return F.coalesce(number.try_cast("bigint"), number.try_cast("double").try_cast("bigint"))
 
 
 def payload_bytes(payload: str | Column = "value") -> Column:
@@ -64,4 +67,4 @@ def payload_bytes(payload: str | Column = "value") -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object, else false (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return json_object(text).isNotNull()

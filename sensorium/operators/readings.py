@@ -34,17 +34,14 @@ def decode_readings(messages: DataFrame, carry: Sequence[str] = RECORD_KEY,
     text = P.payload_text("value")
     carried = [F.col(c) for c in carry]
     extra = [text.alias("payload"), F.col("value").alias("payload_bytes")] if with_payload else []
-    raw = messages.select(
-        *carried, *extra,
-        P.value_text(text).alias("_value"),
-        P.identity_fields(text).alias("type", "deviceID", "gatewayID", "_event_ts"),
-    )
-    event_ts = P.text_to_epoch_ms(F.col("_event_ts"))
+    # A generator keeps later filters from being moved below it, where they would parse again.
+    raw = messages.select(*carried, *extra, F.explode_outer(F.array(P.json_object(text))).alias("_fields"))
+    event_ts = P.text_to_epoch_ms(F.col("_fields")["event_ts"])
     out = raw.select(
         *[F.col(c) for c in carry],
         *([F.col("payload"), F.col("payload_bytes")] if with_payload else []),
-        P.text_to_double(F.col("_value")).alias("value"),
-        "type", "deviceID", "gatewayID",
+        P.text_to_double(F.col("_fields")["value"]).alias("value"),
+        *[F.col("_fields")[c].alias(c) for c in ("type", "deviceID", "gatewayID")],
         event_ts.alias("event_ts"),
     )
     return out.withColumn("ts", ms_to_second("event_ts"))
