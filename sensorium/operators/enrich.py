@@ -48,7 +48,7 @@ def to_message(df: DataFrame, columns: Sequence[str] | None = None,
     """
     cols = list(columns or df.columns)
     return df.withColumn(name, F.to_json(F.struct(*cols),
-                                         {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}))
+                                         {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
 
 
 def encode_json(enriched: DataFrame) -> DataFrame:

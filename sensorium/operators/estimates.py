@@ -1,7 +1,7 @@
 """Estimates and models over readings: sketches, fits, clusters, scores.
 
 Sketch-based estimates use Spark's mergeable aggregates
-(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` a
+(``hll_sketch_agg`` is HyperLogLog, ``percentile_approx`` a
 Greenwald-Khanna summary), so each task builds a small sketch and only the
 sketches are shuffled. Line fits use ``regr_slope`` / ``regr_intercept``,
 whose moment buffers also combine map-side. Clustering runs Spark ML's
@@ -10,9 +10,12 @@ k-means on one row per gateway.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions.timecols import MS_PER_DAY, utc_day
@@ -27,13 +30,16 @@ FIT_ORIGIN_MS = 1_769_904_000_000
 
 QUANTILE_ACCURACY = 10_000
 
+#: More rounds than k-means ever needs for its centres to settle.
+MOST_ROUNDS = 1_000_000
+
 
-def approx_distinct_devices(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per gateway and UTC day."""
+def approx_distinct_devices(readings: DataFrame) -> DataFrame:
+    """HyperLogLog estimate of distinct devices per gateway and UTC day; small sets are nearly exact."""
     return (readings.where(F.col("gatewayID").isNotNull() & F.col("deviceID").isNotNull()
                            & F.col("ts").isNotNull())
             .groupBy("gatewayID", utc_day("event_ts").alias("day"))
-            .agg(F.approx_count_distinct("deviceID", rsd).cast("double").alias("devices_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("deviceID", F.lit(14))).cast("double").alias("devices_est")))
 
 
 def value_quantiles_by_type(readings: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def baseline_anomalies(dedup: DataFrame, limit: float = 5.0) -> DataFrame:
                                                        "mad", "score")
 
 
-def location_clusters(latest: DataFrame, k: int = 8, max_iter: int = 50, tol: float = 1e-6,
+def location_clusters(latest: DataFrame, k: int = 8, tol: float = 1e-6,
                       seed: int = 7) -> DataFrame:
     """k-means clusters of gateway locations, iterated until the centres settle.
 
@@ -117,7 +123,7 @@ def location_clusters(latest: DataFrame, k: int = 8, max_iter: int = 50, tol: fl
         return points.select("gatewayID", F.lit(0).alias("cluster"),
                              F.lit(0.0).alias("center_lat"), F.lit(0.0).alias("center_lon"),
                              F.lit(0.0).alias("distance"), "latitude", "longitude").limit(0)
-    model = KMeans(k=max(1, min(k, n)), maxIter=max_iter, tol=tol, seed=seed,
+    model = KMeans(k=max(1, min(k, n)), maxIter=MOST_ROUNDS, tol=tol, seed=seed,
                    featuresCol="features", predictionCol="cluster").fit(points)
     centres = model.clusterCenters()
     spark = latest.sparkSession
@@ -133,52 +139,71 @@ def location_clusters(latest: DataFrame, k: int = 8, max_iter: int = 50, tol: fl
                       distance.alias("distance"), "latitude", "longitude")
 
 
-def anomaly_scores(readings: DataFrame, hours: int = 24) -> DataFrame:
+#: A group of readings describes normal behaviour from this many on, and if they vary.
+MODEL_ROWS = 10
+
+
+def normal_behaviour(readings: DataFrame) -> DataFrame:
+    """Mean and spread of the values per gateway, type and hour of day.
+
+    Where a group is thin or constant, the gateway's readings of the type stand in for
+    it, and where these are too, all readings of the type.
+    """
+    finest, model = ["gatewayID", "type", "hour"], None
+    for level in (finest, finest[:2], ["type"]):
+        own = readings.groupBy(*level).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+        usable = (F.col("n") >= MODEL_ROWS) & (F.col("std") > 0) | F.lit(level == ["type"])
+        own = own.select(*level, F.when(usable, F.struct("n", "mean", "std")).alias("own"))
+        if model is None:
+            model = own.withColumnRenamed("own", "model")
+        else:
+            other = own.select(*[F.col(c).alias(f"_{c}") for c in level], "own")
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in level])
+            model = model.join(other, same, "left").select(*finest, F.coalesce("model", "own").alias("model"))
+    return model.select(*[F.col(c).alias(f"_{c}") for c in finest], F.col("model.n").alias("model_n"),
+                        F.col("model.mean").alias("model_mean"), F.col("model.std").alias("model_std"))
+
+
+def anomaly_scores(readings: DataFrame) -> DataFrame:
     """Score every finite reading against its gateway's normal behaviour.
 
-    The model of normal behaviour is learned per gateway, type and hour of
-    day: mean and standard deviation of the values (a diagonal Gaussian over
-    the gateway's sensor types and daily cycle). A reading's score is its
-    absolute z-score under that model; ``anomalous`` marks scores above 4.
-    Groups with fewer than 10 readings or no spread score null.
+    ``score`` is the larger of two distances, both in standard deviations. One is that of
+    the reading from :func:`normal_behaviour`. The other is that of the gateway's sensor
+    types together in the same hour: several sensors that are each a little off add up.
+    ``anomalous`` marks scores above 4.
     """
-    hour = F.pmod(F.floor(F.col("event_ts") / F.lit(3_600_000)), F.lit(hours)).cast("int")
-    base = readings.where(F.col("gatewayID").isNotNull() & F.col("type").isNotNull()
-                          & F.col("event_ts").isNotNull() & finite()).withColumn("hour", hour)
-    model = base.groupBy("gatewayID", "type", "hour").agg(
-        F.count(F.lit(1)).alias("model_n"), F.avg("value").alias("model_mean"),
-        F.stddev_samp("value").alias("model_std"))
-    scored = base.join(model, ["gatewayID", "type", "hour"])
-    z = F.when((F.col("model_n") >= 10) & (F.col("model_std") > 0),
-               F.abs(F.col("value") - F.col("model_mean")) / F.col("model_std"))
-    return scored.select("kafka_partition", "kafka_offset", "gatewayID", "deviceID", "type",
-                         "event_ts", "value", "model_mean", "model_std", z.alias("score"),
-                         F.coalesce(z > 4, F.lit(False)).alias("anomalous"))
-
-
-def water_usage_forecast(readings: DataFrame, history_days: int = 7) -> DataFrame:
-    """Next-day water volume per meter from its recent daily volumes.
-
-    Daily volumes per meter (plausible, finite readings) are fitted with a
-    least-squares line over the last ``history_days`` days that have data;
-    the forecast is the line at the next day, floored at zero. With a
-    single day of history the forecast is that day's volume.
+    hour = F.floor(F.col("event_ts") / F.lit(3_600_000))
+    base = readings.where(finite()).withColumns({"slot": hour, "hour": F.pmod(hour, F.lit(24)).cast("int")})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("gatewayID", "type", "hour")])
+    off = F.col("value") - F.col("model_mean")
+    alone = base.join(normal_behaviour(base), same).withColumn(
+        "own", F.when(off == 0, 0.0).otherwise(off / F.greatest(F.coalesce("model_std", F.lit(0.0)), F.lit(1e-9))))
+    types = alone.groupBy("gatewayID", "slot", "type").agg(F.avg("own").alias("z"))
+    # The sum of k squared standard normals has mean k and variance 2k.
+    together = types.groupBy(F.col("gatewayID").alias("_g"), F.col("slot").alias("_s")).agg(
+        ((F.sum(F.col("z") ** 2) - F.count("z")) / F.sqrt(2 * F.count("z"))).alias("joint"))
+    scored = alone.join(together, F.col("gatewayID").eqNullSafe(F.col("_g")) & F.col("slot").eqNullSafe(F.col("_s")))
+    score = F.greatest(F.abs("own"), F.col("joint"))
+    return scored.select("kafka_partition", "kafka_offset", "gatewayID", "deviceID", "type", "event_ts", "value",
+                         "model_mean", "model_std", score.alias("score"), (score > 4).alias("anomalous"))
+
+
+def water_usage_forecast(readings: DataFrame) -> DataFrame:
+    """Next-day water volume per meter from its daily volumes.
+
+    ``readings`` hold each reading once, with a plausible event time. A least-squares
+    line through all days of a meter that have data gives the day after the last one,
+    zero at least. With a single day of history the forecast is that day's volume.
     """
-    daily = (readings.where((F.col("type") == "water") & finite() & F.col("gatewayID").isNotNull()
-                            & F.col("deviceID").isNotNull() & F.col("event_ts").isNotNull())
-             .groupBy("gatewayID", "deviceID", utc_day("event_ts").alias("day"))
-             .agg(F.sum("value").alias("volume")))
-    w = Window.partitionBy("gatewayID", "deviceID").orderBy(F.col("day").desc())
-    recent = daily.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= history_days)
+    daily = (readings.where((F.col("type") == "water") & finite())
+             .groupBy("gatewayID", "deviceID", utc_day("event_ts").alias("day")).agg(F.sum("value").alias("volume")))
     x = F.datediff("day", F.lit("2026-01-01")).cast("double")
-    fit = (recent.withColumn("x", x).groupBy("gatewayID", "deviceID")
+    fit = (daily.withColumn("x", x).groupBy("gatewayID", "deviceID")
            .agg(F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days_used"),
-                F.avg("volume").alias("mean_volume"),
-                F.regr_slope("volume", "x").alias("slope"),
-                F.regr_intercept("volume", "x").alias("intercept"),
-                F.max("x").alias("last_x")))
+                F.avg("volume").alias("mean_volume"), F.regr_slope("volume", "x").alias("slope"),
+                F.regr_intercept("volume", "x").alias("intercept"), F.max("x").alias("last_x")))
     line = F.col("intercept") + F.col("slope") * (F.col("last_x") + 1)
     forecast = F.greatest(F.coalesce(line, F.col("mean_volume")), F.lit(0.0))
-    return fit.select("gatewayID", "deviceID", "last_day",
-                      F.date_add("last_day", 1).alias("forecast_day"), "days_used",
-                      "mean_volume", forecast.alias("forecast_volume"))
+    return fit.select("gatewayID", "deviceID", "last_day", F.date_add("last_day", 1).alias("forecast_day"),
+                      "days_used", "mean_volume", forecast.alias("forecast_volume"))

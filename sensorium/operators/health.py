@@ -7,7 +7,7 @@ reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import payload as P
@@ -57,10 +57,10 @@ def type_variants(decoded: DataFrame) -> DataFrame:
                       rule_name("type").alias("rule"))
 
 
-def with_skew(decoded: DataFrame) -> DataFrame:
-    """Add ``broker_ms`` (kafka_ts in epoch ms) and ``skew_ms = event_ts - broker_ms``."""
+def with_skew(decoded: DataFrame, event_ms: str | Column = "event_ts") -> DataFrame:
+    """Add ``broker_ms`` (kafka_ts in epoch ms) and ``skew_ms``, by how much ``event_ms`` is later."""
     return (decoded.withColumn("broker_ms", timestamp_ms("kafka_ts"))
-            .withColumn("skew_ms", F.try_subtract("event_ts", "broker_ms")))
+            .withColumn("skew_ms", F.try_subtract(event_ms, "broker_ms")))
 
 
 def plausible_clock(skew: str = "skew_ms") -> F.Column:
@@ -103,43 +103,41 @@ def gateway_hourly_throughput(decoded: DataFrame) -> DataFrame:
 
 
 def payload_copies(decoded: DataFrame) -> DataFrame:
-    """Per JSON-object record: ``copies`` carrying its payload and whether it is the first.
+    """One row per distinct JSON-object payload: its ``first`` delivery and the ``copies`` carrying it.
 
-    Copies are byte-equal payloads. Records are grouped by the payload's
-    length and SHA-256 digest instead of the payload itself, so the shuffle
-    moves 40 bytes per record rather than payloads of up to several KB. The
-    first delivery is the least (kafka_ts, kafka_partition, kafka_offset).
+    Every record that is no JSON object stays on its own. Copies are byte-equal
+    payloads, and so have one ``gatewayID``. Records are grouped by the payload's
+    length and SHA-256 digest, so the shuffle moves no payloads. The first delivery
+    is the least (kafka_ts, kafka_partition, kafka_offset).
     """
-    objects = decoded.where(object_payload())
-    keyed = objects.select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "gatewayID",
-        F.octet_length("payload_bytes").alias("n_bytes"),
-        F.sha2("payload_bytes", 256).alias("digest"))
-    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
-    groups = keyed.groupBy("n_bytes", "digest").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(order).alias("first"))
-    return keyed.join(groups, ["n_bytes", "digest"]).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "gatewayID", "copies",
-        (order == F.col("first")).alias("is_first"))
+    return decoded.groupBy(copy_key().alias("key")).agg(
+        F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("first"),
+        F.count(F.lit(1)).alias("copies"), F.any_value("gatewayID").alias("gatewayID"))
+
+
+def copy_key() -> Column:
+    """Text that is equal for copies of a payload, and for other records only for the record itself."""
+    digest = F.concat_ws(":", F.octet_length("payload_bytes"), F.sha2("payload_bytes", 256))
+    return F.when(object_payload(), digest).otherwise(
+        F.concat_ws(":", F.lit("record"), "kafka_partition", "kafka_offset"))
 
 
 def redelivery_rate_by_gateway(decoded: DataFrame) -> DataFrame:
     """Per decoded gatewayID: records, redelivered copies and their rate."""
-    copies = payload_copies(decoded)
-    redelivered = copies.groupBy("gatewayID").agg(
-        F.count(F.when(~F.col("is_first"), 1)).alias("redelivered"))
-    records = decoded.groupBy("gatewayID").agg(F.count(F.lit(1)).alias("records"))
-    joined = records.join(redelivered, records["gatewayID"].eqNullSafe(redelivered["gatewayID"]),
-                          "left").select(records["gatewayID"], "records",
-                                         F.coalesce("redelivered", F.lit(0)).alias("redelivered"))
-    return joined.withColumn("rate", F.col("redelivered") / F.col("records"))
+    counts = payload_copies(decoded).groupBy("gatewayID").agg(
+        F.sum("copies").alias("records"), F.sum(F.col("copies") - 1).alias("redelivered"))
+    return counts.withColumn("rate", F.col("redelivered") / F.col("records"))
 
 
 def first_deliveries(decoded: DataFrame) -> DataFrame:
     """Records left after dropping redelivered copies of JSON-object payloads."""
-    copies = payload_copies(decoded).where("is_first").select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "copies")
-    others = decoded.where(~object_payload()).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", F.lit(1).cast("bigint").alias("copies"))
-    return copies.unionByName(others)
+    return payload_copies(decoded).select("first.kafka_partition", "first.kafka_offset", "first.kafka_ts", "copies")
+
+
+def silences(sessions: DataFrame) -> DataFrame:
+    """The time between one session of a gateway's records (``start``, ``end`` in epoch ms) and the next."""
+    before = F.lag("end").over(Window.partitionBy("gatewayID").orderBy("start"))
+    gaps = sessions.withColumn("before", before).where("before is not null")
+    return gaps.select("gatewayID", F.timestamp_millis("before").alias("silent_from"),
+                       F.timestamp_millis("start").alias("silent_to"),
+                       F.floor((F.col("start") - F.col("before")) / 60_000).cast("bigint").alias("minutes"))

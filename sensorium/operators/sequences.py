@@ -8,8 +8,7 @@ instead and repairs the bucket edges from one summary row per bucket:
 * the previous row of a bucket's first row is the last row of the nearest
   earlier bucket of the series, found by a window over the bucket summaries
   (one row per series and bucket, not per reading);
-* a session that runs across buckets gets its start from the latest session
-  start of the earlier buckets, again from the summaries;
+* sessions are put together from bucket summaries alone;
 * a trailing time frame that reaches into the previous bucket sees a copy
   of that bucket's last ``span`` of rows, so no frame needs a second bucket.
 
@@ -19,7 +18,7 @@ costs one small aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,32 +66,26 @@ def previous_in_series(df: DataFrame, series: Sequence[str], order: str,
                        *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields])
 
 
-def sessionize(df: DataFrame, series: Sequence[str], order: str, gap_ms: int,
-               tiebreak: Sequence[str] = (), bucket_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Add ``session_start``: a new session begins after a gap of more than ``gap_ms``."""
-    series = list(series)
-    sort = [order, *tiebreak]
-    prev = previous_in_series(df, series, order, tiebreak, bucket_ms=bucket_ms)
-    starts = prev.withColumn(
-        "_is_start", F.col(f"prev_{order}").isNull()
-        | (F.col(order) - F.col(f"prev_{order}") > F.lit(gap_ms))).drop(f"prev_{order}")
-    starts = starts.withColumn(_B, floor_to(order, bucket_ms))
-    upto = (Window.partitionBy(*series, _B).orderBy(*sort)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start_of = F.when(F.col("_is_start"), F.col(order))
-    marked = starts.withColumn("_in_bucket", F.max(start_of).over(upto))
-    summary = starts.groupBy(*series, _B).agg(F.max(start_of).alias("_last_start"))
-    before = (Window.partitionBy(*series).orderBy(_B)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.withColumn("_carry", F.max("_last_start").over(before)).drop("_last_start")
-    open_rows = marked.where(F.col("_in_bucket").isNull())
-    repaired = open_rows.join(carried, _null_safe_on(open_rows, carried, [*series, _B])).select(
-        open_rows["*"], F.col("_carry").alias("_from_before"))
-    closed = marked.where(F.col("_in_bucket").isNotNull()).withColumn(
-        "_from_before", F.lit(None).cast("bigint"))
-    both = closed.unionByName(repaired)
-    out = both.withColumn("session_start", F.coalesce("_in_bucket", "_from_before"))
-    return out.drop("_is_start", "_in_bucket", "_from_before", _B)
+def sessions(df: DataFrame, series: Sequence[str], order: str, gap_ms: int,
+             measures: Mapping[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
+    """One row per session: the series, ``start``, ``end`` and ``measures``.
+
+    A new session begins after a gap of more than ``gap_ms`` in the epoch
+    milliseconds ``order``. Each measure names an aggregate that can be applied to
+    its own results (sum, least, greatest) and the column it is taken of. Rows are
+    first combined per bucket of ``gap_ms``: two rows of one bucket never lie in
+    different sessions, so only the buckets of a series are compared with each
+    other, however many rows they stand for.
+    """
+    ends = {"start": (F.min, F.col(order)), "end": (F.max, F.col(order))}
+    buckets = df.groupBy(*series, floor_to(order, gap_ms).alias(_B)).agg(
+        *[f(c).alias(name) for name, (f, c) in {**ends, **measures}.items()])
+    in_order = Window.partitionBy(*series).orderBy(_B)
+    opens = F.coalesce(F.col("start") - F.lag("end").over(in_order) > gap_ms, F.lit(True))
+    numbered = buckets.withColumn("_opens", opens.cast("int")).withColumn(
+        "_session", F.sum("_opens").over(in_order))
+    return numbered.groupBy(*series, "_session").agg(
+        *[f(F.col(name)).alias(name) for name, (f, _) in {**ends, **measures}.items()]).drop("_session")
 
 
 def trailing_frame(df: DataFrame, series: Sequence[str], order: str, span_ms: int,

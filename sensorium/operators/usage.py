@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions.payload import KNOWN_TYPES
-from sensorium.functions.timecols import MS_PER_HOUR, bucket_start, utc_day
+from sensorium.functions.timecols import MS_PER_HOUR, bucket_start, timestamp_ms, utc_day
+from sensorium.operators.health import plausible_clock, with_skew
 
 
 def finite(c: str = "value") -> Column:
@@ -25,6 +26,13 @@ def _timed_water(readings: DataFrame) -> DataFrame:
     return readings.where((F.col("type") == "water") & F.col("ts").isNotNull())
 
 
+def metered_water(readings: DataFrame) -> DataFrame:
+    """Water readings of known meters whose whole-second event time is plausible."""
+    known = readings.where((F.col("type") == "water") & F.col("gatewayID").isNotNull()
+                           & F.col("deviceID").isNotNull() & F.col("ts").isNotNull())
+    return with_skew(known, timestamp_ms("ts")).where(plausible_clock())
+
+
 def water_usage_hourly(readings: DataFrame) -> DataFrame:
     """Per meter and UTC hour: readings, flowing readings (value > 0) and volume."""
     return (_timed_water(readings)

@@ -1,9 +1,7 @@
 """Run the continuous jobs and the sinks over a table folder.
 
-Each function replays ``sensor_messages`` through a topic archive (written
-by Spark into a fresh folder under the session's checkpoint folder), runs
-the job until it has drained the archive, and returns the job's result
-table as a batch DataFrame. The same job functions run against Kafka when
+Each function streams the files of ``sensor_messages``, runs the job until it
+has read them all, and returns the job's result table as a batch DataFrame. The same job functions run against Kafka when
 :class:`sensorium.streaming.jobs.JobPaths` names brokers.
 """
 
@@ -20,19 +18,15 @@ from sensorium.operators.readings import LANDING_COLUMNS, landed_readings
 from sensorium.plans import core
 from sensorium.session import use_utc, work_path
 from sensorium.sources.stores import VersionedTable, read_documents, write_documents
-from sensorium.sources.tables import MESSAGES, Tables, read_table
-from sensorium.sources.topics import archive_topic, publish, read_published, topic_stream
+from sensorium.sources.tables import MESSAGES, Tables, table_path
+from sensorium.sources.topics import publish, read_published, topic_stream
 from sensorium.streaming import jobs as J
 
-ARCHIVE_FILES = 4
-
 
 def _replay(spark: SparkSession, base: str, purpose: str) -> tuple[DataFrame, J.JobPaths]:
     use_utc(spark)
-    root = work_path(spark, purpose)
-    archive = archive_topic(read_table(spark, base, MESSAGES), f"{root}/archive", ARCHIVE_FILES)
-    records = topic_stream(spark, archive=archive, max_per_trigger=1)
-    return records, J.JobPaths(root=root)
+    records = topic_stream(spark, archive=table_path(base, MESSAGES))
+    return records, J.JobPaths(root=work_path(spark, purpose))
 
 
 def threshold_alert_job(spark: SparkSession, base: str) -> DataFrame:
@@ -73,6 +67,7 @@ def water_alert_update_job(spark: SparkSession, base: str) -> DataFrame:
     """Water alerts in update mode with a ten-minute watermark (bounded state)."""
     records, paths = _replay(spark, base, "water_alert_update_job")
     J.run_to_end(J.water_alert_job(records, paths, mode="update"))
+    J.run_to_end(J.future_readings_job(records, paths))
     return J.latest_windows(spark, paths.table("water_alerts"))
 
 
@@ -80,6 +75,7 @@ def water_alert_append_job(spark: SparkSession, base: str) -> DataFrame:
     """One final water alert per window closed by a ten-minute watermark."""
     records, paths = _replay(spark, base, "water_alert_append_job")
     J.run_to_end(J.water_alert_job(records, paths, mode="append"))
+    J.run_to_end(J.future_readings_job(records, paths))
     return J.read_batches(spark, paths.table("water_alerts"), J.WINDOW_SCHEMA)
 
 
@@ -125,24 +121,10 @@ def enriched_alert_job(spark: SparkSession, base: str) -> DataFrame:
     """Threshold and water alerts with their gateway's location, from two streams."""
     tables = Tables(spark, base)
     records, paths = _replay(spark, base, "enriched_alert_job")
-    alerts = J.JobPaths(root=f"{paths.root}/threshold", topics=paths.topic_folder)
-    water = J.JobPaths(root=f"{paths.root}/water", topics=paths.topic_folder)
-    J.run_to_end(J.threshold_alert_job(records, tables.settings(), alerts))
-    J.run_to_end(J.water_alert_job(records, water))
-    threshold_rows = J.read_batches(spark, alerts.table("alerts"), J.ALERT_SCHEMA).select(
-        F.lit("threshold").alias("kind"), "kafka_partition", "kafka_offset",
-        F.lit(None).cast("timestamp").alias("window_start"), "deviceID", "type", "gatewayID",
-        "value", "event_ts", "threshold", "minThreshold", "maxThreshold")
-    water_rows = spark.read.schema(J.WINDOW_SCHEMA).parquet(water.table("water_alerts")).select(
-        F.lit("water").alias("kind"), F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("bigint").alias("kafka_offset"), "window_start", "deviceID",
-        F.lit("water").alias("type"), "gatewayID", F.col("value_sum").alias("value"),
-        F.col("first_event_ts").alias("event_ts"),
-        *[F.lit(None).cast("double").alias(c) for c in ("threshold", "minThreshold",
-                                                        "maxThreshold")])
-    enriched = E.with_location(threshold_rows.unionByName(water_rows), tables.profiles())
-    publish(E.to_message(enriched), "events", folder=f"{paths.root}/enriched_topics")
-    return enriched
+    for query in J.enriched_alert_jobs(records, tables.settings(), tables.profiles, paths):
+        J.run_to_end(query)
+    return J.read_batches(spark, paths.table("threshold_alerts"), J.ENRICHED_ALERT_SCHEMA).union(
+        spark.read.schema(J.ENRICHED_ALERT_SCHEMA).parquet(paths.table("water_alerts")))
 
 
 # Sinks and merges --------------------------------------------------------------
@@ -224,22 +206,16 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_reading_dedup(spark: SparkSession, base: str) -> DataFrame:
     """First delivery and copy count per payload, kept in expiring stream state."""
-    from sensorium.streaming.stateful import DEDUP_OUT, latest_dedup
     records, paths = _replay(spark, base, "stream_reading_dedup")
     J.run_to_end(J.reading_dedup_job(records, paths))
-    return latest_dedup(J.read_batches(spark, paths.table("dedup"), DEDUP_OUT))
+    return J.distinct_deliveries(spark, paths.table("dedup"))
 
 
 def stream_gateway_silence(spark: SparkSession, base: str) -> DataFrame:
-    """Gateway outages of over thirty minutes, found by the stateful stream."""
-    from sensorium.streaming.stateful import SILENCE_OUT
+    """Gateway outages of over thirty minutes, kept up to date by the stream."""
     records, paths = _replay(spark, base, "stream_gateway_silence")
     J.run_to_end(J.gateway_silence_job(records, paths))
-    gaps = J.read_batches(spark, paths.table("silence"), SILENCE_OUT)
-    return gaps.select("gatewayID", F.timestamp_millis("silent_from_ms").alias("silent_from"),
-                       F.timestamp_millis("silent_to_ms").alias("silent_to"),
-                       F.floor((F.col("silent_to_ms") - F.col("silent_from_ms")) / 60_000)
-                       .cast("bigint").alias("minutes"))
+    return spark.read.parquet(paths.table("silence"))
 
 
 def stream_water_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -214,27 +214,17 @@ def alert_episodes(spark: SparkSession, base: str, quiet_ms: int = 900_000) -> D
     """Repeated alerts of a series merged into episodes split by fifteen quiet minutes."""
     series = ["gatewayID", "deviceID", "type"]
     alerts = threshold_alerts(spark, base).where(F.col("event_ts").isNotNull())
-    sessions = S.sessionize(alerts, series, "event_ts", quiet_ms,
-                            tiebreak=["kafka_partition", "kafka_offset", "threshold",
-                                      "minThreshold", "maxThreshold"])
-    return (sessions.groupBy(*series, F.col("session_start").alias("episode_start"))
-            .agg(F.max("event_ts").alias("episode_end"), F.count(F.lit(1)).alias("alerts"),
-                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    episodes = S.sessions(alerts, series, "event_ts", quiet_ms, {
+        "alerts": (F.sum, F.lit(1)), "min_value": (F.min, F.col("value")), "max_value": (F.max, F.col("value"))})
+    return episodes.withColumnsRenamed({"start": "episode_start", "end": "episode_end"})
 
 
 def water_sessions(spark: SparkSession, base: str, gap_ms: int = 60_000) -> DataFrame:
     """Flow sessions per water meter, split by a minute of silence (plausible clocks)."""
-    readings = _decoded(spark, base)
-    water = H.with_skew(readings.where(
-        (F.col("type") == "water") & F.col("gatewayID").isNotNull()
-        & F.col("deviceID").isNotNull() & F.col("ts").isNotNull())).where(H.plausible_clock())
-    sessions = S.sessionize(water, ["gatewayID", "deviceID"], "event_ts", gap_ms,
-                            tiebreak=["kafka_partition", "kafka_offset"])
-    return (sessions.groupBy("gatewayID", "deviceID", "session_start")
-            .agg(F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("readings"),
-                 F.sum("value").alias("volume"))
-            .select("gatewayID", "deviceID", ms_to_timestamp("session_start").alias("session_start"),
-                    ms_to_timestamp("_end").alias("session_end"), "readings", "volume"))
+    found = S.sessions(U.metered_water(_decoded(spark, base)), ["gatewayID", "deviceID"], "event_ts", gap_ms,
+                       {"readings": (F.sum, F.lit(1)), "volume": (F.sum, F.col("value"))})
+    return found.select("gatewayID", "deviceID", ms_to_timestamp("start").alias("session_start"),
+                        ms_to_timestamp("end").alias("session_end"), "readings", "volume")
 
 
 def water_flow_leaks(spark: SparkSession, base: str) -> DataFrame:
@@ -246,16 +236,9 @@ def water_flow_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 def gateway_silence(spark: SparkSession, base: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Stretches of over thirty minutes of broker time with no record from a gateway."""
-    records = (_decoded(spark, base).where(F.col("gatewayID").isNotNull())
-               .select("gatewayID", "kafka_partition", "kafka_offset", "kafka_ts",
-                       timestamp_ms("kafka_ts").alias("broker_ms")))
-    prev = S.previous_in_series(records, ["gatewayID"], "broker_ms",
-                                tiebreak=["kafka_partition", "kafka_offset"],
-                                carry=["kafka_ts"], bucket_ms=MS_PER_HOUR)
-    gap = F.col("broker_ms") - F.col("prev_broker_ms")
-    return prev.where(gap > gap_ms).select(
-        "gatewayID", F.col("prev_kafka_ts").alias("silent_from"),
-        F.col("kafka_ts").alias("silent_to"), F.floor(gap / 60_000).cast("bigint").alias("minutes"))
+    records = _decoded(spark, base).where(F.col("gatewayID").isNotNull()).select(
+        "gatewayID", timestamp_ms("kafka_ts").alias("broker_ms"))
+    return H.silences(S.sessions(records, ["gatewayID"], "broker_ms", gap_ms, {}))
 
 
 def series_reporting_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -325,5 +308,5 @@ def anomaly_model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def water_usage_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Next-day water volume forecast per meter."""
-    return X.water_usage_forecast(_decoded(spark, base))
+    """Next-day water volume per meter."""
+    return X.water_usage_forecast(_plausible_dedup(spark, base))

@@ -8,7 +8,6 @@ its state again.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,20 +53,12 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting (a test or a laptop run) gets a fresh folder of its own,
-    which is then recorded as the session's checkpoint folder.
+    Read from ``spark.checkpoint.dir``. A session without that setting keeps
+    its work in the warehouse folder, which is shared as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="sensorium-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -20,9 +20,13 @@ from sensorium.sources.tables import MESSAGE_SCHEMA
 
 
 def topic_stream(spark: SparkSession, topic: str = "sensor", servers: str | None = None,
-                 archive: str | None = None, starting_offsets: str = "earliest",
+                 archive: str | None = None, starting_offsets: str = "latest",
                  max_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw records from Kafka or from a topic archive folder."""
+    """Stream of raw records from Kafka, or from a topic archive: a Parquet folder or file.
+
+    A job that starts on Kafka for the first time begins with new records; give
+    ``starting_offsets="earliest"`` to work through what the topic still holds.
+    """
     if servers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                   .option("subscribe", topic).option("startingOffsets", starting_offsets))
@@ -34,36 +38,17 @@ def topic_stream(spark: SparkSession, topic: str = "sensor", servers: str | None
                           F.col("timestamp").alias("kafka_ts"), "topic",
                           F.col("key").alias("msg_key"), "value")
     if not archive:
-        raise ValueError("give Kafka servers or a topic archive folder")
+        raise ValueError("give Kafka servers or a topic archive")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(archive)
-
-
-def archive_topic(messages: DataFrame, archive: str, files: int = 4) -> str:
-    """Write raw records into a topic archive of ``files`` files in broker-time order.
-
-    The files are written one after another, earliest records first, so a
-    file stream with one file per trigger replays the topic in time order.
-    """
-    ms = F.unix_millis("kafka_ts")
-    bounds = messages.select(ms.alias("_ms")).approxQuantile(
-        "_ms", [i / files for i in range(1, files)], 0.001)
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ms >= F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (ms < F.lit(int(hi)))
-        (messages.where(cond).sortWithinPartitions("kafka_partition", "kafka_offset")
-         .write.mode("append").parquet(archive))
-    return archive
+    # File streams watch folders; as a pattern, the path can also name a single file.
+    path = archive.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def publish(messages: DataFrame, topic: str, servers: str | None = None,
-            folder: str | None = None, batch_id: int | None = None,
+            folder: str | None = None, batch_id: int | str | None = None,
             message: str = "message") -> None:
     """Publish a DataFrame's ``message`` column as unkeyed text messages on ``topic``."""
     out = messages.select(F.lit(topic).alias("topic"),

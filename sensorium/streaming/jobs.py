@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorium.functions.rules import THRESHOLD_TYPES, threshold_rule
-from sensorium.functions.timecols import MS_PER_MINUTE, bucket_start, timestamp_ms
+from sensorium.functions.timecols import MS_PER_MINUTE, bucket_start, ms_to_timestamp, timestamp_ms
 from sensorium.operators import alerts as A
 from sensorium.operators import enrich as E
 from sensorium.operators import health as H
 from sensorium.operators import settings as ST
 from sensorium.operators import windows as W
 from sensorium.operators.readings import LANDING_COLUMNS, decode_readings, landed_readings
+from sensorium.operators.usage import metered_water
 from sensorium.sources.topics import publish
 
 Loader = Callable[[], DataFrame]
@@ -163,7 +164,8 @@ def water_alert_job(records: DataFrame, paths: JobPaths, topic: str = "events",
     windows it changed. ``append``: one final row per window once the
     watermark has passed its end. With a watermark, readings dated over an
     hour after their broker time are left out so that a wrong device clock
-    cannot push the watermark past everyone else's windows.
+    cannot push the watermark past everyone else's windows;
+    :func:`future_readings_job` sets them aside.
     """
     readings = _timed(records)
     if mode != "complete":
@@ -195,6 +197,47 @@ def latest_windows(spark: SparkSession, path: str) -> DataFrame:
     return latest.select("w.*")
 
 
+# Alerts with locations --------------------------------------------------------
+
+ENRICHED_ALERT_SCHEMA = ("kind STRING, kafka_partition INT, kafka_offset BIGINT, window_start TIMESTAMP, "
+                         "deviceID STRING, type STRING, gatewayID STRING, value DOUBLE, event_ts BIGINT, "
+                         "threshold DOUBLE, minThreshold DOUBLE, maxThreshold DOUBLE, geo_location STRING, "
+                         "latitude DOUBLE, longitude DOUBLE")
+
+
+def enriched_alert_jobs(records: DataFrame, settings: DataFrame, load_profiles: Loader, paths: JobPaths,
+                        topic: str = "events") -> list[StreamingQuery]:
+    """Publish threshold and water alerts with the location of their gateway.
+
+    Each micro-batch reads the profiles anew, joins them, and publishes what it
+    stores. Threshold alerts are added batch by batch. Water alerts follow their
+    windows' totals, so each batch stores and publishes all that then hold.
+    """
+    none = {"kafka_partition": "int", "kafka_offset": "bigint", "window_start": "timestamp",
+            "threshold": "double", "minThreshold": "double", "maxThreshold": "double"}
+    columns = [c.split(" ")[0] for c in ENRICHED_ALERT_SCHEMA.split(", ")][:-3]
+
+    def send(alerts: DataFrame, kind: str, batch_id: int, whole: bool) -> None:
+        missing = {c: F.lit(None).cast(t) for c, t in none.items() if c not in alerts.columns}
+        alerts = alerts.withColumns({"kind": F.lit(kind), **missing}).select(*columns)
+        located = E.with_location(alerts, load_profiles()).persist()
+        path = paths.table(f"{kind}_alerts")
+        located.write.mode("overwrite").parquet(path if whole else f"{path}/batch={batch_id}")
+        publish(E.to_message(located), topic, paths.servers, paths.topic_folder, f"{kind}-{batch_id}")
+        located.unpersist()
+
+    def water(batch: DataFrame, batch_id: int) -> None:
+        high = batch.where(F.col("value_sum") > W.water_threshold()).withColumn("type", F.lit("water"))
+        send(high.withColumnsRenamed({"value_sum": "value", "first_event_ts": "event_ts"}), "water", batch_id, True)
+
+    return [
+        _start(A.threshold_alerts(decode_readings(records), settings), paths, "located_threshold_alerts",
+               lambda batch, i: send(batch, "threshold", i, False), checkpoint=f"{paths.checkpoint}/threshold"),
+        _start(W.window_totals(_timed(records)), paths, "located_water_alerts", water, "complete",
+               checkpoint=f"{paths.checkpoint}/water"),
+    ]
+
+
 # Landing ---------------------------------------------------------------------
 
 LANDING_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value DOUBLE, "
@@ -311,35 +354,65 @@ def device_last_seen_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
     return _start(state, paths, "device_last_seen", each_batch, mode="complete")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 1800) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait until a query with an ``availableNow`` trigger has drained its input."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish in {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    query.awaitTermination()
+
+
+DEDUP_SCHEMA = ("window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, key STRING, "
+                "first STRUCT<kafka_ts: TIMESTAMP, kafka_partition: INT, kafka_offset: BIGINT>, copies BIGINT")
+
 
+def reading_dedup_job(records: DataFrame, paths: JobPaths, keep_for: str = "1 hour") -> StreamingQuery:
+    """First delivery and copy count of each payload per hour of broker time.
 
-def reading_dedup_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
-    """Drop redelivered payload copies on the stream; emissions land batch by batch."""
-    from sensorium.streaming.stateful import payload_dedup_stream
+    The state of an hour expires ``keep_for`` after it. Each batch writes the hours it
+    changed; :func:`distinct_deliveries` puts them together.
+    """
+    landed = decode_readings(records, carry=("kafka_partition", "kafka_offset", "kafka_ts"), with_payload=True)
+    copies = landed.withWatermark("kafka_ts", keep_for).groupBy(
+        F.window("kafka_ts", "1 hour"), H.copy_key().alias("key")).agg(
+        F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("first"),
+        F.count(F.lit(1)).alias("copies"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.table("dedup"), batch_id)
 
-    return _start(payload_dedup_stream(records), paths, "reading_dedup", each_batch,
-                  mode="update")
+    return _start(copies, paths, "reading_dedup", each_batch, mode="update")
+
+
+def distinct_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """One row per payload from what :func:`reading_dedup_job` wrote; the last state of an hour counts."""
+    hours = read_batches(spark, path, DEDUP_SCHEMA).groupBy("window", "key").agg(
+        F.min("first").alias("first"), F.max("copies").alias("copies"))
+    whole = hours.groupBy("key").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    return whole.select("first.kafka_partition", "first.kafka_offset", "first.kafka_ts", "copies")
+
+
+def gateway_silence_job(records: DataFrame, paths: JobPaths, gap: str = "30 minutes") -> StreamingQuery:
+    """Gateway outages of more than ``gap`` of broker time.
+
+    The state holds each gateway's unbroken stretches of records, so records can
+    arrive in any order and a late one closes the gap it falls into.
+    """
+    stretches = _timed(records).where(F.col("gatewayID").isNotNull()).groupBy(
+        "gatewayID", F.session_window("kafka_ts", gap)).agg(
+        F.min(timestamp_ms("kafka_ts")).alias("start"), F.max(timestamp_ms("kafka_ts")).alias("end"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        H.silences(batch).write.mode("overwrite").parquet(paths.table("silence"))
+
+    return _start(stretches, paths, "gateway_silence", each_batch, mode="complete")
 
 
-def gateway_silence_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
-    """Gateway outages of over thirty minutes of broker time, found on the stream."""
-    from sensorium.streaming.stateful import gateway_silence_stream
+def future_readings_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
+    """Set aside the readings that jobs with a watermark leave out, as dated over an hour ahead."""
+    ahead = H.with_skew(_timed(records)).where(F.col("skew_ms") > H.FUTURE_SKEW_MS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.table("silence"), batch_id)
+        _write_batch(batch, paths.table("future_readings"), batch_id)
 
-    return _start(gateway_silence_stream(records), paths, "gateway_silence", each_batch)
+    return _start(ahead, paths, "future_readings", each_batch, checkpoint=f"{paths.root}/future_checkpoint")
 
 
 SESSION_SCHEMA = ("gatewayID STRING, deviceID STRING, session_start TIMESTAMP, "
@@ -349,19 +422,13 @@ SESSION_SCHEMA = ("gatewayID STRING, deviceID STRING, session_start TIMESTAMP, "
 def water_sessions_job(records: DataFrame, paths: JobPaths, gap_ms: int = 60_000) -> StreamingQuery:
     """Water flow sessions per meter on the stream, with Spark's session windows.
 
-    A session window of ``gap_ms + 1`` milliseconds merges two readings
-    exactly when they are at most ``gap_ms`` apart, so a new session starts
-    after a gap of more than ``gap_ms``. Complete mode keeps every session
-    in state, so a late reading still joins (or bridges) the sessions it
-    belongs to. Only plausible device clocks are used.
+    Spark merges session windows that touch, so a new session starts after a gap
+    of more than ``gap_ms``. Complete mode keeps every session in state, so a late
+    reading still joins (or bridges) the sessions it belongs to. Only plausible
+    device clocks are used.
     """
-    from sensorium.functions.timecols import ms_to_timestamp
-    readings = H.with_skew(_timed(records).where(
-        (F.col("type") == "water") & F.col("gatewayID").isNotNull()
-        & F.col("deviceID").isNotNull() & F.col("ts").isNotNull())).where(H.plausible_clock())
-    timed = readings.withColumn("t", ms_to_timestamp("event_ts"))
-    sessions = timed.groupBy("gatewayID", "deviceID",
-                             F.session_window("t", f"{(gap_ms + 1) / 1000} seconds")).agg(
+    sessions = metered_water(_timed(records)).withColumn("t", ms_to_timestamp("event_ts")).groupBy(
+        "gatewayID", "deviceID", F.session_window("t", f"{gap_ms} milliseconds")).agg(
         F.min("event_ts").alias("first_ms"), F.max("event_ts").alias("last_ms"),
         F.count(F.lit(1)).alias("readings"), F.sum("value").alias("volume"))
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorium.operators import settings as ST
+from sensorium.operators.health import first_deliveries
+from sensorium.operators.readings import decode_readings
 from sensorium.plans import core, jobs, reports
 from sensorium.session import work_path
 from sensorium.sources.stores import VersionedTable, read_documents, write_documents
 from sensorium.sources.tables import Tables
-from sensorium.sources.topics import archive_topic, topic_stream
+from sensorium.sources.topics import read_published, topic_stream
 from sensorium.streaming import jobs as J
 from tests.helpers import spark_rows
 
@@ -20,32 +23,62 @@ def test_threshold_job_equals_batch(spark, small):
         core.threshold_alerts(spark, small))
 
 
-def test_threshold_job_restarts_without_loss_or_repeats(spark, small):
-    messages = Tables(spark, small).messages()
+@pytest.fixture(scope="module")
+def many_files(spark, small):
+    """The tables with the topic stored as eight files, each a range of offsets of one partition."""
+    folder = work_path(spark, "many-files")
+    tables = Tables(spark, small)
+    tables.messages().repartitionByRange(8, "kafka_partition", "kafka_offset").write.parquet(
+        f"{folder}/sensor_messages.parquet")
+    tables.settings().write.parquet(f"{folder}/device_settings.parquet")
+    tables.changes().write.parquet(f"{folder}/settings_changes.parquet")
+    tables.profiles().write.parquet(f"{folder}/gateway_profiles.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job, batch", [
+    (jobs.threshold_alert_job, core.threshold_alerts),
+    (jobs.geo_enrich_job, core.geo_enrich),
+    (jobs.water_alert_job, core.water_alerts),
+    (jobs.water_alert_update_job, core.water_alerts),
+    (jobs.stream_late_data, core.window_totals),
+    (jobs.stream_alert_counts, reports.alert_counts_hourly),
+    (jobs.stream_gateway_silence, reports.gateway_silence),
+    (jobs.stream_water_sessions, reports.water_sessions),
+    (jobs.stream_settings_refresh, reports.alerts_at_arrival),
+])
+def test_streams_equal_batch_however_the_topic_is_stored(spark, small, many_files, job, batch):
+    want = batch(spark, small)
+    assert want.count()
+    for folder in (small, many_files):
+        got = job(spark, folder)
+        if job is jobs.water_alert_update_job:  # leaves readings dated ahead to a side table
+            assert {r[:4] for r in spark_rows(got)} <= {r[:4] for r in spark_rows(want, got.columns)} and got.count()
+        else:
+            assert spark_rows(got) == spark_rows(want, got.columns)
+
+
+def test_jobs_restart_without_loss_or_repeats(spark, small):
+    """Both alert jobs stop after half of the topic and go on with the rest."""
+    tables = Tables(spark, small)
     root = work_path(spark, "restart")
-    cut = "2026-02-14 00:00:00"
-    archive_topic(messages.where(F.col("kafka_ts") < cut), f"{root}/archive", 2)
-    paths = J.JobPaths(root=root)
-    settings = Tables(spark, small).settings()
-    J.run_to_end(J.threshold_alert_job(topic_stream(spark, archive=f"{root}/archive",
-                                                    max_per_trigger=1), settings, paths))
-    archive_topic(messages.where(F.col("kafka_ts") >= cut), f"{root}/archive", 2)
-    J.run_to_end(J.threshold_alert_job(topic_stream(spark, archive=f"{root}/archive",
-                                                    max_per_trigger=1), settings, paths))
-    got = J.read_batches(spark, paths.table("alerts"), J.ALERT_SCHEMA)
+    early = F.col("kafka_ts") < "2026-02-14 00:00:00"
+    alerts, located = J.JobPaths(root=f"{root}/a"), J.JobPaths(root=f"{root}/b")
+    for part in (early, ~early):
+        tables.messages().where(part).coalesce(2).write.mode("append").parquet(f"{root}/topic")
+        records = topic_stream(spark, archive=f"{root}/topic")
+        for query in [J.threshold_alert_job(records, tables.settings(), alerts),
+                      *J.enriched_alert_jobs(records, tables.settings(), tables.profiles, located)]:
+            J.run_to_end(query)
+    got = J.read_batches(spark, alerts.table("alerts"), J.ALERT_SCHEMA)
     assert spark_rows(got) == spark_rows(core.threshold_alerts(spark, small))
-
-
-def test_water_job_and_late_data_equal_batch(spark, small):
-    assert spark_rows(jobs.water_alert_job(spark, small)) == spark_rows(
-        core.water_alerts(spark, small))
-    assert spark_rows(jobs.stream_late_data(spark, small)) == spark_rows(
-        core.window_totals(spark, small))
-
-
-def test_settings_refresh_equals_arrival_time_batch(spark, small):
-    assert spark_rows(jobs.stream_settings_refresh(spark, small)) == spark_rows(
-        reports.alerts_at_arrival(spark, small))
+    got = J.read_batches(spark, located.table("threshold_alerts"), J.ENRICHED_ALERT_SCHEMA)
+    want = core.alerts_enriched(spark, small)
+    both = [c for c in want.columns if c in got.columns]
+    assert spark_rows(got, both) == spark_rows(want, both)
+    sent = read_published(spark, located.topic_folder, "events").select(
+        F.from_json("message", J.ENRICHED_ALERT_SCHEMA).alias("m")).select("m.*").where("kind = 'threshold'")
+    assert spark_rows(sent, both) == spark_rows(want, both)
 
 
 def test_landing_stream_equals_batch(spark, small):
@@ -97,18 +130,9 @@ def test_settings_changes_apply_in_time_order(spark):
     assert spark_rows(again) == spark_rows(ST.apply_changes(settings, changes))
 
 
-def test_stateful_streams_equal_batch(spark, small):
-    from sensorium.operators.health import first_deliveries
-    from sensorium.operators.readings import decode_readings
-    silence = jobs.stream_gateway_silence(spark, small)
-    assert spark_rows(silence) == spark_rows(reports.gateway_silence(spark, small), silence.columns)
-    dedup = jobs.stream_reading_dedup(spark, small)
+def test_stream_dedup_equals_batch(spark, small, many_files):
     decoded = decode_readings(Tables(spark, small).messages(),
-                              carry=("kafka_partition", "kafka_offset", "kafka_ts"),
-                              with_payload=True)
-    assert spark_rows(dedup) == spark_rows(first_deliveries(decoded), dedup.columns)
-
-
-def test_water_session_stream_equals_bucketed_batch(spark, small):
-    stream = jobs.stream_water_sessions(spark, small)
-    assert spark_rows(stream) == spark_rows(reports.water_sessions(spark, small), stream.columns)
+                              carry=("kafka_partition", "kafka_offset", "kafka_ts"), with_payload=True)
+    for folder in (small, many_files):
+        got = jobs.stream_reading_dedup(spark, folder)
+        assert spark_rows(got) == spark_rows(first_deliveries(decoded), got.columns)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from sensorium.functions.timecols import MS_PER_DAY, MS_PER_HOUR
-from sensorium.operators.sequences import (exact_median, previous_in_series, sessionize,
+from sensorium.operators.sequences import (exact_median, previous_in_series, sessions,
                                            trailing_frame)
 
 
@@ -36,17 +37,15 @@ def test_previous_in_series_crosses_buckets(spark):
     assert (merged["prev_v"].fillna(-1) == merged["prev_v_want"].fillna(-1)).all()
 
 
-def test_sessionize_matches_gap_rule(spark):
-    rows = _series(seed=5)
+def test_sessions_match_gap_rule(spark):
+    rows = _series(seed=5) + [("e", t, 1.0) for t in (0, 60_000, 120_001, 120_001)]
     df = spark.createDataFrame(rows, "s STRING, t BIGINT, v DOUBLE")
-    got = sessionize(df, ["s"], "t", 60_000, bucket_ms=MS_PER_HOUR).toPandas()
+    got = sessions(df, ["s"], "t", 60_000, {"n": (F.sum, F.lit(1)), "v": (F.sum, F.col("v"))}).toPandas()
     pdf = pd.DataFrame(rows, columns=["s", "t", "v"]).sort_values(["s", "t"])
     gap = pdf.groupby("s")["t"].diff()
-    pdf["start"] = pdf["t"].where(gap.isna() | (gap > 60_000))
-    pdf["start"] = pdf.groupby("s")["start"].ffill()
-    merged = got.merge(pdf, on=["s", "t"])
-    assert len(merged) == len(rows)
-    assert (merged["session_start"] == merged["start"]).all()
+    pdf["session"] = (gap.isna() | (gap > 60_000)).cumsum()
+    want = pdf.groupby("session").agg(s=("s", "first"), start=("t", "min"), end=("t", "max"), n=("t", "size"), v=("v", "sum"))
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(want.itertuples(index=False, name=None))
 
 
 def test_trailing_frame_matches_brute_force(spark):
