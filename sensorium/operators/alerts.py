@@ -39,28 +39,31 @@ def settings_join(readings: DataFrame, settings: DataFrame,
                   types: tuple[str, ...] | None = None,
                   settings_columns: tuple[str, ...] = ("threshold", "minThreshold",
                                                        "maxThreshold", "label", "unit",
-                                                       "updated_at")) -> DataFrame:
+                                                       "updated_at"),
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair each reading with every settings row of its exact key (inner join).
 
     ``readings`` needs ``kafka_partition, kafka_offset`` and the five reading
     fields. With ``types`` both sides are first cut to those sensor types.
+    ``carry`` names further columns of the readings to keep.
     """
     left = _keyed(readings.select("kafka_partition", "kafka_offset", *SETTINGS_KEY,
-                                  "value", "event_ts"))
+                                  "value", "event_ts", *carry))
     right = _keyed(settings.select(*SETTINGS_KEY, *settings_columns))
     if types:
         left = left.where(F.col("type").isin(*types))
         right = right.where(F.col("type").isin(*types))
     joined = left.join(right, list(SETTINGS_KEY), "inner")
     return joined.select("kafka_partition", "kafka_offset", *SETTINGS_KEY, "value", "event_ts",
-                         *settings_columns)
+                         *settings_columns, *carry)
 
 
 def threshold_alerts(readings: DataFrame, settings: DataFrame, policy: str = "skip",
                      settings_columns: tuple[str, ...] = ("threshold", "minThreshold",
                                                           "maxThreshold", "label", "unit",
-                                                          "updated_at")) -> DataFrame:
+                                                          "updated_at"),
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Every reading-and-settings pair that breaks its rule; see :mod:`sensorium.functions.rules`."""
     joined = settings_join(readings, settings, types=THRESHOLD_TYPES,
-                           settings_columns=settings_columns)
+                           settings_columns=settings_columns, carry=carry)
     return joined.where(threshold_rule(policy))

@@ -19,6 +19,8 @@ costs one small aggregate.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,27 +109,20 @@ def trailing_frame(df: DataFrame, series: Sequence[str], order: str, span_ms: in
     return framed.where("_own").drop("_own", _B)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per key (mean of the two middle values for even counts).
+def latest_of_each(df: DataFrame, series: Sequence[str], order: Sequence[str], kinds: Mapping[str, Column],
+                   bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Add for each of ``kinds`` the last non-null value up to and including the row.
 
-    Values are first counted per (key, value) with map-side combine; the
-    ranks are then found by a running sum over the distinct values of a
-    key. Memory per key grows with its distinct values, not its rows.
+    ``order`` starts with an epoch-millisecond column. Rows are sorted within buckets of time;
+    what a bucket starts with comes from the last values of the buckets before it.
     """
-    keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(run))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
-
-    return ranked.groupBy(*keys).agg(
-        ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2)
-        .alias(name))
+    kept = df.withColumns({**{f"_{k}": c for k, c in kinds.items()}, _B: floor_to(order[0], bucket_ms)})
+    upto = Window.partitionBy(*series, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = [F.max_by(f"_{k}", F.when(F.col(f"_{k}").isNotNull(), F.struct(*order))).alias(f"_{k}") for k in kinds]
+    before = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = kept.groupBy(*series, _B).agg(*last).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*series, _B)],
+        *[F.last(f"_{k}", ignorenulls=True).over(before).alias(f"_before_{k}") for k in kinds])
+    found = kept.withColumns({k: F.last(f"_{k}", ignorenulls=True).over(upto) for k in kinds})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*series, _B)])
+    return found.join(carried, same).select(*df.columns, *[F.coalesce(k, f"_before_{k}").alias(k) for k in kinds])

@@ -36,6 +36,17 @@ def threshold_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return J.read_batches(spark, paths.table("alerts"), J.ALERT_SCHEMA)
 
 
+#: When alerting went live on the topic, by broker time.
+FIRST_START = "2026-02-15 00:00:00"
+
+
+def alert_job_first_start(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts of a job that finds history on the topic and publishes only what is new."""
+    records, paths = _replay(spark, base, "alert_job_first_start")
+    J.run_to_end(J.threshold_alert_job(records, Tables(spark, base).settings(), paths, publish_from=FIRST_START))
+    return J.read_batches(spark, paths.table("alerts"), f"{J.ALERT_SCHEMA}, published BOOLEAN")
+
+
 def geo_enrich_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream enriched readings, publish them on ``geoenriched``, return the table."""
     records, paths = _replay(spark, base, "geo_enrich_job")

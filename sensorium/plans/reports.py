@@ -6,10 +6,10 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorium.functions.timecols import MS_PER_HOUR, ms_to_timestamp, timestamp_ms
+from sensorium.functions.timecols import MS_PER_HOUR, floor_to, ms_to_timestamp, timestamp_ms
 from sensorium.operators import estimates as X
 from sensorium.operators import health as H
 from sensorium.operators import profiles as PR
@@ -17,6 +17,7 @@ from sensorium.operators import sequences as S
 from sensorium.operators import settings as ST
 from sensorium.operators import usage as U
 from sensorium.operators import windows as W
+from sensorium.operators.alerts import threshold_alerts as threshold_alerts_of
 from sensorium.operators.readings import decode_readings, series_dedup
 from sensorium.plans.core import threshold_alerts
 from sensorium.session import use_utc
@@ -102,6 +103,12 @@ def alerts_at_arrival(spark: SparkSession, base: str) -> DataFrame:
     return _alerts_in_force(spark, base, timestamp_ms("kafka_ts"))
 
 
+def settings_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """For every settings edit, how many alerts it added or silenced while it was in force."""
+    t = Tables(spark, base)
+    return ST.change_impact(_decoded(spark, base), t.settings(), t.changes())
+
+
 def _alerts_in_force(spark: SparkSession, base: str, at_ms) -> DataFrame:
     from sensorium.functions.rules import THRESHOLD_TYPES, threshold_rule
     t = Tables(spark, base)
@@ -244,17 +251,42 @@ def gateway_silence(spark: SparkSession, base: str, gap_ms: int = 1_800_000) ->
 def series_reporting_rate(spark: SparkSession, base: str) -> DataFrame:
     """Per series: readings, first and last event time and the median gap."""
     series = ["gatewayID", "deviceID", "type"]
-    dedup = series_dedup(_decoded(spark, base))
-    stats = dedup.groupBy(*series).agg(F.count(F.lit(1)).alias("readings"),
-                                       F.min("event_ts").alias("first_event_ts"),
-                                       F.max("event_ts").alias("last_event_ts"))
-    gaps = (S.previous_in_series(dedup, series, "event_ts")
-            .where(F.col("prev_event_ts").isNotNull())
-            .withColumn("gap", F.col("event_ts") - F.col("prev_event_ts")))
-    medians = S.exact_median(gaps, series, "gap", "median_gap_ms")
-    return stats.join(medians, series, "left").select(
-        *series, "readings", "first_event_ts", "last_event_ts",
-        F.col("median_gap_ms").cast("double").alias("median_gap_ms"))
+    gaps = S.previous_in_series(series_dedup(_decoded(spark, base)), series, "event_ts")
+    return gaps.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.median(F.col("event_ts") - F.col("prev_event_ts")).alias("median_gap_ms"))
+
+
+def climate_hourly_filled(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly temperature and humidity per device without gaps; silent hours carry the last average."""
+    series = ["gatewayID", "deviceID", "type"]
+    climate = _plausible_dedup(spark, base).where(F.col("type").isin("temp", "humidity") & U.finite())
+    hours = climate.groupBy(*series, floor_to("event_ts", MS_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value"))
+    following = F.lead("hour").over(Window.partitionBy(*series).orderBy("hour"))
+    until = F.coalesce(following - MS_PER_HOUR, F.col("hour"))
+    filled = hours.withColumn("until", until).select("*", F.explode(
+        F.sequence("hour", "until", F.lit(MS_PER_HOUR).cast("bigint"))).alias("at"))
+    return filled.select(*series, ms_to_timestamp("at").alias("hour_start"),
+                         F.when(F.col("at") == F.col("hour"), F.col("readings")).otherwise(0).alias("readings"), "avg_value")
+
+
+def alert_context(spark: SparkSession, base: str) -> DataFrame:
+    """Each alerting record with its gateway's latest door, motion and power readings at that time."""
+    order = ["event_ts", "_alert", "kafka_ts", "kafka_partition", "kafka_offset"]
+    readings = _decoded(spark, base).where(F.col("gatewayID").isNotNull() & F.col("event_ts").isNotNull())
+    settings = Tables(spark, base).settings()
+    alerts = threshold_alerts_of(readings, settings).select(
+        F.col("kafka_partition").alias("_p"), F.col("kafka_offset").alias("_o")).distinct()
+    judged = readings.join(alerts, (F.col("kafka_partition") == F.col("_p")) & (F.col("kafka_offset") == F.col("_o")), "left")
+    context = ("door", "motion", "power")
+    judged = judged.withColumn("_alert", F.col("_p").isNotNull()).where(
+        F.col("_alert") | F.col("type").isin(*context) & U.finite())
+    latest = {kind: F.when((F.col("type") == kind) & U.finite(), F.struct("value", "event_ts")) for kind in context}
+    found = S.latest_of_each(judged, ["gatewayID"], order, latest).where("_alert")
+    columns = [F.col(f"{kind}.{c}").alias(f"{kind}_{name}") for kind in context for c, name in (("value", "value"), ("event_ts", "ts"))]
+    return found.select("kafka_partition", "kafka_offset", "gatewayID", "deviceID", "type", "value", "event_ts", *columns)
 
 
 def temp_rolling_hour_avg(spark: SparkSession, base: str) -> DataFrame:

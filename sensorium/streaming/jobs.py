@@ -102,19 +102,26 @@ ALERT_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, deviceID STRING, type
 
 
 def threshold_alert_job(records: DataFrame, settings: DataFrame, paths: JobPaths,
-                        topic: str = "events") -> StreamingQuery:
+                        topic: str = "events", publish_from: str | None = None) -> StreamingQuery:
     """Judge every streamed reading against its settings and publish alerts.
 
     A stream-static join: the settings are a lookup assumed unchanged while
     the job runs. Alerts land in the ``alerts`` table and, as JSON objects
-    of their non-null columns, on ``topic``.
+    of their non-null columns, on ``topic``. With ``publish_from``, a time of the
+    broker, alerts of older records are stored but not published; the column
+    ``published`` tells which are.
     """
     alerts = A.threshold_alerts(decode_readings(records), settings)
+    if publish_from:
+        alerts = A.threshold_alerts(_timed(records), settings, carry=("kafka_ts",))
+        since = F.col("kafka_ts") >= F.lit(publish_from).cast("timestamp")
+        alerts = alerts.withColumn("published", since).drop("kafka_ts")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _write_batch(batch, paths.table("alerts"), batch_id)
-        publish(E.to_message(batch, A.ALERT_COLUMNS), topic, paths.servers, paths.topic_folder,
+        sent = batch.where("published") if publish_from else batch
+        publish(E.to_message(sent, A.ALERT_COLUMNS), topic, paths.servers, paths.topic_folder,
                 batch_id)
         batch.unpersist()
 
@@ -238,6 +245,22 @@ def enriched_alert_jobs(records: DataFrame, settings: DataFrame, load_profiles:
     ]
 
 
+def alert_landing_job(messages: DataFrame, paths: JobPaths) -> StreamingQuery:
+    """Land located alerts from their messages, each alert once.
+
+    ``messages`` is a stream with the JSON text in ``message``. Alerts that are equal in every
+    column are one; ``messages`` counts how often it was delivered.
+    """
+    alert = F.from_json("message", ENRICHED_ALERT_SCHEMA).alias("alert")
+    alerts = messages.select(alert).select("alert.*")
+    counted = alerts.groupBy(*alerts.columns).agg(F.count(F.lit(1)).alias("messages"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(paths.table("landed_alerts"))
+
+    return _start(counted, paths, "alert_landing", each_batch, mode="complete")
+
+
 # Landing ---------------------------------------------------------------------
 
 LANDING_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value DOUBLE, "

@@ -8,8 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from sensorium.functions.timecols import MS_PER_DAY, MS_PER_HOUR
-from sensorium.operators.sequences import (exact_median, previous_in_series, sessions,
-                                           trailing_frame)
+from sensorium.operators.sequences import previous_in_series, sessions, trailing_frame
 
 
 def _series(seed=3, n=400):
@@ -59,11 +58,3 @@ def test_trailing_frame_matches_brute_force(spark):
     want = pd.DataFrame(want, columns=["s", "t", "mean", "n"]).sort_values(["s", "t"])
     assert list(got["frame_count"]) == list(want["n"])
     assert all(abs(a - b) < 1e-9 for a, b in zip(got["frame_mean"], want["mean"]))
-
-
-def test_exact_median_odd_and_even(spark):
-    rows = [("a", float(v)) for v in (5, 1, 3)] + [("b", float(v)) for v in (4, 1, 2, 10)]
-    rows += [("c", 7.0)] * 5
-    df = spark.createDataFrame(rows, "k STRING, v DOUBLE")
-    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v").collect()}
-    assert got == {"a": 3.0, "b": 3.0, "c": 7.0}
