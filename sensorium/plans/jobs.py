@@ -17,7 +17,7 @@ from sensorium.operators.alerts import ALERT_COLUMNS
 from sensorium.operators.readings import LANDING_COLUMNS, landed_readings
 from sensorium.plans import core
 from sensorium.session import use_utc, work_path
-from sensorium.sources.stores import VersionedTable, read_documents, write_documents
+from sensorium.sources.stores import merge_days, read_documents, write_documents, written
 from sensorium.sources.tables import MESSAGES, Tables, table_path
 from sensorium.sources.topics import publish, read_published, topic_stream
 from sensorium.streaming import jobs as J
@@ -173,30 +173,19 @@ def readings_landing(spark: SparkSession, base: str) -> DataFrame:
 def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge two overlapping batches of landed readings into a keyed table."""
     use_utc(spark)
-    table = VersionedTable(spark, work_path(spark, "readings_upsert"),
-                           StructType.fromDDL(J.LANDING_SCHEMA))
+    table = work_path(spark, "readings_upsert")
     ok, _ = J.split_landing(landed_readings(Tables(spark, base).messages()))
     first = ok.where(F.col("kafka_ts") < F.lit("2026-02-15 00:00:00").cast("timestamp"))
     second = ok.where(F.col("kafka_ts") >= F.lit("2026-02-14 00:00:00").cast("timestamp"))
-    key = ["kafka_partition", "kafka_offset"]
-    table.merge(first, key)
-    table.merge(second, key)
-    return table.read()
-
-
-SETTINGS_SCHEMA = ("deviceID STRING, type STRING, gatewayID STRING, threshold DOUBLE, "
-                   "minThreshold DOUBLE, maxThreshold DOUBLE, label STRING, unit STRING, "
-                   "updated_at TIMESTAMP")
+    for batch in (first, second):
+        merge_days(batch, table, ["kafka_partition", "kafka_offset"], "kafka_ts")
+    return spark.read.parquet(table).drop("day")
 
 
 def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the change feed to a copy of the settings table; rerunning changes nothing."""
+    """The settings table after the change feed; applying it again changes nothing."""
     tables = Tables(spark, base)
-    table = VersionedTable(spark, work_path(spark, "settings_upsert"),
-                           StructType.fromDDL(SETTINGS_SCHEMA))
-    table.commit(tables.settings())
-    table.commit(ST.apply_changes(table.read(), tables.changes()))
-    return table.read()
+    return written(ST.apply_changes(tables.settings(), tables.changes()), "settings_upsert")
 
 
 def stream_source(spark: SparkSession, base: str) -> DataFrame:

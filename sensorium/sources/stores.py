@@ -1,13 +1,8 @@
-"""Result stores: keyed tables that take merges, and a document index.
+"""Result stores: intermediate tables, tables that take merges, and a document index.
 
-A :class:`VersionedTable` is a folder of numbered Parquet versions. A merge
-reads the newest complete version, computes the merged rows and writes them
-as the next version; a version counts once Spark's commit has written its
-``_SUCCESS`` marker, so a failed or retried merge leaves the table as it
-was. Readers always see one whole version. Where a table format with
-``MERGE INTO`` (Delta Lake, Apache Iceberg) is installed, it is the better
-home for these tables at scale, since it rewrites only the files a merge
-touches.
+Where a table format with ``MERGE INTO`` (Delta Lake, Apache Iceberg) is installed, it is the
+better home for merged tables. Plain Parquet tables are partitioned by day here, and a merge
+rewrites only the days that its batch touches.
 
 Documents are written with a deterministic id per document, so a retried
 write to a store that upserts by id (an Elasticsearch index with
@@ -23,58 +18,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorium.session import work_path
 
-class VersionedTable:
-    """A keyed table kept as numbered Parquet versions under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def read(self) -> DataFrame:
-        """The newest committed version; empty before the first commit."""
-        versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:06d}")
-
-    def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version and return its number."""
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/v={nxt:06d}")
-        return nxt
-
-    def merge(self, batch: DataFrame, key: Sequence[str]) -> int:
-        """Insert rows with new keys and replace rows with existing keys.
-
-        ``batch`` must hold one row per key. Merging the same batch twice
-        gives the same table.
-        """
-        current = self.read()
-        kept = current.join(batch.select(*key), list(key), "left_anti")
-        return self.commit(kept.unionByName(batch.select(*self.schema.fieldNames())))
+#: Timestamps in documents keep their microseconds.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    The result no longer depends on how it was computed, so a lost executor costs no
+    recomputation, and several readers share one computation.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def merge_days(batch: DataFrame, table: str, key: Sequence[str], time: str) -> None:
+    """Insert rows with new keys into ``table`` and replace rows with existing keys.
+
+    The table has a partition for each UTC day of ``time``, which a key never changes. Only the
+    days in the batch are read and rewritten. ``batch`` must hold one row per key. Merging it
+    twice gives the same table.
+    """
+    spark = batch.sparkSession
+    new = batch.withColumn("day", F.to_date(time))
+    if path_exists(spark, table):
+        days = [row["day"] for row in new.select("day").distinct().collect()]
+        old = spark.read.parquet(table).where(F.col("day").isin(days))
+        new = new.unionByName(old.join(new.select(*key), list(key), "left_anti").select(*new.columns))
+    # A table can't be overwritten while it is read, so the days are put together elsewhere first.
+    (written(new, "merge").write.partitionBy("day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(table))
 
 
 def with_document_ids(df: DataFrame, name: str = "doc_id") -> DataFrame:
@@ -102,7 +85,7 @@ def write_documents(df: DataFrame, index: str, fmt: str = "json",
     """
     docs = with_document_ids(df, id_column)
     if fmt == "json":
-        docs.write.mode("overwrite").json(index)
+        docs.write.mode("overwrite").option("timestampFormat", TIMESTAMPS).json(index)
         return
     opts = {"es.mapping.id": id_column, **dict(options or {})}
     docs.write.format(fmt).options(**opts).mode("append").save(index)

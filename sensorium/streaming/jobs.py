@@ -33,6 +33,7 @@ from sensorium.operators import settings as ST
 from sensorium.operators import windows as W
 from sensorium.operators.readings import LANDING_COLUMNS, decode_readings, landed_readings
 from sensorium.operators.usage import metered_water
+from sensorium.sources.stores import path_exists
 from sensorium.sources.topics import publish
 
 Loader = Callable[[], DataFrame]
@@ -63,13 +64,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_batches(spark: SparkSession, path: str, schema: str,
                  with_batch: bool = False) -> DataFrame:
     """Read a table written batch by batch; ``batch`` is the micro-batch id."""

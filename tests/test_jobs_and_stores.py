@@ -11,7 +11,7 @@ from sensorium.operators.health import first_deliveries
 from sensorium.operators.readings import decode_readings
 from sensorium.plans import core, jobs, reports
 from sensorium.session import work_path
-from sensorium.sources.stores import VersionedTable, read_documents, write_documents
+from sensorium.sources.stores import merge_days, read_documents, write_documents
 from sensorium.sources.tables import Tables
 from sensorium.sources.topics import read_published, topic_stream
 from sensorium.streaming import jobs as J
@@ -86,16 +86,26 @@ def test_landing_stream_equals_batch(spark, small):
         jobs.readings_landing(spark, small))
 
 
-def test_versioned_merge_is_idempotent(spark):
-    schema = StructType.fromDDL("k INT, v STRING")
-    table = VersionedTable(spark, work_path(spark, "merge"), schema)
-    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], schema), ["k"])
-    batch = spark.createDataFrame([(2, "c"), (3, "d")], schema)
-    table.merge(batch, ["k"])
-    once = spark_rows(table.read())
-    table.merge(batch, ["k"])
-    assert spark_rows(table.read()) == once
-    assert sorted(r["v"] for r in table.read().collect()) == ["a", "c", "d"]
+def test_merge_is_idempotent_and_leaves_other_days_alone(spark):
+    table = f"{work_path(spark, 'merge')}/table"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k INT, v STRING, t STRING").withColumn("t", F.col("t").cast("timestamp"))
+
+    def files():
+        return {f for f in spark.read.parquet(table).inputFiles() if "2026-02-01" in f}
+
+    merge_days(batch([(1, "a", "2026-02-01"), (2, "b", "2026-02-02")]), table, ["k"], "t")
+    before = files()
+    for _ in range(2):
+        merge_days(batch([(2, "c", "2026-02-02"), (3, "d", "2026-02-03")]), table, ["k"], "t")
+        assert sorted(r["v"] for r in spark.read.parquet(table).collect()) == ["a", "c", "d"]
+    assert files() == before
+
+
+def test_readings_upsert_holds_every_landed_reading_once(spark, small):
+    ok = jobs.readings_landing(spark, small).where("status = 'ok'")
+    assert spark_rows(jobs.readings_upsert(spark, small), ok.columns) == spark_rows(ok)
 
 
 def test_document_retry_leaves_no_extra_documents(spark):
