@@ -15,7 +15,7 @@ from sensorium.llm.piece_codec import encode_decode
 from sensorium.llm.quality_rules import keep_good
 from sensorium.llm.queries import PIECE_MODEL, tokenizer_path, trusted_ids
 from sensorium.llm.simhash import keep_one_of_each
-from sensorium.llm.tables import written
+from sensorium.sources.stores import written
 from sensorium.sources.tables import read_table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.tables import written
+from sensorium.sources.stores import written
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

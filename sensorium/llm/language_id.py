@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.llm.batches import map_texts
-from sensorium.llm.tables import written
+from sensorium.sources.stores import written
 
 #: Languages by family, as ISO 639-1 codes. A language that is not listed is a family of its own.
 FAMILIES = {

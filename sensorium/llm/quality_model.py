@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.llm.batches import map_texts
-from sensorium.llm.tables import written
+from sensorium.sources.stores import written
 
 FEATURES, RIDGE, SEED = 256, 1e-3, 7
 #: Raw scores are calibrated in this many equal steps between -1 and 2.

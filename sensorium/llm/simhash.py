@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sensorium.llm.batches import map_texts
 from sensorium.llm.components import connected_components
 from sensorium.llm.golay import codeword, near_codewords
-from sensorium.llm.tables import written
+from sensorium.sources.stores import written
 
 #: First bit and width of the segments of a fingerprint; Golay codewords have 23 bits.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
