@@ -115,3 +115,9 @@ def test_outliers_stand_out_from_their_series(spark):
     rows = [("g", "d", "temp", START + i, 20.0 + i % 5) for i in range(100)] + [("g", "d", "temp", START + 500, 90.0)]
     found = X.baseline_anomalies(readings(spark, rows)).collect()
     assert [(r["value"], r["median"], r["mad"]) for r in found] == [(90.0, 22.0, 1.0)]
+
+
+def test_heaviest_devices_come_first(spark):
+    rows = [("g", f"d{n}", "gas", START + i, 1.0) for n in range(30) for i in range(n + 1)]
+    found = X.heavy_hitters(readings(spark, rows), k=3).collect()
+    assert [r["deviceID"] for r in found] == ["d29", "d28", "d27"]
