@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.payload import KNOWN_TYPES
 from sensorium.functions.timecols import MS_PER_HOUR, bucket_start, timestamp_ms, utc_day
 from sensorium.operators.health import plausible_clock, with_skew
+from sensorium.operators.windows import water_threshold, window_totals
 
 
 def finite(c: str = "value") -> Column:
@@ -166,3 +167,20 @@ def silent_devices(readings: DataFrame, settings: DataFrame, messages: DataFrame
     joined = configured.join(last, key, "left")
     return joined.where(F.col("last_event_ts").isNull()
                         | (F.col("last_event_ts") < as_of_ms - F.lit(86_400_000)))
+
+
+def gateway_day_summary(readings: DataFrame) -> DataFrame:
+    """Per gateway and UTC day of event time: readings, devices, alerting readings and water alerts.
+
+    ``readings`` have a gateway and an event time, and a flag ``alerting``. Water windows never
+    reach over midnight, so a day's summary needs the readings of that day alone.
+    """
+    day = F.to_date("ts").alias("day")
+    counts = readings.groupBy("gatewayID", day).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("alerting").alias("alerts"))
+    devices = readings.groupBy("gatewayID", day, "deviceID").agg(F.lit(1)).groupBy("gatewayID", "day").agg(
+        F.count("deviceID").alias("devices"))
+    water = window_totals(readings).where(F.col("value_sum") > water_threshold()).groupBy(
+        "gatewayID", F.to_date("window_start").alias("day")).agg(F.count(F.lit(1)).alias("water_alerts"))
+    return counts.join(devices, ["gatewayID", "day"]).join(water, ["gatewayID", "day"], "left").select(
+        "gatewayID", "day", "readings", "devices", "alerts", F.coalesce("water_alerts", F.lit(0)).alias("water_alerts"))

@@ -182,6 +182,19 @@ def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).drop("day")
 
 
+def gateway_day_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily summary per gateway, loaded one broker day at a time."""
+    use_utc(spark)
+    tables, paths = Tables(spark, base), J.JobPaths(root=work_path(spark, "gateway_day_summary"))
+    day = F.to_date("kafka_ts")
+    for (run,) in tables.messages().select(day).distinct().orderBy(day).collect():
+        since = F.lit(run).cast("timestamp")
+        records = tables.messages().where((F.col("kafka_ts") >= since) & (F.col("kafka_ts") < since + F.expr("INTERVAL 1 DAY")))
+        J.load_into_summary(records, tables.settings(), str(run), paths)
+    summary = spark.read.schema(J.SUMMARY_SCHEMA).parquet(paths.table("gateway_days"))
+    return summary.select("gatewayID", "day", "readings", "devices", "alerts", "water_alerts")
+
+
 def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The settings table after the change feed; applying it again changes nothing."""
     tables = Tables(spark, base)

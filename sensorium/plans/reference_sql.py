@@ -472,3 +472,13 @@ SELECT v.change_id, deviceID, type, gatewayID, op, valid_from, valid_to, COALESC
        COALESCE(alerts_before, 0) AS alerts_before, COALESCE(alerts_after, 0) AS alerts_after
 FROM v LEFT JOIN counts USING (change_id)
 """
+
+GATEWAY_DAY_SUMMARY_SQL = f"""
+WITH alerting AS (SELECT DISTINCT kafka_partition, kafka_offset, true AS alert FROM ({THRESHOLD_ALERTS_SQL}) t),
+water AS (SELECT gatewayID, CAST(window_start AS DATE) AS day, count(*) AS n FROM ({WATER_ALERTS_SQL}) w GROUP BY ALL),
+days AS (
+  SELECT gatewayID, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT deviceID) AS devices, count(alert) AS alerts
+  FROM {_READINGS} r LEFT JOIN alerting USING (kafka_partition, kafka_offset)
+  WHERE gatewayID IS NOT NULL AND ts IS NOT NULL GROUP BY gatewayID, day)
+SELECT gatewayID, day, readings, devices, alerts, COALESCE(n, 0) AS water_alerts FROM days LEFT JOIN water USING (gatewayID, day)
+"""

@@ -30,9 +30,9 @@ from sensorium.operators import alerts as A
 from sensorium.operators import enrich as E
 from sensorium.operators import health as H
 from sensorium.operators import settings as ST
+from sensorium.operators import usage as U
 from sensorium.operators import windows as W
 from sensorium.operators.readings import LANDING_COLUMNS, decode_readings, landed_readings
-from sensorium.operators.usage import metered_water
 from sensorium.sources.stores import path_exists
 from sensorium.sources.topics import publish
 
@@ -286,6 +286,32 @@ def readings_landing_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
     return _start(landed, paths, "readings_landing", each_batch)
 
 
+# Daily summary -----------------------------------------------------------------
+
+SUMMARY_SCHEMA = ("gatewayID STRING, readings BIGINT, devices BIGINT, alerts BIGINT, water_alerts BIGINT, day DATE")
+
+
+def load_into_summary(records: DataFrame, settings: DataFrame, run: str, paths: JobPaths) -> None:
+    """Add the records of one run and correct the summary of every day that they touch.
+
+    Readings are kept by run and day of event time. Loading a run again replaces its readings,
+    and days without new readings are neither read nor written.
+    """
+    spark = records.sparkSession
+    readings = decode_readings(records).where("gatewayID IS NOT NULL AND ts IS NOT NULL")
+    alerts = A.threshold_alerts(readings, settings).select(
+        F.col("kafka_partition").alias("_p"), F.col("kafka_offset").alias("_o")).distinct()
+    marked = readings.join(alerts, (F.col("kafka_partition") == F.col("_p")) & (F.col("kafka_offset") == F.col("_o")), "left")
+    kept = paths.table("summarized_readings")
+    (marked.select("gatewayID", "deviceID", "type", "value", "event_ts", "ts", F.col("_p").isNotNull().alias("alerting"),
+                   F.to_date("ts").alias("day")).repartition("day")
+     .write.partitionBy("day").mode("overwrite").parquet(f"{kept}/run={run}"))
+    days = [row["day"] for row in spark.read.parquet(f"{kept}/run={run}").select("day").distinct().collect()]
+    touched = spark.read.parquet(kept).where(F.col("day").isin(days)).drop("day")
+    (U.gateway_day_summary(touched).repartition("day").write.partitionBy("day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(paths.table("gateway_days")))
+
+
 # Settings refresh ------------------------------------------------------------
 
 REFRESH_COLUMNS = ("kafka_partition", "kafka_offset", "deviceID", "type", "gatewayID", "value",
@@ -444,7 +470,7 @@ def water_sessions_job(records: DataFrame, paths: JobPaths, gap_ms: int = 60_000
     reading still joins (or bridges) the sessions it belongs to. Only plausible
     device clocks are used.
     """
-    sessions = metered_water(_timed(records)).withColumn("t", ms_to_timestamp("event_ts")).groupBy(
+    sessions = U.metered_water(_timed(records)).withColumn("t", ms_to_timestamp("event_ts")).groupBy(
         "gatewayID", "deviceID", F.session_window("t", f"{gap_ms} milliseconds")).agg(
         F.min("event_ts").alias("first_ms"), F.max("event_ts").alias("last_ms"),
         F.count(F.lit(1)).alias("readings"), F.sum("value").alias("volume"))

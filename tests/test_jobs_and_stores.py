@@ -10,12 +10,13 @@ from sensorium.operators import settings as ST
 from sensorium.operators.health import first_deliveries
 from sensorium.operators.readings import decode_readings
 from sensorium.plans import core, jobs, reports
+from sensorium.plans.reference_sql import GATEWAY_DAY_SUMMARY_SQL
 from sensorium.session import work_path
 from sensorium.sources.stores import merge_days, read_documents, write_documents
 from sensorium.sources.tables import Tables
 from sensorium.sources.topics import read_published, topic_stream
 from sensorium.streaming import jobs as J
-from tests.helpers import spark_rows
+from tests.helpers import duck_rows, spark_rows
 
 
 def test_threshold_job_equals_batch(spark, small):
@@ -146,3 +147,8 @@ def test_stream_dedup_equals_batch(spark, small, many_files):
     for folder in (small, many_files):
         got = jobs.stream_reading_dedup(spark, folder)
         assert spark_rows(got) == spark_rows(first_deliveries(decoded), got.columns)
+
+
+def test_daily_summary_in_runs_equals_one_computation(spark, small, duck):
+    got = jobs.gateway_day_summary_job(spark, small)
+    assert spark_rows(got) == duck_rows(duck, GATEWAY_DAY_SUMMARY_SQL, got.columns)
