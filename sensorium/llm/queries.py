@@ -15,6 +15,7 @@ from sensorium.llm.decontaminate import find_benchmark_items
 from sensorium.llm.language_id import predict_language
 from sensorium.llm.line_dedup import remove_repeated_lines
 from sensorium.llm.personal_data import KINDS, find_personal_data
+from sensorium.llm.phrases import collocations
 from sensorium.llm.piece_codec import encode_decode
 from sensorium.llm.quality_model import score_quality
 from sensorium.llm.quality_rules import judge_quality
@@ -108,3 +109,8 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     found = predict_language(docs, docs.where(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables, "documents"))
