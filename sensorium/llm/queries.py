@@ -19,6 +19,7 @@ from sensorium.llm.phrases import collocations
 from sensorium.llm.piece_codec import encode_decode
 from sensorium.llm.quality_model import score_quality
 from sensorium.llm.quality_rules import judge_quality
+from sensorium.llm.repeats import remove_repeated_strings
 from sensorium.llm.simhash import near_duplicates
 from sensorium.llm.token_counts import count_tokens
 from sensorium.sources.tables import read_table
@@ -114,3 +115,11 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
 def phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations(read_table(spark, tables, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document stands in the corpus before, and a digest of the rest."""
+    found = remove_repeated_strings(read_table(spark, tables, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
