@@ -8,8 +8,9 @@ Identifiers are computed from the bytes alone, so they mean the same in every ta
 To order all positions of a corpus would move many times its size. Strings of 100 bytes that are
 equal also agree on where in them the least identifier stands, their anchor. Strings with one
 anchor overlap, so they form one unit, and only units are sorted across tasks: by the identifier
-at their anchor first, then by those at later offsets. A unit that occurred before is a repeat as
-a whole. Where units share an anchor and differ, their strings are sorted one by one.
+of what their strings share first, then by those at later offsets. A unit that occurred before is
+a repeat as a whole. Units that share a bucket and differ are cut into smaller ones, down to
+single strings, and sorted again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SIZE = 100
 #: Bytes that a full identifier stands for, and how many of them a string holds.
 DEPTH = 32
 STARTS = SIZE - DEPTH + 1
+#: Strings that units have at most, from round to round.
+UNITS = (STARTS, 8, 1)
 #: Strings are looked at in blocks of so many; their positions then fit into the low bits of an identifier.
 BLOCK, LOW = 1 << 17, np.uint64((1 << 18) - 1)
 
@@ -76,40 +79,32 @@ def anchors(ids: np.ndarray) -> np.ndarray:
     return (least & LOW).astype(np.int64)
 
 
-def blocks(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """First position and identifiers of each block of strings; blocks overlap by a string."""
-    for start in range(0, len(data) - SIZE + 1, BLOCK):
-        yield start, identifiers(data[start:start + BLOCK + SIZE - 1])
-
+def units(data: np.ndarray, asked: np.ndarray, most: int) -> np.ndarray:
+    """Units of up to ``most`` strings as rows: their bucket, two keys, first byte and end.
 
-def units(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Units of strings as rows: anchor's identifier, two keys, first byte and end.
-
-    ``inside`` tells for each position whether the string from it on lies within one text.
+    ``asked`` marks where strings start. Units are cut at fixed distances from their anchor, so
+    equal strings lie at the same place of their units. The bucket stands for the bytes that all
+    strings of a unit share.
     """
     found = [np.empty((5, 0), dtype=np.uint64)]
-    for start, ids in blocks(data):
+    for start in range(0, len(data) - SIZE + 1, BLOCK):
+        block = asked[start:start + BLOCK]
+        if not block.any():
+            continue
+        ids = identifiers(data[start:start + BLOCK + SIZE - 1])
         anchor = anchors(ids)
-        anchor[~inside[start:start + len(anchor)]] = -1
-        first = np.flatnonzero(np.diff(anchor, prepend=-2))
-        last = np.append(first[1:], len(anchor)) - 1
-        first, last = first[anchor[first] >= 0], last[anchor[first] >= 0]
-        found.append(np.stack([ids[anchor[first]], *keys(ids, first, last - first + SIZE),
+        cut = (anchor - np.arange(len(anchor))) // most
+        unit = np.where(block[:len(anchor)], anchor * STARTS + cut, -1)
+        first = np.flatnonzero(np.diff(unit, prepend=-2))
+        last = np.append(first[1:], len(unit)) - 1
+        first, last = first[unit[first] >= 0], last[unit[first] >= 0]
+        shared = anchor[first] - cut[first] * most
+        bucket = keys(ids, shared, np.full(len(first), SIZE + 1 - most))[0]
+        found.append(np.stack([bucket, *keys(ids, first, last - first + SIZE),
                                (first + start).astype(np.uint64), (last + start + SIZE).astype(np.uint64)]))
     return np.concatenate(found, axis=1)
 
 
-def strings(data: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Single strings as such rows; ``asked`` marks where they start. Their first key is their bucket."""
-    found = [np.empty((5, 0), dtype=np.uint64)]
-    for start, ids in blocks(data):
-        at = np.flatnonzero(asked[start:start + min(BLOCK, len(ids) - STARTS + 1)])
-        if len(at):
-            one, two = keys(ids, at, np.full(len(at), SIZE))
-            found.append(np.stack([one, one, two, (at + start).astype(np.uint64), (at + start + SIZE).astype(np.uint64)]))
-    return np.concatenate(found, axis=1)
-
-
 def marked(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``length`` positions lie in one of the ranges."""
     edges = np.bincount(starts, minlength=length + 1)[:length + 1] - np.bincount(ends, minlength=length + 1)[:length + 1]
@@ -127,8 +122,8 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 COLUMNS = ["bucket", "key", "key2", "repeat", "id", "copy", "start", "end"]
 
 
-def _places(docs: DataFrame) -> DataFrame:
-    """Units of all documents, or the single strings in their ``ranges``, if they have such.
+def _places(docs: DataFrame, most: int) -> DataFrame:
+    """Units of up to ``most`` strings of all documents, or only of the ``ranges`` that they come with.
 
     Of equal ones in a batch only the first goes on; the others are repeats already, and come
     out as merged ranges with ``repeat`` set.
@@ -147,9 +142,10 @@ def _places(docs: DataFrame) -> DataFrame:
             data = np.frombuffer(b"".join(texts), dtype=np.uint8)
             if asked:
                 ranges = [(a + r["start"], a + r["end"] - SIZE + 1) for a, own in zip(begins.tolist(), table["ranges"].to_pylist(), strict=True) for r in own]
-                found = strings(data, marked(len(data), *np.array(ranges, dtype=np.int64).reshape(-1, 2).T))
+                starts, stops = np.array(ranges, dtype=np.int64).reshape(-1, 2).T
             else:
-                found = units(data, marked(len(data), begins, np.maximum(begins, ends - SIZE + 1)))
+                starts, stops = begins, np.maximum(begins, ends - SIZE + 1)
+            found = units(data, marked(len(data), starts, stops), most)
             order = np.lexsort(found[[3, 2, 1]])
             found = found[:, order]
             first = np.append(True, (found[1:3, 1:] != found[1:3, :-1]).any(axis=0))[:len(order)]
@@ -209,10 +205,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("copy", F.hash("text"))
-    first = written(_judged(_places(texts)), "repeated-units")
-    unclear = texts.join(_ranges(first.where("not repeat")), _same()).select("id", "copy", "text", "ranges")
-    second = _judged(_places(unclear)).where("repeat")
-    spans = first.where("repeat").select("id", "copy", "start", "end").union(second.select("id", "copy", "start", "end"))
+    found = written(_judged(_places(texts, UNITS[0])), "repeated-units")
+    spans = found.where("repeat")
+    for most in UNITS[1:]:
+        unclear = texts.join(_ranges(found.where("not repeat")), _same()).select("id", "copy", "text", "ranges")
+        found = _judged(_places(unclear, most))
+        spans = spans.union(found.where("repeat"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (part for batch in batches for part in parts(batch, "text")):

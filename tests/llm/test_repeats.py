@@ -61,12 +61,13 @@ def test_repeated_rows_are_one_document(spark):
     assert remove_repeated_strings(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_blocks_change_nothing(monkeypatch):
-    """Strings that are cut into other units have the same keys one by one."""
+@pytest.mark.parametrize("most", repeats.UNITS)
+def test_units_cover_all_strings_once(monkeypatch, most):
     data = np.frombuffer(random.Random(3).randbytes(3000), dtype=np.uint8)
-    asked = np.arange(3000) % 7 == 0
-    whole = repeats.strings(data, asked)
-    covered = repeats.units(data, np.arange(3000) <= 2900)
-    assert covered[3].min() == 0 and covered[4].max() == 3000 and (covered[4] - covered[3]).max() <= 168
+    asked = np.arange(3000) <= 2900
+    whole = repeats.units(data, asked, most)
+    starts = [i for _, _, _, a, b in whole.T.tolist() for i in range(a, b - repeats.SIZE + 1)]
+    assert starts == list(range(2901)) and (whole[4] - whole[3]).max() <= repeats.SIZE + most - 1
     monkeypatch.setattr(repeats, "BLOCK", 64)
-    assert np.array_equal(repeats.strings(data, asked), whole)
+    cut = repeats.units(data, asked, most)
+    assert np.array_equal(cut, whole) if most == 1 else set(cut[0].tolist()) == set(whole[0].tolist())
