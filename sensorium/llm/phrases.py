@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ FILTER_BITS = 26
 HOT_SHARE, HOT_PARTS = 1_000, 64
 #: The best phrases of a language are first looked for in so many parts of them.
 RANK_PARTS = 64
+RUN_COLUMNS = ["first", "part", "rests", "counts"]
+RUNS_AT_ONCE = 10_000
 
 
 class Numbers(dict):
@@ -122,29 +126,35 @@ class HatTrie:
         self.starts[i:i + 1] = [self.starts[i], *(prefix << shift for prefix, _ in found[1:])]
         self.tables[i:i + 1] = [own for _, own in found]
 
-    def runs(self) -> Iterator[tuple[bytes, int, bytes, list[int]]]:
-        """First word, part, what follows it in sorted lines, and their counts; then the trie is empty."""
+    def runs(self) -> pa.RecordBatch:
+        """First word, part, what follows it as sorted lines, and their counts; then the trie is empty."""
         names = sorted(self.number)
         place = np.empty(len(names), dtype=np.int64)
-        place[[self.number[name] for name in names]] = np.arange(len(names))
-        keys = np.fromiter((k for t in self.tables for k in t), dtype=np.int64, count=self.size)
-        counts = np.fromiter((c for t in self.tables for c in t.values()), dtype=np.int64, count=self.size)
+        place[np.fromiter(map(self.number.__getitem__, names), dtype=np.int64, count=len(names))] = np.arange(len(names))
+        keys = np.fromiter(chain.from_iterable(self.tables), dtype=np.int64, count=self.size)
+        counts = np.fromiter(chain.from_iterable(t.values() for t in self.tables), dtype=np.int64, count=self.size)
         each = [place[keys >> WORD_BITS * i & (1 << WORD_BITS) - 1] for i in reversed(range(self.length))]
-        part = np.zeros(len(keys), dtype=np.int64)
+        part = np.zeros(len(keys), dtype=np.int32)
         if self.hot and self.length > 1:
             is_hot = np.fromiter((name in self.hot for name in names), dtype=bool, count=len(names))
-            split = np.array([crc % HOT_PARTS for crc in map(xxhash.xxh32_intdigest, names)])
-            part = np.where(is_hot[each[0]], split[each[1]], 0)
+            at = np.flatnonzero(is_hot[each[0]])
+            seconds, where = np.unique(each[1][at], return_inverse=True)
+            split = [xxhash.xxh32_intdigest(names[w]) % HOT_PARTS for w in seconds.tolist()]
+            part[at] = np.array(split, dtype=np.int32)[where]
         order = np.lexsort([*reversed(each[1:]), part, each[0]])
-        first, part, counts = each[0][order], part[order], counts[order].tolist()
-        rests = [b" ".join(map(names.__getitem__, rest)) for rest in zip(*(w[order].tolist() for w in each[1:]), strict=True)]
-        edges = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0)).tolist()
-        for a, b in zip(edges, [*edges[1:], len(counts)], strict=True):
-            yield names[first[a]], int(part[a]), b"\n".join(rests[a:b]), counts[a:b]
+        first, part = each[0][order], part[order]
+        text = pa.array(names, pa.binary())
+        rests = [text.take(pa.array(w[order])) for w in each[1:]] or [pa.array([b""] * len(keys), pa.binary())]
+        lines = pc.binary_join_element_wise(*rests, b" ")
+        edges = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        ends = pa.array(np.append(edges, len(keys)).astype(np.int32))
         self.clear()
+        return pa.RecordBatch.from_arrays(
+            [text.take(pa.array(first[edges])).cast(pa.string()), pa.array(part[edges]),
+             pc.binary_join(pa.ListArray.from_arrays(ends, lines), b"\n").cast(pa.string()),
+             pa.ListArray.from_arrays(ends, pa.array(counts[order]))], RUN_COLUMNS)
 
 
-RUNS = "lang string, first string, part int, rests string, counts array<bigint>"
 
 
 def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, hot: frozenset[bytes]) -> DataFrame:
@@ -155,21 +165,17 @@ def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, hot: f
     """
     shared = docs.sparkSession.sparkContext.broadcast((known, hot))
 
-    def batch(lang: str, runs: list[tuple]) -> pa.RecordBatch:
-        first, part, rests, counts = zip(*runs, strict=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(runs)), pa.array(first, pa.string()), pa.array(part, pa.int32()),
-             pa.array(rests, pa.string()), pa.array(counts, pa.list_(pa.int64()))],
-            [c.split(" ")[0] for c in RUNS.split(", ")])
+    def of_language(lang: str, runs: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(runs)), *runs.columns], ["lang", *RUN_COLUMNS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, HatTrie] = {}
 
         def spill() -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
-                runs = list(trie.runs())
-                for at in range(0, len(runs), 10_000):
-                    yield batch(lang, runs[at:at + 10_000])
+                runs = trie.runs()
+                for at in range(0, len(runs), RUNS_AT_ONCE):
+                    yield of_language(lang, runs.slice(at, RUNS_AT_ONCE))
 
         for part in (part for rows in batches for part in parts(rows, "text")):
             texts = defaultdict(list)
@@ -185,9 +191,13 @@ def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, hot: f
                         yield from spill()
         yield from spill()
         if length == 1:
-            yield from (batch(lang, [(b"", 0, b"", [trie.total])]) for lang, trie in tries.items())
+            for lang, trie in tries.items():
+                total = [pa.array([x], kind) for x, kind in (("", None), (0, pa.int32()), ("", None), ([trie.total], None))]
+                yield of_language(lang, pa.RecordBatch.from_arrays(total, RUN_COLUMNS))
 
-    runs = docs.where("text is not null").select("lang", "text").mapInArrow(count, RUNS).repartition("lang", "first", "part")
+    counted = docs.where("text is not null").select("lang", "text").mapInArrow(
+        count, "lang string, first string, part int, rests string, counts array<bigint>")
+    runs = counted.repartition("lang", "first", "part")
     each = runs.select("lang", "first", "part", F.explode(F.arrays_zip(F.split("rests", "\n").alias("rest"), F.col("counts").alias("n"))).alias("e"))
     sums = each.groupBy("lang", "first", "part", "e.rest").agg(F.sum("e.n").alias("n"))
     return sums.select("lang", F.when(F.col("rest") == "", F.col("first")).otherwise(F.concat_ws(" ", "first", "rest")).alias("phrase"), "n")

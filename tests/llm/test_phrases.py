@@ -68,10 +68,10 @@ def test_tries_that_burst_and_spill_count_right(monkeypatch, length):
         trie.add(words)
         assert trie.size == sum(map(len, trie.tables)) and trie.starts == sorted(trie.starts)
         if rnd.random() < 0.2 or len(want) and _ == 59:
-            for first, _part, rests, counts in trie.runs():
-                lines = rests.split(b"\n")
+            for run in trie.runs().to_pylist():
+                lines = run["rests"].encode().split(b"\n")
                 assert lines == sorted(lines)
-                got.update({(first, *rest.split()): n for rest, n in zip(lines, counts, strict=True)})
+                got.update({(run["first"].encode(), *rest.split()): n for rest, n in zip(lines, run["counts"], strict=True)})
     assert got == want
 
 
