@@ -98,7 +98,7 @@ def predict_language(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     ``und`` and score 0, and so does every text if there is nothing to learn from. Repeated rows and
     null ids keep one result row each; other columns are not read.
     """
-    known = known.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna(subset=["doc_id", "lang"])
+    known = known.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     sizes = dict(map(tuple, known.groupBy("lang").count().collect()))
     family = {lang: FAMILY_OF.get(lang, lang) for lang in sorted(sizes)}
     machines = Machines()
@@ -106,7 +106,7 @@ def predict_language(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
         share = literal_map({lang: min(1.0, sample / n) for lang, n in sizes.items()})
         picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
         code = F.lit(list(family))
-        chosen = known.where(picked & F.col("text").isNotNull()).select(F.array_position(code, F.col("lang")).alias("n"), "text")
+        chosen = known.where(picked).select(F.array_position(code, F.col("lang")).alias("n"), "text")
 
         def read():
             return lambda texts: {"grams": pa.array([n_grams(t) for t in texts], pa.list_(pa.float64()))}

@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.sources.stores import written
+
 #: A line ends after a line break, or after the space that follows a sentence.
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 #: Marks line ends while a text is cut; Unicode reserves it for such internal use.
 CUT = "\uffff"
 WINDOW = 3
-MIN_CHARS = 30
+#: The same ends as a pattern, for texts that have the mark themselves.
+AFTER_ENDS = r"(?<=\n)|(?<=[.!?] )"
+#: Windows of nothing but white space are no passages.
+MIN_CHARS = 1
 
 
 def _lines(text: str) -> Column:
@@ -24,7 +29,7 @@ def _lines(text: str) -> Column:
     marked = F.col(text)
     for end in LINE_ENDS:
         marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
-    return F.split(marked, CUT)
+    return F.when(F.contains(F.col(text), F.lit(CUT)), F.split(text, AFTER_ENDS)).otherwise(F.split(marked, CUT))
 
 
 def repeated_windows(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -36,13 +41,16 @@ def repeated_windows(docs: DataFrame, min_chars: int) -> DataFrame:
         "_id", "_copy", F.posexplode(F.when(F.size("_lines") >= WINDOW, F.transform(
             F.sequence(F.lit(0), F.size("_lines") - WINDOW),
             lambda i: F.concat(*(F.col("_lines")[i + k] for k in range(WINDOW)))))).alias("_at", "_window"))
+    content = F.btrim("_window")
     windows = windows.select(
-        F.xxhash64(F.btrim("_window")).alias("_key"), "_id",
+        F.xxhash64(content).alias("_key"), F.xxhash64(F.lit(WINDOW), content).alias("_key2"), "_id",
         (F.shiftleft(F.col("_copy").cast("bigint"), 32) + F.col("_at")).alias("_place"),
-        F.length("_window").alias("_size")).where(F.col("_size") >= min_chars).drop("_size")
+        F.length(F.trim(F.translate("_window", "\n\t\r", "   "))).alias("_size")).where(F.col("_size") >= min_chars).drop("_size")
     place = F.struct("_id", "_place")
-    first = windows.groupBy("_key").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    later = windows.join(first.select("_key", "_first"), "_key").where(~place.eqNullSafe(F.col("_first")))
+    keys = ["_key", "_key2"]
+    first = windows.groupBy(*keys).agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    # Written out, so that the join has two plain inputs, of which Spark splits the part of a very common window.
+    later = windows.join(written(first.drop("_n"), "repeated-windows"), keys).where(~place.eqNullSafe(F.col("_first")))
     return later.select("_id", F.shiftright("_place", 32).cast("int").alias("_copy"),
                         F.col("_place").bitwiseAND(0xFFFFFFFF).cast("int").alias("_at"))
 
@@ -76,8 +84,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every document, without passages seen before.
 
-    A window counts from ``min_chars`` characters on, so that a few one-word lines are not
-    taken for a passage. Texts of fewer than three lines stay as they are, and so do empty
+    A window counts if it has ``min_chars`` characters without the white space around them. Texts of fewer than three lines stay as they are, and so do empty
     and null texts. Documents are compared in the order of their ids, null first. Rows equal
     in id and text are one document and get the same result. Other columns are not read.
     """

@@ -9,7 +9,8 @@ only what still changes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from itertools import chain
 from typing import TypeVar
 
@@ -18,6 +19,8 @@ import numpy as np
 NO_RANK = np.iinfo(np.int32).max
 #: New words are merged together for so many words of text; the arrays then still fit the processor's cache.
 WORDS_AT_ONCE = 300_000
+#: Longer sequences are merged on their own, and longer words are not remembered.
+LONG = 1_000
 #: Words whose result a task remembers; a full table is emptied, which costs time but no result.
 REMEMBERED = 400_000
 
@@ -39,6 +42,8 @@ class PairTable:
     rank: np.ndarray
     merged: np.ndarray
     together: np.ndarray
+    #: Entry of each key, filled when a long sequence asks for it.
+    entries: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def build(cls, left, right, merged, rank, base: int) -> PairTable:
@@ -74,10 +79,16 @@ def merge(symbols: np.ndarray, sequence: np.ndarray, table: PairTable) -> tuple[
     allows them together, else only the leftmost one.
     """
     none = len(table.keys) - 1
+    done: list[tuple[np.ndarray, np.ndarray]] = []
+    sizes = np.bincount(sequence, minlength=1)
+    for which in np.flatnonzero(sizes > LONG).tolist():
+        own = sequence == which
+        left = merge_long(symbols[own].tolist(), table)
+        done.append((np.array(left), np.full(len(left), which)))
+        symbols, sequence = symbols[~own], sequence[~own]
     pair = np.full(len(symbols), none)
     inner = np.flatnonzero(sequence[1:] == sequence[:-1])
     pair[inner] = table.find(symbols[inner], symbols[inner + 1])
-    done: list[tuple[np.ndarray, np.ndarray]] = []
     while len(symbols):
         rank = table.rank[pair]
         starts = np.append(0, np.flatnonzero(sequence[1:] != sequence[:-1]) + 1)
@@ -115,11 +126,47 @@ def merge(symbols: np.ndarray, sequence: np.ndarray, table: PairTable) -> tuple[
     return symbols[order], sequence[order]
 
 
+def merge_long(symbols: list[int], table: PairTable) -> list[int]:
+    """What :func:`merge` gives for one long sequence, merged pair by pair.
+
+    Rounds over a sequence cost its length each, and a long one can need as many rounds. Here a
+    heap names the next pair, so time grows with the length alone, but for a logarithm.
+    """
+    if not table.entries:
+        table.entries.update({key: i for i, key in enumerate(table.keys[:-1].tolist())})
+    base, entries, ranks, merged = table.base, table.entries, table.rank, table.merged
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    heap: list[tuple[int, int, int]] = []
+
+    def note(at: int) -> None:
+        if at >= 0 and after[at] < len(symbols):
+            left, right = symbols[at], symbols[after[at]]
+            entry = entries.get(left * base + right) if left < base and right < base else None
+            if entry is not None:
+                heappush(heap, (int(ranks[entry]), at, entry))
+
+    for at in range(len(symbols)):
+        note(at)
+    while heap:
+        _, at, entry = heappop(heap)
+        other = after[at]
+        if symbols[at] < 0 or other >= len(symbols) or table.keys[entry] != symbols[at] * base + symbols[other]:
+            continue  # one of the two has been merged since
+        symbols[at], symbols[other] = int(merged[entry]), -1
+        after[at] = after[other]
+        if after[at] < len(symbols):
+            before[after[at]] = at
+        note(before[at])
+        note(at)
+    return [s for s in symbols if s >= 0]
+
+
 def with_learned(lists: Iterable[tuple[int, list[str]]], known: dict[str, T],
                  learn: Callable[[list[str], dict[str, T]], None]) -> Iterator[tuple[int, list[str]]]:
     """Yield numbered word lists once ``known`` has all their words, learning the new words of many lists at once."""
     held: list[tuple[int, list[str]]] = []
     size = 0
+    long: list[str] = []
 
     def settle() -> None:
         words = dict.fromkeys(chain.from_iterable(w for _, w in held))
@@ -129,6 +176,7 @@ def with_learned(lists: Iterable[tuple[int, list[str]]], known: dict[str, T],
             new = list(words)
         if new:
             learn(new, known)
+            long.extend(w for w in new if len(w) > LONG)
 
     for item in lists:
         held.append(item)
@@ -137,5 +185,9 @@ def with_learned(lists: Iterable[tuple[int, list[str]]], known: dict[str, T],
             settle()
             yield from held
             held, size = [], 0
+            while long:
+                known.pop(long.pop(), None)
     settle()
     yield from held
+    for word in long:
+        known.pop(word, None)

@@ -32,7 +32,7 @@ def test_line_dedup_equals_brute_force(spark):
         gone = set()
         for k in range(len(cut) - 2):
             window = "".join(cut[k:k + 3])
-            if len(window) >= 30:
+            if window.strip():
                 gone |= {k, k + 1, k + 2} if window.strip(" ") in seen else set()
                 seen.add(window.strip(" "))
         assert got[i] == ("".join(x for k, x in enumerate(cut) if k not in gone), len(gone))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,14 @@ def test_disguised_identifiers_are_found_in_the_source(text, found):
     assert [(k, text[a:b]) for k, a, b, disguised in personal_spans(text) if disguised] == [found]
 
 
+@pytest.mark.parametrize("text, spans", [
+    ("0" * 5000 + ".1.1.1", 1), (" " * 200_000 + "(at)", 0), ("( " * 50_000, 0), ("a@b.co (at) " * 20_000, 20_000)])
+def test_long_runs_take_linear_time(text, spans):
+    started = time.process_time()
+    assert sum(not disguised for _, _, _, disguised in personal_spans(text)) == spans
+    assert time.process_time() - started < 5
+
+
 def test_prose_has_no_disguised_identifiers():
     assert personal_spans("One of us met two or three at the dot. Six, seven, eight! <at> all.") == []
 
@@ -120,7 +129,7 @@ def test_languages_are_told_apart(spark):
              "fr": "le des et avec cette que nous dans", "es": "el los y con esta que para muy"}
     rnd = random.Random(8)
     rows = [(i, lang, " ".join(rnd.choices(words[lang].split(), k=30))) for i, lang in enumerate(list(words) * 40)]
-    known = spark.createDataFrame([(i, lang, t) for i, lang, t in rows[:120]] + [(999, None, "x"), (998, "en", None)],
+    known = spark.createDataFrame([(i, lang, t) for i, lang, t in rows[:120]] + [(999, None, "x"), (998, "en", None), (997, "nl", None)],
                                   "doc_id BIGINT, lang STRING, text STRING")
     got = predict_language(docs(spark, [(i, t) for i, _, t in rows] + [*ODD, (905, "12 34!")]), known).collect()
     found = {r.doc_id: (r.lang_pred, r.score) for r in got}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -43,6 +44,15 @@ def test_counts_equal_the_library(texts):
     assert TokenCounter(path).count(texts) == want
 
 
+def test_long_unbroken_texts_equal_the_library():
+    rnd = random.Random(2)
+    texts = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyzé漢", k=60_000)), "ab" * 30_000, "x" * 50_000]
+    model = tokenizer_path(PIECE_MODEL)
+    started = time.process_time()
+    assert [i.tolist() for i in PieceCodec(model).encode(texts)] == sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)
+    assert time.process_time() - started < 30
+
+
 def test_long_texts_are_cut_between_words(monkeypatch, texts):
     model = tokenizer_path(PIECE_MODEL)
     codec, text = PieceCodec(model), " ".join(texts)
