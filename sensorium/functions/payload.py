@@ -35,11 +35,19 @@ def json_object(text: Column) -> Column:
     """The members of a JSON object as a map of texts; null for any other text.
 
     The text is read as the only element of an array, so that anything after the
-    object makes it invalid.
+    object makes it invalid. A text with a "]" could close that array itself, so its
+    checksum follows as a second element, which only the whole text can lead to.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    seal = F.when(F.contains(text, F.lit("]")), F.crc32(text.cast("binary")).cast("string"))
+    end = F.coalesce(F.concat(F.lit(',{"seal":"'), seal, F.lit('"}]')), F.lit("]"))
+    parsed = F.from_json(F.concat(F.lit("["), text, end), "array<map<string,string>>", JSON_OPTIONS)
+
+    def only(p: Column) -> Column:
+        sealed = (F.size(p) == 2) & (F.get(p, F.lit(1))["seal"] == seal)
+        return F.when(F.when(seal.isNull(), F.size(p) == 1).otherwise(sealed), p[0])
+
     # The lambda gives the parsed value a name, so that it is computed once.
-    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, p[0]))[0]
+    return F.transform(F.array(parsed), only)[0]
 
 
 def text_to_double(text: Column) -> Column:

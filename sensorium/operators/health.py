@@ -115,11 +115,15 @@ def payload_copies(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.any_value("gatewayID").alias("gatewayID"))
 
 
+#: Keys of records that are no copies of anything start with this.
+SINGLE_RECORD = "record:"
+
+
 def copy_key() -> Column:
     """Text that is equal for copies of a payload, and for other records only for the record itself."""
     digest = F.concat_ws(":", F.octet_length("payload_bytes"), F.sha2("payload_bytes", 256))
     return F.when(object_payload(), digest).otherwise(
-        F.concat_ws(":", F.lit("record"), "kafka_partition", "kafka_offset"))
+        F.concat(F.lit(SINGLE_RECORD), F.concat_ws(":", "kafka_partition", "kafka_offset")))
 
 
 def redelivery_rate_by_gateway(decoded: DataFrame) -> DataFrame:

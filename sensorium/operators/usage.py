@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.payload import KNOWN_TYPES
 from sensorium.functions.timecols import MS_PER_HOUR, bucket_start, timestamp_ms, utc_day
 from sensorium.operators.health import plausible_clock, with_skew
-from sensorium.operators.windows import water_threshold, window_totals
+from sensorium.operators.windows import WINDOW_SECONDS, water_threshold
 
 
 def finite(c: str = "value") -> Column:
@@ -169,18 +169,28 @@ def silent_devices(readings: DataFrame, settings: DataFrame, messages: DataFrame
                         | (F.col("last_event_ts") < as_of_ms - F.lit(86_400_000)))
 
 
-def gateway_day_summary(readings: DataFrame) -> DataFrame:
+def gateway_day_parts(readings: DataFrame) -> DataFrame:
+    """Sums from which :func:`gateway_day_summary` can be put together, whatever readings are still to come.
+
+    One row per gateway, UTC day and device, and one for each five-minute window of a water meter.
+    ``readings`` have a gateway, an event time and a flag ``alerting``.
+    """
+    water = F.when(F.col("type") == "water", bucket_start(timestamp_ms("ts"), WINDOW_SECONDS * 1000))
+    return readings.groupBy("gatewayID", F.to_date("ts").alias("day"), "deviceID", water.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("alerting").alias("alerts"), F.sum("value").alias("value_sum"))
+
+
+def gateway_day_summary(parts: DataFrame) -> DataFrame:
     """Per gateway and UTC day of event time: readings, devices, alerting readings and water alerts.
 
-    ``readings`` have a gateway and an event time, and a flag ``alerting``. Water windows never
-    reach over midnight, so a day's summary needs the readings of that day alone.
+    ``parts`` are rows of :func:`gateway_day_parts`. Water windows never reach over midnight, so a
+    day's summary needs the parts of that day alone.
     """
-    day = F.to_date("ts").alias("day")
-    counts = readings.groupBy("gatewayID", day).agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if("alerting").alias("alerts"))
-    devices = readings.groupBy("gatewayID", day, "deviceID").agg(F.lit(1)).groupBy("gatewayID", "day").agg(
-        F.count("deviceID").alias("devices"))
-    water = window_totals(readings).where(F.col("value_sum") > water_threshold()).groupBy(
-        "gatewayID", F.to_date("window_start").alias("day")).agg(F.count(F.lit(1)).alias("water_alerts"))
-    return counts.join(devices, ["gatewayID", "day"]).join(water, ["gatewayID", "day"], "left").select(
-        "gatewayID", "day", "readings", "devices", "alerts", F.coalesce("water_alerts", F.lit(0)).alias("water_alerts"))
+    windows = parts.groupBy("gatewayID", "day", "deviceID", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("readings", "alerts", "value_sum")])
+    high = F.col("window_start").isNotNull() & (F.col("value_sum") > water_threshold())
+    devices = windows.groupBy("gatewayID", "day", "deviceID").agg(
+        F.sum("readings").alias("readings"), F.sum("alerts").alias("alerts"), F.count_if(high).alias("water_alerts"))
+    return devices.groupBy("gatewayID", "day").agg(
+        F.sum("readings").alias("readings"), F.count("deviceID").alias("devices"),
+        F.sum("alerts").alias("alerts"), F.sum("water_alerts").alias("water_alerts"))

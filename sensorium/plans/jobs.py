@@ -17,15 +17,20 @@ from sensorium.operators.alerts import ALERT_COLUMNS
 from sensorium.operators.readings import LANDING_COLUMNS, landed_readings
 from sensorium.plans import core
 from sensorium.session import use_utc, work_path
-from sensorium.sources.stores import merge_days, read_documents, write_documents, written
+from sensorium.sources.stores import merge_days, read_documents, replace_table, write_documents
 from sensorium.sources.tables import MESSAGES, Tables, table_path
 from sensorium.sources.topics import publish, read_published, topic_stream
 from sensorium.streaming import jobs as J
 
 
+#: Session setting: how many files of the topic a micro-batch reads; all there are if unset.
+FILES_PER_BATCH = "sensorium.replay.filesPerBatch"
+
+
 def _replay(spark: SparkSession, base: str, purpose: str) -> tuple[DataFrame, J.JobPaths]:
     use_utc(spark)
-    records = topic_stream(spark, archive=table_path(base, MESSAGES))
+    files = int(spark.conf.get(FILES_PER_BATCH, "0"))
+    records = topic_stream(spark, archive=table_path(base, MESSAGES), max_per_trigger=files or None)
     return records, J.JobPaths(root=work_path(spark, purpose))
 
 
@@ -196,9 +201,12 @@ def gateway_day_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The settings table after the change feed; applying it again changes nothing."""
-    tables = Tables(spark, base)
-    return written(ST.apply_changes(tables.settings(), tables.changes()), "settings_upsert")
+    """Merge the change feed into a copy of the settings table, and once more as a feed that is sent again."""
+    tables, table = Tables(spark, base), work_path(spark, "settings_upsert")
+    tables.settings().write.parquet(table)
+    for _ in range(2):
+        replace_table(ST.apply_changes(spark.read.parquet(table), tables.changes()), table)
+    return spark.read.parquet(table)
 
 
 def stream_source(spark: SparkSession, base: str) -> DataFrame:

@@ -53,10 +53,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``. A session without that setting keeps
-    its work in the warehouse folder, which is shared as well.
+    Read from ``spark.checkpoint.dir``. Without that setting, a session on one machine
+    keeps its work in the warehouse folder; on a cluster the setting is required, since
+    executors and driver may not share any other folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:

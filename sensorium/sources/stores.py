@@ -13,6 +13,7 @@ of JSON documents that a write replaces whole.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,15 +25,31 @@ from sensorium.session import work_path
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+#: Folders that :func:`written` made in this process, by the table read from them.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def written(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
     The result no longer depends on how it was computed, so a lost executor costs no
-    recomputation, and several readers share one computation.
+    recomputation, and several readers share one computation. The files of ``instead_of``,
+    an earlier result of this function that nothing reads any more, are removed.
     """
-    path = work_path(df.sparkSession, purpose)
+    spark, path = df.sparkSession, work_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if instead_of is not None and instead_of in _made:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop(instead_of))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    table = spark.read.schema(df.schema).parquet(path)
+    _made[table] = path
+    return table
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by ``df``, which may be computed from it."""
+    new = written(df, "replacement")
+    new.write.mode("overwrite").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,12 +17,14 @@ runs continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorium.functions.rules import THRESHOLD_TYPES, threshold_rule
 from sensorium.functions.timecols import MS_PER_MINUTE, bucket_start, ms_to_timestamp, timestamp_ms
@@ -240,19 +242,25 @@ def enriched_alert_jobs(records: DataFrame, settings: DataFrame, load_profiles:
 
 
 def alert_landing_job(messages: DataFrame, paths: JobPaths) -> StreamingQuery:
-    """Land located alerts from their messages, each alert once.
+    """Land located alerts from their messages, with how often each was delivered.
 
-    ``messages`` is a stream with the JSON text in ``message``. Alerts that are equal in every
-    column are one; ``messages`` counts how often it was delivered.
+    ``messages`` is a stream with the JSON text in ``message``. Each batch stores its own counts,
+    so the job keeps no state and old alerts aren't written again; :func:`landed_alerts` adds them up.
     """
     alert = F.from_json("message", ENRICHED_ALERT_SCHEMA).alias("alert")
-    alerts = messages.select(alert).select("alert.*")
-    counted = alerts.groupBy(*alerts.columns).agg(F.count(F.lit(1)).alias("messages"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.table("landed_alerts"))
+        alerts = batch.select("alert.*")
+        counted = alerts.groupBy(*alerts.columns).agg(F.count(F.lit(1)).alias("messages"))
+        _write_batch(counted, paths.table("landed_alerts"), batch_id)
 
-    return _start(counted, paths, "alert_landing", each_batch, mode="complete")
+    return _start(messages.select(alert), paths, "alert_landing", each_batch)
+
+
+def landed_alerts(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The alert table of :func:`alert_landing_job`: alerts that are equal in every column are one row."""
+    counts = read_batches(spark, paths.table("landed_alerts"), f"{ENRICHED_ALERT_SCHEMA}, messages BIGINT")
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("messages").alias("messages"))
 
 
 # Landing ---------------------------------------------------------------------
@@ -288,27 +296,25 @@ def readings_landing_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
 
 # Daily summary -----------------------------------------------------------------
 
-SUMMARY_SCHEMA = ("gatewayID STRING, readings BIGINT, devices BIGINT, alerts BIGINT, water_alerts BIGINT, day DATE")
+SUMMARY_SCHEMA = "gatewayID STRING, readings BIGINT, devices BIGINT, alerts BIGINT, water_alerts BIGINT, day DATE"
+SUMMARY_PARTS_SCHEMA = ("gatewayID STRING, deviceID STRING, window_start TIMESTAMP, readings BIGINT, alerts BIGINT, "
+                        "value_sum DOUBLE, run STRING, day DATE")
 
 
 def load_into_summary(records: DataFrame, settings: DataFrame, run: str, paths: JobPaths) -> None:
     """Add the records of one run and correct the summary of every day that they touch.
 
-    Readings are kept by run and day of event time. Loading a run again replaces its readings,
-    and days without new readings are neither read nor written.
+    What is kept of a run are sums by device and day, so readings are never read again. Loading a
+    run again replaces its sums, and days that it doesn't touch stay as they are.
     """
     spark = records.sparkSession
     readings = decode_readings(records).where("gatewayID IS NOT NULL AND ts IS NOT NULL")
-    alerts = A.threshold_alerts(readings, settings).select(
-        F.col("kafka_partition").alias("_p"), F.col("kafka_offset").alias("_o")).distinct()
-    marked = readings.join(alerts, (F.col("kafka_partition") == F.col("_p")) & (F.col("kafka_offset") == F.col("_o")), "left")
-    kept = paths.table("summarized_readings")
-    (marked.select("gatewayID", "deviceID", "type", "value", "event_ts", "ts", F.col("_p").isNotNull().alias("alerting"),
-                   F.to_date("ts").alias("day")).repartition("day")
+    kept = paths.table("summary_parts")
+    (U.gateway_day_parts(A.mark_alerts(readings, settings))
      .write.partitionBy("day").mode("overwrite").parquet(f"{kept}/run={run}"))
-    days = [row["day"] for row in spark.read.parquet(f"{kept}/run={run}").select("day").distinct().collect()]
-    touched = spark.read.parquet(kept).where(F.col("day").isin(days)).drop("day")
-    (U.gateway_day_summary(touched).repartition("day").write.partitionBy("day").mode("overwrite")
+    parts = spark.read.schema(SUMMARY_PARTS_SCHEMA).parquet(kept)
+    touched = parts.join(parts.where(F.col("run") == run).select("day").distinct(), "day", "left_semi")
+    (U.gateway_day_summary(touched).write.partitionBy("day").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(paths.table("gateway_days")))
 
 
@@ -402,34 +408,50 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-DEDUP_SCHEMA = ("window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, key STRING, "
-                "first STRUCT<kafka_ts: TIMESTAMP, kafka_partition: INT, kafka_offset: BIGINT>, copies BIGINT")
+DEDUP_SCHEMA = "key STRING, at BIGINT, kafka_partition INT, kafka_offset BIGINT, copies BIGINT, new BOOLEAN"
+SEEN_SCHEMA = "keys ARRAY<STRING>, last_seen ARRAY<BIGINT>"
 
 
-def reading_dedup_job(records: DataFrame, paths: JobPaths, keep_for: str = "1 hour") -> StreamingQuery:
-    """First delivery and copy count of each payload per hour of broker time.
+def reading_dedup_job(records: DataFrame, paths: JobPaths, keep_for_s: int = 3600, groups: int = 64) -> StreamingQuery:
+    """First delivery of each payload; ``new`` tells it from further copies.
 
-    The state of an hour expires ``keep_for`` after it. Each batch writes the hours it
-    changed; :func:`distinct_deliveries` puts them together.
+    Payloads are dealt to ``groups`` by their digest. The state of a group has the payloads that it saw
+    within ``keep_for_s`` of its latest broker time. A topic partition that lags behind loses nothing:
+    its records are only compared with what is still remembered. Each batch writes what it found,
+    and :func:`distinct_deliveries` puts it together.
     """
     landed = decode_readings(records, carry=("kafka_partition", "kafka_offset", "kafka_ts"), with_payload=True)
-    copies = landed.withWatermark("kafka_ts", keep_for).groupBy(
-        F.window("kafka_ts", "1 hour"), H.copy_key().alias("key")).agg(
-        F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("first"),
-        F.count(F.lit(1)).alias("copies"))
+    keyed = landed.select(H.copy_key().alias("key"), F.unix_micros("kafka_ts").alias("at"), "kafka_partition", "kafka_offset")
+    keyed = keyed.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    place = ["at", "kafka_partition", "kafka_offset"]
+
+    def work(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = dict(zip(*state.get, strict=True)) if state.exists else {}
+        for rows in batches:
+            found = rows.sort_values(place).groupby("key", sort=False, as_index=False).agg(
+                **{c: (c, "first") for c in place}, copies=("key", "size"), last=("at", "max"))
+            found["new"] = ~found["key"].isin(seen.keys())
+            payloads = found[~found["key"].str.startswith(H.SINGLE_RECORD)]
+            seen |= {k: max(t, seen.get(k, t)) for k, t in zip(payloads["key"], payloads["last"].tolist(), strict=True)}
+            yield found.drop(columns="last")
+        oldest = max(seen.values(), default=0) - keep_for_s * 1_000_000
+        seen = {k: t for k, t in seen.items() if t >= oldest}
+        state.update((list(seen), list(seen.values())))
+
+    deliveries = keyed.groupBy("group").applyInPandasWithState(
+        work, DEDUP_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.table("dedup"), batch_id)
 
-    return _start(copies, paths, "reading_dedup", each_batch, mode="update")
+    return _start(deliveries, paths, "reading_dedup", each_batch)
 
 
 def distinct_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per payload from what :func:`reading_dedup_job` wrote; the last state of an hour counts."""
-    hours = read_batches(spark, path, DEDUP_SCHEMA).groupBy("window", "key").agg(
-        F.min("first").alias("first"), F.max("copies").alias("copies"))
-    whole = hours.groupBy("key").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
-    return whole.select("first.kafka_partition", "first.kafka_offset", "first.kafka_ts", "copies")
+    """One row per payload from what :func:`reading_dedup_job` wrote, also if batches saw its copies out of order."""
+    whole = read_batches(spark, path, DEDUP_SCHEMA).groupBy("key").agg(
+        F.min(F.struct("at", "kafka_partition", "kafka_offset")).alias("first"), F.sum("copies").alias("copies"))
+    return whole.select("first.kafka_partition", "first.kafka_offset", F.timestamp_micros("first.at").alias("kafka_ts"), "copies")
 
 
 def gateway_silence_job(records: DataFrame, paths: JobPaths, gap: str = "30 minutes") -> StreamingQuery:

@@ -51,8 +51,10 @@ def many_files(spark, small):
 def test_streams_equal_batch_however_the_topic_is_stored(spark, small, many_files, job, batch):
     want = batch(spark, small)
     assert want.count()
-    for folder in (small, many_files):
+    for folder, files in ((small, 0), (many_files, 0), (many_files, 3)):
+        spark.conf.set(jobs.FILES_PER_BATCH, files)
         got = job(spark, folder)
+        spark.conf.unset(jobs.FILES_PER_BATCH)
         if job is jobs.water_alert_update_job:  # leaves readings dated ahead to a side table
             assert {r[:4] for r in spark_rows(got)} <= {r[:4] for r in spark_rows(want, got.columns)} and got.count()
         else:
@@ -144,11 +146,25 @@ def test_settings_changes_apply_in_time_order(spark):
 def test_stream_dedup_equals_batch(spark, small, many_files):
     decoded = decode_readings(Tables(spark, small).messages(),
                               carry=("kafka_partition", "kafka_offset", "kafka_ts"), with_payload=True)
-    for folder in (small, many_files):
+    for folder, files in ((small, 0), (many_files, 1)):
+        spark.conf.set(jobs.FILES_PER_BATCH, files)
         got = jobs.stream_reading_dedup(spark, folder)
+        spark.conf.unset(jobs.FILES_PER_BATCH)
         assert spark_rows(got) == spark_rows(first_deliveries(decoded), got.columns)
 
 
+def test_daily_summary_takes_runs_without_readings(spark):
+    # Made-up records; those of the first and the third day are broken.
+    rows = [(0, 1, "2026-02-01", b"junk"), (0, 2, "2026-02-02", b'{"gatewayID":"g","deviceID":"d","type":"gas","value":9,"event_ts":1770000000000}'),
+            (0, 3, "2026-02-03", None)]
+    folder = work_path(spark, "broken-days")
+    spark.createDataFrame(rows, "kafka_partition INT, kafka_offset BIGINT, kafka_ts STRING, value BINARY").withColumn(
+        "kafka_ts", F.col("kafka_ts").cast("timestamp")).write.parquet(f"{folder}/sensor_messages.parquet")
+    spark.createDataFrame([("d", "gas", "g", 5.0, None, None)] * 2, "deviceID STRING, type STRING, gatewayID STRING, threshold DOUBLE, "
+                          "minThreshold DOUBLE, maxThreshold DOUBLE").write.parquet(f"{folder}/device_settings.parquet")
+    assert [tuple(r)[2:] for r in jobs.gateway_day_summary_job(spark, folder).collect()] == [(1, 1, 1, 0)]
+
+
 def test_daily_summary_in_runs_equals_one_computation(spark, small, duck):
     got = jobs.gateway_day_summary_job(spark, small)
     assert spark_rows(got) == duck_rows(duck, GATEWAY_DAY_SUMMARY_SQL, got.columns)

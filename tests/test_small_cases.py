@@ -31,6 +31,9 @@ def test_decoding_is_strict_and_takes_the_first_of_a_repeated_name(spark):
         ('{"value":1} x', None, None, None, "unparsed"),
         ('{"value":1},{"value":2}', None, None, None, "unparsed"),
         ('[{"value":1}]', None, None, None, "unparsed"),
+        ('{"value":1}]', None, None, None, "unparsed"), ('{"value":1}] junk', None, None, None, "unparsed"),
+        ('{"value":1},{"seal":"1"}] junk', None, None, None, "unparsed"),
+        ('{"value":1,"diag":["]"]}', 1.0, None, None, "incomplete"),
         ('{"value":NaN}', None, None, None, "unparsed"),
         ("", None, None, None, "unparsed"), (None, None, None, None, "unparsed"),
         ('{"value":"41.5","type":"é ","deviceID":"d","gatewayID":"g","event_ts":0}', 41.5, "é ", 0, "ok"),
