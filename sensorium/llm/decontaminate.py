@@ -2,15 +2,17 @@
 
 Benchmark items are cut into passages and weighted by TF-IDF, with document frequencies from
 the whole corpus. A randomised singular value decomposition, summed over partitions, gives a
-latent space. Windows of every document are compared with the passages by cosine there. What
-comes close is kept only if the words of the item, and those of its ending, which holds the
-answer, occur in the document in the same order.
+latent space. Windows of every document are compared with the passages by cosine there; short
+items have narrower windows, in which other words can't drown them. What comes close is kept only
+if the words of the item, and those of its ending, which holds the answer, occur in the document
+in the same order.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
 from zlib import crc32
@@ -24,18 +26,44 @@ from pyspark.sql import functions as F
 from sensorium.llm.batches import parts, text_test
 from sensorium.llm.words import words_of
 
-WINDOW, STRIDE = 24, 8
+
+
+@dataclass(frozen=True)
+class Scale:
+    """How items of up to ``most_words`` are looked for: in windows of ``window`` words, every ``stride`` words.
+
+    A window is looked at if it has ``least_known`` words of the benchmark, and comes close to an item with
+    ``least_cosine``; beside a short item, other words weigh more. An item needs the share ``least_common``
+    of its words in order, within ``margin`` times its length around the window.
+    """
+
+    most_words: float
+    window: int
+    stride: int
+    least_known: int
+    least_cosine: float
+    least_common: float
+    margin: int
+
+
+#: Every item of a scale lies in one of its windows whole, or fills one of them.
+SCALES = (Scale(12, 16, 4, 5, 0.1, 0.9, 0), Scale(float("inf"), 24, 8, 8, 0.35, 0.7, 1))
 #: Words are hashed to this many features, which bounds the latent basis on the driver.
 FEATURES, DIMENSIONS, POWER_ROUNDS = 1 << 14, 96, 2
 #: So many benchmark passages at a time are sent to all tasks; more take further passes over the documents.
 PASSAGES_AT_ONCE = 4_000
-LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.42, 0.7, 0.6
+#: Share of an item's ending that must be there.
+LEAST_ANSWER = 0.5
 #: Shorter items say too little to be recognised.
 LEAST_WORDS = 5
+#: Words of a passage of the benchmark, and of a segment of a document.
+PASSAGE, SEGMENT = 24, 1024
+
+
 def passages(words: list[bytes]) -> list[list[bytes]]:
-    """Overlapping windows that cover all words; a short text is one passage."""
-    last = max(0, len(words) - WINDOW)
-    return [words[s:s + WINDOW] for s in sorted({*range(0, last, WINDOW // 2), last})]
+    """Overlapping passages that cover all words; a short text is one passage."""
+    last = max(0, len(words) - PASSAGE)
+    return [words[s:s + PASSAGE] for s in sorted({*range(0, last, PASSAGE // 2), last})]
 
 
 def common_words(item: list[bytes], region: list[bytes]) -> int:
@@ -135,50 +163,78 @@ class Searcher:
     """A block of benchmark items, ready to be looked for in documents."""
 
     def __init__(self, items: list[tuple], space: Space):
-        self.space = space
         self.items = [(i, words_of(t)) for i, t in items]
-        cut = [(k, p) for k, (_, words) in enumerate(self.items) for p in passages(words)]
-        self.owner = np.array([k for k, _ in cut])
-        self.vectors = np.array([space.latent(p) for _, p in cut], dtype=np.float32)
         self.number = {w: i for i, w in enumerate(space.weights)}
         weights = np.fromiter(space.weights.values(), np.float32)
         words = weights[:, None] * space.basis[[feature(w) for w in space.weights]]
         self.latent = np.vstack([words, np.zeros_like(words[:1])])
-        self.mass = np.append(weights, weights.max()) ** 2
+        self.scales: list[tuple[Scale, np.ndarray, np.ndarray]] = []
+        fewest = 0.0
+        self.least = np.zeros(len(self.items))
+        for scale in SCALES:
+            own = [k for k, (_, words) in enumerate(self.items) if fewest < len(words) <= scale.most_words]
+            self.least[own] = [scale.least_common * len(self.items[k][1]) for k in own]
+            fewest = scale.most_words
+            if own:
+                cut = [(k, p) for k in own for p in passages(self.items[k][1])]
+                vectors = np.array([space.latent(p) for _, p in cut], dtype=np.float32)
+                self.scales.append((scale, np.array([k for k, _ in cut]), vectors))
+        sizes = [len(words) for _, words in self.items]
+        self.starts, self.longest = np.cumsum([0, *sizes[:-1]]), max(sizes)
+        self.item_words = np.array([self.number[w] for _, words in self.items for w in words])
+        self.present = np.zeros(len(self.number) + 1, dtype=bool)
+
+    def possible(self, ids: np.ndarray) -> np.ndarray:
+        """For each item, whether enough of its words occur among these, in any order."""
+        self.present[ids] = True
+        self.present[-1] = False
+        counts = np.add.reduceat(self.present[self.item_words], self.starts, dtype=np.int64)
+        self.present[ids] = False
+        return counts >= self.least
 
     def search(self, text: str | None) -> dict[int, tuple[float, float]]:
-        """Items that the text holds, by position in the block: best cosine and share of common words."""
-        words = words_of(text)
-        unknown, found = len(self.number), {}
-        # Windows consist of whole strides, so each word is looked up once for all its windows.
-        per_window = WINDOW // STRIDE
-        strides = max(per_window, -(-len(words) // STRIDE))
-        ids = np.full(strides * STRIDE, unknown)
-        ids[:len(words)] = np.fromiter(map(self.number.get, words, repeat(unknown)), np.int64, len(words))
-        ids = ids.reshape(-1, STRIDE)
-        mass = self.mass[ids]
-        mass.reshape(-1)[len(words):] = 0
-        known = (mass * (ids < unknown)).sum(axis=1)
-        sums = [np.convolve(m, np.ones(per_window), "valid") for m in (known, mass.sum(axis=1))]
-        # Words outside the benchmark bound the cosine that a window can reach.
-        starts = np.flatnonzero((sums[0] > 0) & (sums[0] >= LEAST_COSINE ** 2 * sums[1]))
-        for i in range(0, len(starts), 4096):
-            some = starts[i:i + 4096]
-            used, place = np.unique(some[:, None] + np.arange(per_window), return_inverse=True)
-            vectors = self.latent[ids[used]].sum(axis=1)[place.reshape(-1, per_window)].sum(axis=1)
-            cosine = unit(vectors) @ self.vectors.T
-            for row, column in np.argwhere(cosine >= LEAST_COSINE).tolist():
-                self.confirm(words, int(some[row]) * STRIDE, int(self.owner[column]), float(cosine[row, column]), found)
+        """Items that the text holds, by position in the block: best cosine and share of common words.
+
+        The text is worked through in segments. Items that can't be there, for want of words, are left out.
+        """
+        words, found = words_of(text), {}
+        ids = np.fromiter(map(self.number.get, words, repeat(len(self.number))), np.int64, len(words))
+        for start in range(0, len(ids), SEGMENT):
+            near = ids[max(0, start - self.longest):start + SEGMENT + PASSAGE + self.longest]
+            possible = self.possible(near)
+            if possible.any():
+                for scale, owner, vectors in self.scales:
+                    some = np.flatnonzero(possible[owner])
+                    if len(some):
+                        own = ids[start:start + SEGMENT + scale.window - scale.stride]
+                        self.compare(words, start, own, scale, owner[some], vectors[some].T, found)
         return found
 
-    def confirm(self, words: list[bytes], start: int, which: int, cosine: float, found: dict) -> None:
+    def compare(self, words: list[bytes], begin: int, ids: np.ndarray, scale: Scale, owner: np.ndarray,
+                vectors: np.ndarray, found: dict) -> None:
+        """Compare the windows of a segment with passages in the latent space, and confirm what comes close."""
+        # Windows consist of whole strides, so each word is looked up once for all its windows.
+        per_window = scale.window // scale.stride
+        cut = np.full(max(per_window, -(-len(ids) // scale.stride)) * scale.stride, len(self.number))
+        cut[:len(ids)] = ids
+        cut = cut.reshape(-1, scale.stride)
+        ones = np.ones(per_window, dtype=np.int64)
+        starts = np.flatnonzero(np.convolve((cut < len(self.number)).sum(axis=1), ones, "valid") >= scale.least_known)
+        if len(starts):
+            sums = self.latent[cut].sum(axis=1)
+            cosine = unit(sum(sums[starts + i] for i in range(per_window))) @ vectors
+            for row, column in np.argwhere(cosine >= scale.least_cosine).tolist():
+                self.confirm(words, begin + int(starts[row]) * scale.stride, int(owner[column]), float(cosine[row, column]), scale, found)
+
+    def confirm(self, words: list[bytes], start: int, which: int, cosine: float, scale: Scale, found: dict) -> None:
         """Note an item if its words, and those of its ending, occur in order around a window."""
         item = self.items[which][1]
-        near = words[max(0, start - len(item)):start + WINDOW + len(item)]
-        if sum(map(set(near).__contains__, item)) < LEAST_COMMON * len(item):
+        around = scale.margin * len(item)
+        near = words[max(0, start - around):start + scale.window + around]
+        if sum(map(set(near).__contains__, item)) < scale.least_common * len(item):
             return  # too few of its words are there in any order
-        share, answer = common_words(item, near) / len(item), item[-max(3, len(item) // 4):]
-        if share >= LEAST_COMMON and common_words(answer, near) >= LEAST_ANSWER * len(answer):
+        share, answer = common_words(item, near) / len(item), item[-max(4, len(item) // 4):]
+        if share >= scale.least_common and common_words(answer, near) >= LEAST_ANSWER * len(answer):
             best = found.get(which, (0.0, 0.0))
             found[which] = (max(best[0], cosine), max(best[1], share))
 
@@ -189,7 +245,7 @@ def searchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast[Searc
     A block holds about ``PASSAGES_AT_ONCE`` passages, so what is sent to the tasks stays bounded.
     """
     items = benchmark.where("text is not null").dropDuplicates()
-    size = items.agg(F.sum(F.length("text") / WINDOW + 1)).first()[0] or 0
+    size = items.agg(F.sum(F.length("text") / PASSAGE + 1)).first()[0] or 0
     blocks = math.ceil(size / PASSAGES_AT_ONCE)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -209,7 +265,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, cosine, common`` for every document and benchmark item that it holds.
 
-    ``common`` is the share of the item's words found in order. Whole texts are searched; an item
+    ``common`` is the share of the item's words found in order: 0.7 at least, and 0.9 for items of up to
+    12 words. Whole texts are searched; an item
     is reported once per document row. Null and empty texts hold nothing, items of fewer than
     five words are not looked for, and an empty benchmark gives no rows. Repeated rows and null
     ids are searched like any other; other columns are not read.

@@ -173,6 +173,33 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert find_benchmark_items(docs(spark, []), benchmark).count() == 0
 
 
+def test_short_items_are_found_whatever_else_is_looked_for(spark):
+    """Items of 5 to 12 words word for word, and longer ones with a fifth of their words replaced."""
+    rnd = random.Random(12)
+    words = ["".join(rnd.choices("aeioulnrst", k=rnd.randint(2, 7))) for _ in range(3000)]
+
+    def text(n):
+        return " ".join(words[int(rnd.paretovariate(0.5)) % 3000] for _ in range(n))
+
+    short, long = [(i, text(5 + i % 8)) for i in range(16)], [(100 + i, text(rnd.randint(15, 60))) for i in range(40)]
+    rows = [(i * 10 + k, f"{text(300)} {t} {text(200)}") for i, t in short for k in range(3)]
+    changed = []
+    for i, t in long * 5:
+        new = t.split()
+        for at in rnd.sample(range(len(new)), round(len(new) / 5)):
+            new[at] = rnd.choice(words)
+        changed.append((10_000 + len(changed), i, f"{text(100)} {' '.join(new)} {text(100)}"))
+    table = docs(spark, [*rows, *((d, t) for d, _, t in changed)])
+
+    def found(items):
+        return {(r.doc_id, r.item_id) for r in find_benchmark_items(table, spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()}
+
+    alone, together = found(short), found(short + long)
+    planted = {(i * 10 + k, i) for i, _ in short for k in range(3)}
+    assert planted <= alone and planted <= together
+    assert len(together & {(d, i) for d, i, _ in changed}) >= 0.9 * len(changed)
+
+
 # Chats; all turns are made up, some to look like the template.
 
 def test_rendered_turns_parse_back_exactly():
