@@ -1,7 +1,11 @@
 """Prepare the documents of a table folder for training, stage by stage.
 
 Each stage works on everything its predecessor kept and is written out before the next one
-reads it, so a failure costs one stage. The last stage gives token ids.
+reads it, so a failure costs one stage; the files of a stage are removed once the next one is
+written. The last stage gives token ids.
+
+Null texts count as empty, and the first stage drops both. Rows repeated with their id are one
+document to every stage, and stay or go together.
 """
 
 from __future__ import annotations
@@ -57,5 +61,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the documents of a folder; returns what the last one gives."""
     docs = read_table(spark, tables, "documents")
     for name, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, tables), name.replace(" ", "-"))
+        docs = written(stage(spark, docs, tables), name.replace(" ", "-"), instead_of=docs)
     return STAGES[-1][1](spark, docs, tables)
