@@ -47,13 +47,13 @@ class Scale:
 
 
 #: Every item of a scale lies in one of its windows whole, or fills one of them.
-SCALES = (Scale(12, 16, 4, 5, 0.1, 0.9, 0), Scale(float("inf"), 24, 8, 8, 0.35, 0.7, 1))
+SCALES = (Scale(12, 16, 4, 5, 0.05, 0.9, 0), Scale(float("inf"), 24, 8, 8, 0.35, 0.7, 1))
 #: Words are hashed to this many features, which bounds the latent basis on the driver.
 FEATURES, DIMENSIONS, POWER_ROUNDS = 1 << 14, 96, 2
 #: So many benchmark passages at a time are sent to all tasks; more take further passes over the documents.
 PASSAGES_AT_ONCE = 4_000
-#: Share of an item's ending that must be there.
-LEAST_ANSWER = 0.5
+#: Share of an item's ending that must be there, and length that the latent space must keep of a passage.
+LEAST_ANSWER, LEAST_KEPT = 0.5, 0.7
 #: Shorter items say too little to be recognised.
 LEAST_WORDS = 5
 #: Words of a passage of the benchmark, and of a segment of a document.
@@ -117,8 +117,9 @@ class Space:
         return at.astype(np.int64), values / (np.linalg.norm(values) or 1)
 
     def latent(self, words: list[bytes]) -> np.ndarray:
+        """What the latent space keeps of a passage; its length is at most one."""
         at, values = self.sparse(words)
-        return unit(values @ self.basis[at])
+        return values @ self.basis[at]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -168,7 +169,7 @@ class Searcher:
         weights = np.fromiter(space.weights.values(), np.float32)
         words = weights[:, None] * space.basis[[feature(w) for w in space.weights]]
         self.latent = np.vstack([words, np.zeros_like(words[:1])])
-        self.scales: list[tuple[Scale, np.ndarray, np.ndarray]] = []
+        self.scales: list[tuple[Scale, np.ndarray, np.ndarray, np.ndarray]] = []
         fewest = 0.0
         self.least = np.zeros(len(self.items))
         for scale in SCALES:
@@ -178,7 +179,9 @@ class Searcher:
             if own:
                 cut = [(k, p) for k in own for p in passages(self.items[k][1])]
                 vectors = np.array([space.latent(p) for _, p in cut], dtype=np.float32)
-                self.scales.append((scale, np.array([k for k, _ in cut]), vectors))
+                # The latent space says nothing about a passage of which it keeps little; words alone decide then.
+                least = np.where(np.linalg.norm(vectors, axis=1) >= LEAST_KEPT, scale.least_cosine, -1)
+                self.scales.append((scale, np.array([k for k, _ in cut]), unit(vectors), least))
         sizes = [len(words) for _, words in self.items]
         self.starts, self.longest = np.cumsum([0, *sizes[:-1]]), max(sizes)
         self.item_words = np.array([self.number[w] for _, words in self.items for w in words])
@@ -203,15 +206,15 @@ class Searcher:
             near = ids[max(0, start - self.longest):start + SEGMENT + PASSAGE + self.longest]
             possible = self.possible(near)
             if possible.any():
-                for scale, owner, vectors in self.scales:
+                for scale, owner, vectors, least in self.scales:
                     some = np.flatnonzero(possible[owner])
                     if len(some):
                         own = ids[start:start + SEGMENT + scale.window - scale.stride]
-                        self.compare(words, start, own, scale, owner[some], vectors[some].T, found)
+                        self.compare(words, start, own, scale, owner[some], vectors[some].T, least[some], found)
         return found
 
     def compare(self, words: list[bytes], begin: int, ids: np.ndarray, scale: Scale, owner: np.ndarray,
-                vectors: np.ndarray, found: dict) -> None:
+                vectors: np.ndarray, least: np.ndarray, found: dict) -> None:
         """Compare the windows of a segment with passages in the latent space, and confirm what comes close."""
         # Windows consist of whole strides, so each word is looked up once for all its windows.
         per_window = scale.window // scale.stride
@@ -223,7 +226,7 @@ class Searcher:
         if len(starts):
             sums = self.latent[cut].sum(axis=1)
             cosine = unit(sum(sums[starts + i] for i in range(per_window))) @ vectors
-            for row, column in np.argwhere(cosine >= scale.least_cosine).tolist():
+            for row, column in np.argwhere(cosine >= least).tolist():
                 self.confirm(words, begin + int(starts[row]) * scale.stride, int(owner[column]), float(cosine[row, column]), scale, found)
 
     def confirm(self, words: list[bytes], start: int, which: int, cosine: float, scale: Scale, found: dict) -> None:
@@ -253,7 +256,7 @@ def searchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast[Searc
         if rows:
             vocabulary = {w for _, text in rows for w in words_of(text)}
             counts, total = document_frequencies(docs, vocabulary)
-            weights = {w: max(0.01, math.log((total + 1) / (counts.get(w, 0) + 0.5))) for w in sorted(vocabulary)}
+            weights = {w: 1 + max(0.0, math.log((total + 1) / (counts.get(w, 0) + 0.5))) for w in sorted(vocabulary)}
             yield docs.sparkSession.sparkContext.broadcast(Searcher(rows, fit_space(own, weights)))
 
 

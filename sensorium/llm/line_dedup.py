@@ -45,7 +45,7 @@ def repeated_windows(docs: DataFrame, min_chars: int) -> DataFrame:
     windows = windows.select(
         F.xxhash64(content).alias("_key"), F.xxhash64(F.lit(WINDOW), content).alias("_key2"), "_id",
         (F.shiftleft(F.col("_copy").cast("bigint"), 32) + F.col("_at")).alias("_place"),
-        F.length(F.trim(F.translate("_window", "\n\t\r", "   "))).alias("_size")).where(F.col("_size") >= min_chars).drop("_size")
+        ((F.length("_window") >= min_chars) & F.col("_window").rlike(r"\S")).alias("_counts")).where("_counts").drop("_counts")
     place = F.struct("_id", "_place")
     keys = ["_key", "_key2"]
     first = windows.groupBy(*keys).agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
@@ -84,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every document, without passages seen before.
 
-    A window counts if it has ``min_chars`` characters without the white space around them. Texts of fewer than three lines stay as they are, and so do empty
+    A window counts from ``min_chars`` characters on, if it is more than white space. Texts of fewer than three lines stay as they are, and so do empty
     and null texts. Documents are compared in the order of their ids, null first. Rows equal
     in id and text are one document and get the same result. Other columns are not read.
     """
