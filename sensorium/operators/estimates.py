@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.timecols import MS_PER_DAY, utc_day
+from sensorium.operators.selection import exact_medians
 from sensorium.operators.usage import finite
 
 #: Sensor types with numeric levels worth a distribution.
@@ -94,9 +95,9 @@ def baseline_anomalies(dedup: DataFrame, limit: float = 5.0) -> DataFrame:
     """Readings more than ``limit`` median absolute deviations from their series median."""
     series = ["gatewayID", "deviceID", "type"]
     base = dedup.where(F.col("type").isin("temp", "humidity", "gas") & finite())
-    medians = base.groupBy(*series).agg(F.median("value").alias("median"))
+    medians = exact_medians(base, series, "value")
     dev = base.join(medians, series).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    mads = dev.groupBy(*series).agg(F.median("_dev").alias("mad"))
+    mads = exact_medians(dev, series, "_dev").withColumnRenamed("median", "mad")
     scored = dev.join(mads, series).where(F.col("mad") > 0).withColumn(
         "score", F.col("_dev") / F.col("mad"))
     return scored.where(F.col("score") > limit).select(*series, "event_ts", "value", "median",

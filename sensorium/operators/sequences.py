@@ -126,3 +126,31 @@ def latest_of_each(df: DataFrame, series: Sequence[str], order: Sequence[str], k
     found = kept.withColumns({k: F.last(f"_{k}", ignorenulls=True).over(upto) for k in kinds})
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*series, _B)])
     return found.join(carried, same).select(*df.columns, *[F.coalesce(k, f"_before_{k}").alias(k) for k in kinds])
+
+
+def level_shifts(df: DataFrame, series: Sequence[str], order: str, value: str, least_score: float = 1.358,
+                 bucket_ms: int = MS_PER_DAY) -> DataFrame:
+    """Series whose level shifted: ``readings, shift_ts, mean_before, mean_after, score`` of each.
+
+    The cumulative sum of a series' distances from its mean is furthest from zero just before the
+    shift. Sums run within buckets of time and start from the total of the buckets before, so a
+    series is spread over tasks. The usual 5 % level of the test is 1.358.
+    """
+    stats = df.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_std"),
+        (F.min(value) < F.max(value)).alias("_varies")).where("_varies")
+    rows = df.join(stats, list(series)).select(*df.columns, "readings", "_mean", "_std", floor_to(order, bucket_ms).alias(_B),
+                                               (F.col(value) - F.col("_mean")).alias("_off"))
+    before = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*series, _B).agg(F.sum("_off").alias("_sum"), F.count(F.lit(1)).alias("_rows")).select(
+        *series, _B, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_sum", "_rows")])
+    earlier = Window.partitionBy(*series, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.join(totals, [*series, _B]).withColumns({
+        "_sum": F.col("_sum_before") + F.coalesce(F.sum("_off").over(earlier), F.lit(0.0)),
+        "_k": F.col("_rows_before") + F.count("_off").over(earlier)}).where("_k > 0")
+    best = sums.groupBy(*series).agg(F.max_by(F.struct("readings", "_mean", "_std", "_sum", "_k", F.col(order).alias("shift_ts")),
+                                              F.struct(F.abs("_sum"), -F.col("_k"))).alias("b")).select(*series, "b.*")
+    score = F.abs("_sum") / (F.col("_std") * F.sqrt("readings"))
+    return best.withColumn("score", score).where(F.col("score") > least_score).select(
+        *series, "readings", "shift_ts", (F.col("_mean") + F.col("_sum") / F.col("_k")).alias("mean_before"),
+        (F.col("_mean") - F.col("_sum") / (F.col("readings") - F.col("_k"))).alias("mean_after"), "score")

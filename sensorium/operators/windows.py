@@ -80,6 +80,33 @@ def _sliding_totals(water: DataFrame, window_seconds: int, slide_seconds: int) -
                       "gatewayID", "deviceID", "value_sum", "first_event_ts")
 
 
+def presence_slots(readings: DataFrame) -> DataFrame:
+    """Sums per five-minute window, gateway, type and device of water readings and of motion.
+
+    They hold all that :func:`alerts_with_presence` needs, and old ones change only by late readings.
+    """
+    moved = (F.col("type") == "motion") & (F.col("value") > 0) & ~F.isnan("value")
+    slots = readings.where(F.col("ts").isNotNull() & ((F.col("type") == "water") | moved))
+    device = F.when(F.col("type") == "water", F.col("deviceID")).alias("deviceID")
+    return slots.groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds").alias("w"), "gatewayID", "type", device).agg(
+        F.sum("value").alias("value_sum"), F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"), F.count(F.lit(1)).alias("readings"))
+
+
+def alerts_with_presence(slots: DataFrame, hours_before: int = 1) -> DataFrame:
+    """Water alerts with the ``motions`` near their gateway since ``hours_before`` their window, and the last one."""
+    flat = slots.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *slots.columns[1:])
+    alerts = water_alerts(flat.where("type = 'water'"), ordered=False).select(*WINDOW_COLUMNS)
+    since = F.col("window_start") - F.make_interval(hours=F.lit(hours_before))
+    asked = alerts.select("gatewayID", "window_start").distinct().withColumn(
+        "slot", F.explode(F.sequence(since, "window_start", F.make_interval(secs=F.lit(WINDOW_SECONDS)))))
+    motion = flat.where("type = 'motion'").select("gatewayID", F.col("window_start").alias("slot"), "readings", "last_event_ts")
+    found = asked.join(motion, ["gatewayID", "slot"]).groupBy("gatewayID", "window_start").agg(
+        F.sum("readings").alias("motions"), F.max("last_event_ts").alias("last_motion_ts"))
+    return alerts.join(found, ["gatewayID", "window_start"], "left").select(
+        *WINDOW_COLUMNS, F.coalesce("motions", F.lit(0)).alias("motions"), "last_motion_ts")
+
+
 def water_alerts(totals: DataFrame, threshold: float | None = None,
                  ordered: bool = True) -> DataFrame:
     """Windows whose total is above the threshold, in ascending window order."""

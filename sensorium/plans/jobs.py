@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorium.operators import enrich as E
+from sensorium.operators import health as H
 from sensorium.operators import settings as ST
+from sensorium.operators import summaries as SU
 from sensorium.operators.alerts import ALERT_COLUMNS
-from sensorium.operators.readings import LANDING_COLUMNS, landed_readings
+from sensorium.operators.readings import LANDING_COLUMNS, decode_readings, landed_readings
 from sensorium.plans import core
 from sensorium.session import use_utc, work_path
 from sensorium.sources.stores import merge_days, read_documents, replace_table, write_documents
@@ -244,3 +246,35 @@ def stream_water_sessions(spark: SparkSession, base: str) -> DataFrame:
     records, paths = _replay(spark, base, "stream_water_sessions")
     J.run_to_end(J.water_sessions_job(records, paths))
     return spark.read.schema(J.SESSION_SCHEMA).parquet(paths.table("water_sessions"))
+
+
+def water_alert_presence_job(spark: SparkSession, base: str) -> DataFrame:
+    """Water alerts with the motion near their gateway, kept up to date by the stream."""
+    records, paths = _replay(spark, base, "water_alert_presence_job")
+    J.run_to_end(J.water_presence_job(records, paths))
+    return spark.read.parquet(paths.table("water_presence"))
+
+
+# Daily summaries -----------------------------------------------------------------
+
+#: The summaries are loaded in two runs, the second with late readings of days in the first.
+SECOND_RUN = "2026-02-15 00:00:00"
+
+
+def _stored_days(spark: SparkSession, base: str, name: str, summarize, merge) -> DataFrame:
+    use_utc(spark)
+    table = work_path(spark, name)
+    readings = H.with_skew(decode_readings(Tables(spark, base).messages(), carry=("kafka_ts",))).where(H.plausible_clock())
+    for run in (F.col("kafka_ts") < SECOND_RUN, F.col("kafka_ts") >= SECOND_RUN):
+        SU.add_days(summarize(readings.where(run)), table, merge)
+    return spark.read.parquet(table)
+
+
+def device_turnover_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Devices per week, new ones and lost ones, from one stored sketch per day."""
+    return SU.weekly_turnover(_stored_days(spark, base, "device_days", SU.device_days, SU.merge_device_days))
+
+
+def rolling_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Percentiles of sensor values over the last seven days, from one stored sketch per type and day."""
+    return SU.rolling_percentiles(_stored_days(spark, base, "value_days", SU.value_days, SU.merge_value_days))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.timecols import MS_PER_HOUR, floor_to, ms_to_timestamp, timestamp_ms
 from sensorium.operators import estimates as X
 from sensorium.operators import health as H
+from sensorium.operators import outages as O
 from sensorium.operators import profiles as PR
 from sensorium.operators import sequences as S
 from sensorium.operators import settings as ST
@@ -19,6 +20,7 @@ from sensorium.operators import usage as U
 from sensorium.operators import windows as W
 from sensorium.operators.alerts import threshold_alerts as threshold_alerts_of
 from sensorium.operators.readings import decode_readings, series_dedup
+from sensorium.operators.selection import exact_medians
 from sensorium.plans.core import threshold_alerts
 from sensorium.session import use_utc
 from sensorium.sources.tables import Tables
@@ -248,14 +250,36 @@ def gateway_silence(spark: SparkSession, base: str, gap_ms: int = 1_800_000) ->
     return H.silences(S.sessions(records, ["gatewayID"], "broker_ms", gap_ms, {}))
 
 
+def shared_outages(spark: SparkSession, base: str) -> DataFrame:
+    """For each gateway outage, how many neighbouring gateways there are and were silent too."""
+    reporting = _decoded(spark, base).where(F.col("gatewayID").isNotNull()).select("gatewayID").distinct()
+    places = O.gateway_places(PR.latest_profiles(Tables(spark, base).profiles()))
+    return O.shared_outages(gateway_silence(spark, base), places, reporting)
+
+
+def nearest_working_gateway(spark: SparkSession, base: str) -> DataFrame:
+    """For each gateway silent for a day, the nearest one that still works."""
+    tables = Tables(spark, base)
+    last = _decoded(spark, base).where(F.col("gatewayID").isNotNull()).groupBy("gatewayID").agg(F.max("kafka_ts").alias("last_kafka_ts"))
+    as_of = tables.messages().agg(F.max("kafka_ts")).scalar()
+    return O.nearest_working(last, O.gateway_places(PR.latest_profiles(tables.profiles())), as_of)
+
+
 def series_reporting_rate(spark: SparkSession, base: str) -> DataFrame:
     """Per series: readings, first and last event time and the median gap."""
     series = ["gatewayID", "deviceID", "type"]
-    gaps = S.previous_in_series(series_dedup(_decoded(spark, base)), series, "event_ts")
-    return gaps.groupBy(*series).agg(
-        F.count(F.lit(1)).alias("readings"), F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.median(F.col("event_ts") - F.col("prev_event_ts")).alias("median_gap_ms"))
+    gaps = S.previous_in_series(series_dedup(_decoded(spark, base)), series, "event_ts").select(
+        *series, "event_ts", (F.col("event_ts") - F.col("prev_event_ts")).alias("gap"))
+    spans = gaps.groupBy(*series).agg(F.count(F.lit(1)).alias("readings"), F.min("event_ts").alias("first_event_ts"),
+                                      F.max("event_ts").alias("last_event_ts"))
+    medians = exact_medians(gaps, series, "gap").withColumnRenamed("median", "median_gap_ms")
+    return spans.join(medians, series, "left")
+
+
+def sensor_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Gas, temperature and humidity sensors whose level shifted for good, with when and by how much."""
+    levels = _plausible_dedup(spark, base).where(F.col("type").isin("gas", "temp", "humidity") & U.finite())
+    return S.level_shifts(levels, ["gatewayID", "deviceID", "type"], "event_ts", "value")
 
 
 def climate_hourly_filled(spark: SparkSession, base: str) -> DataFrame:

@@ -191,6 +191,24 @@ def water_alert_job(records: DataFrame, paths: JobPaths, topic: str = "events",
     return _start(totals, paths, f"water_{mode}", each_batch, mode=mode)
 
 
+def water_presence_job(records: DataFrame, paths: JobPaths, topic: str = "events") -> StreamingQuery:
+    """Water alerts with the motion near their gateway, to tell a leak in an empty home from ordinary use.
+
+    The state holds five-minute sums of both kinds of readings, so they can arrive in any order. Each
+    batch stores and publishes the alerts as they then stand. Only plausible device clocks are used.
+    """
+    readings = H.with_skew(_timed(records)).where(H.plausible_clock())
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = W.alerts_with_presence(batch.persist()).persist()
+        alerts.write.mode("overwrite").parquet(paths.table("water_presence"))
+        publish(E.to_message(alerts), topic, paths.servers, paths.topic_folder, batch_id)
+        alerts.unpersist()
+        batch.unpersist()
+
+    return _start(W.presence_slots(readings), paths, "water_presence", each_batch, mode="complete")
+
+
 def latest_windows(spark: SparkSession, path: str) -> DataFrame:
     """Collapse update-mode emissions to the last emitted total per window."""
     rows = read_batches(spark, path, WINDOW_SCHEMA, with_batch=True)
