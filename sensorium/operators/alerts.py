@@ -61,17 +61,19 @@ def settings_join(readings: DataFrame, settings: DataFrame,
                          *settings_columns, *carry)
 
 
-def mark_alerts(readings: DataFrame, settings: DataFrame) -> DataFrame:
+def mark_alerts(readings: DataFrame, settings: DataFrame, configured_only: bool = False) -> DataFrame:
     """``readings`` with a flag ``alerting``: whether a reading breaks any settings row of its key.
 
-    The few rows of a key are joined as one, so no reading is repeated or lost.
+    The few rows of a key are joined as one, so no reading is repeated or lost. With
+    ``configured_only``, readings without settings are left out.
     """
     rows = _keyed(settings).where(F.col("type").isin(*THRESHOLD_TYPES)).groupBy(
         *[F.col(k).alias(f"_{k}") for k in SETTINGS_KEY]).agg(F.collect_list(F.struct(*BOUNDS)).alias("_rows"))
     same = reduce(and_, [F.col(k) == F.col(f"_{k}") for k in SETTINGS_KEY])
     broken = F.exists("_rows", lambda r: F.coalesce(threshold_rule(
         threshold=r["threshold"], min_threshold=r["minThreshold"], max_threshold=r["maxThreshold"]), F.lit(False)))
-    return readings.join(rows, same, "left").select(*readings.columns, F.coalesce(broken, F.lit(False)).alias("alerting"))
+    how = "inner" if configured_only else "left"
+    return readings.join(rows, same, how).select(*readings.columns, F.coalesce(broken, F.lit(False)).alias("alerting"))
 
 
 def threshold_alerts(readings: DataFrame, settings: DataFrame, policy: str = "skip",

@@ -154,3 +154,54 @@ def level_shifts(df: DataFrame, series: Sequence[str], order: str, value: str, l
     return best.withColumn("score", score).where(F.col("score") > least_score).select(
         *series, "readings", "shift_ts", (F.col("_mean") + F.col("_sum") / F.col("_k")).alias("mean_before"),
         (F.col("_mean") - F.col("_sum") / (F.col("readings") - F.col("_k"))).alias("mean_after"), "score")
+
+
+def joined_runs(parts: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Put runs of equal values together from their parts: ``value, from, to, readings``.
+
+    A part goes on with the one before it if the values are equal, unless ``opens`` says that
+    other values lie between them.
+    """
+    in_order = Window.partitionBy(*series).orderBy("from")
+    opens = F.col("opens") | F.coalesce(F.col("value") != F.lag("value").over(in_order), F.lit(True))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn("_run", F.sum("_opens").over(in_order))
+    return numbered.groupBy(*series, "_run").agg(
+        F.min_by("value", "from").alias("value"), F.min("from").alias("from"), F.max("to").alias("to"),
+        F.sum("readings").alias("readings")).drop("_run")
+
+
+def newest_so_far(df: DataFrame, series: Sequence[str], order: Sequence[str], value: str,
+                  bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Rows whose ``value`` is greater than that of every earlier row of their series.
+
+    ``order`` starts with an epoch-millisecond column. Rows are compared within buckets of it and with
+    the greatest value of the buckets before.
+    """
+    kept = df.withColumn(_B, floor_to(order[0], bucket_ms))
+    earlier = Window.partitionBy(*series, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = kept.groupBy(*series, _B).agg(F.max(value).alias("_max")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*series, _B)], F.max("_max").over(before).alias("_before"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*series, _B)])
+    compared = kept.withColumn("_earlier", F.max(value).over(earlier)).join(greatest, same)
+    newest = F.coalesce(F.col(value) > F.greatest("_earlier", "_before"), F.lit(True))
+    return compared.where(newest).select(*df.columns)
+
+
+def state_changes(readings: DataFrame, last: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Follow whether each series is ``alerting``, reading by reading as they arrived.
+
+    ``last`` has the reading that each series stood at before, with ``raised_ts``, the time of the
+    reading that last raised it. Readings that are no newer than an earlier arrival are left out. Adds
+    ``changed``, and ``is_new``, which is false for rows of ``last``. A series starts within its limits.
+    """
+    arrival = ["_at", "kafka_ts", "kafka_partition", "kafka_offset"]
+    rows = (readings.select(*last.columns).withColumns({"is_new": F.lit(True), "_at": F.unix_millis("kafka_ts")})
+            .unionByName(last.withColumns({"is_new": F.lit(False), "_at": F.lit(0).cast("bigint")})))
+    newest = newest_so_far(rows, series, arrival, "event_ts")
+    followed = previous_in_series(newest, series, "_at", arrival[1:], ["alerting"], bucket_ms=MS_PER_HOUR)
+    changed = F.col("is_new") & (F.col("alerting") != F.coalesce("prev_alerting", F.lit(False)))
+    marked = followed.withColumn("changed", changed)
+    raised = F.when(F.col("changed") & F.col("alerting"), F.col("event_ts")).otherwise(F.col("raised_ts"))
+    return latest_of_each(marked, series, arrival, {"_raised": raised}).withColumn("raised_ts", F.col("_raised")).select(
+        *last.columns, "is_new", "changed")

@@ -7,6 +7,9 @@ has read them all, and returns the job's result table as a batch DataFrame. The
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,8 @@ from sensorium.sources.stores import merge_days, read_documents, replace_table,
 from sensorium.sources.tables import MESSAGES, Tables, table_path
 from sensorium.sources.topics import publish, read_published, topic_stream
 from sensorium.streaming import jobs as J
+from sensorium.streaming import retention as RT
+from sensorium.streaming import sensors as SN
 
 
 #: Session setting: how many files of the topic a micro-batch reads; all there are if unset.
@@ -189,19 +194,33 @@ def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).drop("day")
 
 
+def broker_days(messages: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The records of each UTC day of broker time, in ascending order."""
+    day = F.to_date("kafka_ts")
+    for (run,) in messages.select(day).distinct().orderBy(day).collect():
+        since = F.lit(run).cast("timestamp")
+        yield run, messages.where((F.col("kafka_ts") >= since) & (F.col("kafka_ts") < since + F.expr("INTERVAL 1 DAY")))
+
+
 def gateway_day_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Daily summary per gateway, loaded one broker day at a time."""
     use_utc(spark)
     tables, paths = Tables(spark, base), J.JobPaths(root=work_path(spark, "gateway_day_summary"))
-    day = F.to_date("kafka_ts")
-    for (run,) in tables.messages().select(day).distinct().orderBy(day).collect():
-        since = F.lit(run).cast("timestamp")
-        records = tables.messages().where((F.col("kafka_ts") >= since) & (F.col("kafka_ts") < since + F.expr("INTERVAL 1 DAY")))
+    for run, records in broker_days(tables.messages()):
         J.load_into_summary(records, tables.settings(), str(run), paths)
     summary = spark.read.schema(J.SUMMARY_SCHEMA).parquet(paths.table("gateway_days"))
     return summary.select("gatewayID", "day", "readings", "devices", "alerts", "water_alerts")
 
 
+def readings_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    """Readings of the last week whole and older ones by the hour, loaded one broker day at a time."""
+    use_utc(spark)
+    table = work_path(spark, "readings_retention")
+    for run, records in broker_days(Tables(spark, base).messages()):
+        RT.load_readings(records, run, table)
+    return RT.retained_readings(spark, table)
+
+
 def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the change feed into a copy of the settings table, and once more as a feed that is sent again."""
     tables, table = Tables(spark, base), work_path(spark, "settings_upsert")
@@ -255,6 +274,20 @@ def water_alert_presence_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths.table("water_presence"))
 
 
+def alert_state_job(spark: SparkSession, base: str) -> DataFrame:
+    """When sensors started to break their limits and when they were back within them."""
+    records, paths = _replay(spark, base, "alert_state_job")
+    J.run_to_end(SN.alert_state_job(records, Tables(spark, base).settings(), paths))
+    return J.read_batches(spark, paths.table("alert_states"), SN.STATE_CHANGE_SCHEMA)
+
+
+def stuck_sensor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sensors that repeated one value for six hours and more."""
+    records, paths = _replay(spark, base, "stuck_sensor_job")
+    J.run_to_end(SN.stuck_sensor_job(records, paths))
+    return SN.stuck_runs(J.read_batches(spark, paths.table("value_runs"), SN.EDGES_SCHEMA, with_batch=True))
+
+
 # Daily summaries -----------------------------------------------------------------
 
 #: The summaries are loaded in two runs, the second with late readings of days in the first.

@@ -482,3 +482,45 @@ days AS (
   WHERE gatewayID IS NOT NULL AND ts IS NOT NULL GROUP BY gatewayID, day)
 SELECT gatewayID, day, readings, devices, alerts, COALESCE(n, 0) AS water_alerts FROM days LEFT JOIN water USING (gatewayID, day)
 """
+
+_PLAUSIBLE = "event_ts - epoch_ms(kafka_ts) BETWEEN -86400000 AND 3600000"
+
+# Readings are taken as they arrive; one that isn't newer than all before it is ignored.
+ALERT_STATE_SQL = f"""
+WITH judged AS (
+  SELECT r.*, a.kafka_offset IS NOT NULL AS breaks FROM {_READINGS} r
+  LEFT JOIN (SELECT DISTINCT kafka_partition, kafka_offset FROM ({THRESHOLD_ALERTS_SQL}) t) a USING (kafka_partition, kafka_offset)
+  WHERE type IN ('gas', 'battery', 'temp', 'humidity') AND value IS NOT NULL AND NOT isnan(value) AND {_PLAUSIBLE}
+    AND (deviceID, type, gatewayID) IN (SELECT (deviceID, type, gatewayID) FROM device_settings
+                                        WHERE deviceID IS NOT NULL AND type IS NOT NULL AND gatewayID IS NOT NULL)),
+ranked AS (
+  SELECT *, max(event_ts) OVER (PARTITION BY gatewayID, deviceID, type ORDER BY kafka_ts, kafka_partition, kafka_offset
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM judged),
+followed AS (
+  SELECT *, COALESCE(lag(breaks) OVER (PARTITION BY gatewayID, deviceID, type ORDER BY event_ts), false) AS broke
+  FROM ranked WHERE newest IS NULL OR event_ts > newest)
+SELECT kafka_partition, kafka_offset, gatewayID, deviceID, type, CASE WHEN breaks THEN 'raised' ELSE 'cleared' END AS state, value,
+       event_ts, CASE WHEN breaks THEN event_ts ELSE lag(event_ts) OVER (PARTITION BY gatewayID, deviceID, type ORDER BY event_ts) END AS raised_ts
+FROM followed WHERE breaks <> broke
+"""
+
+STUCK_SENSOR_SQL = f"""
+WITH o AS (
+  SELECT d.*, d.value IS DISTINCT FROM lag(d.value) OVER (PARTITION BY gatewayID, deviceID, type ORDER BY event_ts) AS opens
+  FROM ({READING_DEDUP_SQL}) d ANTI JOIN ({CLOCK_SKEW_READINGS_SQL}) s USING (kafka_partition, kafka_offset)
+  WHERE d.type IN ('gas', 'temp', 'humidity') AND isfinite(d.value)),
+n AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY gatewayID, deviceID, type ORDER BY event_ts) AS run FROM o)
+SELECT gatewayID, deviceID, type, min(value) AS value, min(event_ts) AS stuck_from, max(event_ts) AS stuck_to, count(*) AS readings
+FROM n GROUP BY gatewayID, deviceID, type, run HAVING max(event_ts) - min(event_ts) >= 21600000
+"""
+
+READINGS_RETENTION_SQL = f"""
+WITH ok AS (
+  SELECT *, ts >= (SELECT CAST(max(kafka_ts) AS DATE) - 7 FROM sensor_messages) AS whole, CASE WHEN isfinite(value) THEN value END AS v
+  FROM {_READINGS} r WHERE value IS NOT NULL AND type IS NOT NULL AND deviceID IS NOT NULL AND gatewayID IS NOT NULL AND ts IS NOT NULL)
+SELECT gatewayID, deviceID, type, ts AS start, kafka_partition, kafka_offset, 1 AS readings,
+       value AS value_sum, value AS min_value, value AS max_value FROM ok WHERE whole
+UNION ALL
+SELECT gatewayID, deviceID, type, date_trunc('hour', ts), NULL, NULL, count(*), sum(v), min(v), max(v)
+FROM ok WHERE NOT whole GROUP BY gatewayID, deviceID, type, date_trunc('hour', ts)
+"""
