@@ -11,12 +11,32 @@ import json
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from sensorium.llm.batches import map_texts
 from sensorium.llm.merging import PairTable, merge, with_learned
 
-#: How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
-PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LETTERS, DIGITS = r"\p{L}", r"\p{N}"
+
+
+def pre_tokens(letters: str = LETTERS, digits: str = DIGITS) -> str:
+    """How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space."""
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^\s{letters}{digits}]+|\s+(?!\S)|\s+"
+
+
+def library_classes() -> tuple[list[str], frozenset[str]]:
+    """Letters and digits as the ``tokenizers`` library has them, as ranges, and the characters that ``regex`` sorts differently.
+
+    The two libraries can follow different versions of Unicode. Planes above the third have neither letters nor digits.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    ranges, differing = [], set()
+    for name in (LETTERS, DIGITS):
+        runs = [span for _, span in Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(every)]
+        ranges.append("".join(f"{every[start]}-{every[end - 1]}" for start, end in runs))
+        differing |= {c for start, end in runs for c in every[start:end]} ^ set(regex.findall(name, every))
+    return ranges, frozenset(differing)
 
 
 def byte_letters() -> list[str]:
@@ -43,11 +63,18 @@ class TokenCounter:
         self.symbol = np.array([vocabulary[c] for c in byte_letters()])
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = "|".join(map(regex.escape, special))
+        self.ranges, self.differing = library_classes()
 
     def count(self, texts: list[str | None], known: dict[str, int] | None = None) -> list[int]:
         """Tokens of each text; a special token's string counts as one. A null text has none."""
         known = {} if known is None else known
-        find, special = regex.compile(PRE_TOKENS).findall, regex.compile(self.special or r"(?!)")
+        quick, special = regex.compile(pre_tokens()).findall, regex.compile(self.special or r"(?!)")
+
+        def find(run: str) -> list[str]:
+            if run.isascii() or self.differing.isdisjoint(run):
+                return quick(run)
+            return regex.findall(pre_tokens(*self.ranges), run)
+
         runs = [special.split(text or "") for text in texts]
         totals = [len(r) - 1 for r in runs]
         lists = ((i, find(run)) for i, r in enumerate(runs) for run in r)

@@ -44,6 +44,14 @@ def test_counts_equal_the_library(texts):
     assert TokenCounter(path).count(texts) == want
 
 
+def test_every_letter_and_digit_is_cut_as_in_the_library():
+    path = tokenizer_path(BYTE_TOKENIZER)
+    library, counter = tokenizers.Tokenizer.from_file(path), TokenCounter(path)
+    common = [chr(c) for c in range(0x80, 0x40000, 29) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}1{c} {c}{c}!{c}" for c in [*common, *counter.differing]]
+    assert counter.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_long_unbroken_texts_equal_the_library():
     rnd = random.Random(2)
     texts = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyzé漢", k=60_000)), "ab" * 30_000, "x" * 50_000]
