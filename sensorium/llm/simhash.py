@@ -1,16 +1,17 @@
 """Group documents whose SimHash fingerprints differ in few bits.
 
 A fingerprint has a bit set if over half of the hashes of the document's word shingles have
-it set. Candidates come from a fuzzy hash: a fingerprint is cut into three segments, and if two
-fingerprints differ in at most three bits, at least two of the segments differ in at most one
-bit each. Such segments meet in the Golay code (see :mod:`sensorium.llm.golay`), so an equality
-join on pairs of codewords finds every link, and the bit distance then decides.
+it set. Candidates come from a fuzzy hash: a fingerprint is cut into three segments. If two
+fingerprints differ in at most three bits, then either one segment is the same and another differs
+in at most one bit, or all three differ in one bit each. Segments within one bit meet in the Golay
+code (see :mod:`sensorium.llm.golay`), so an equality join on keys of 33 bits and more finds every
+link, and the bit distance then decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from sensorium.llm.golay import codeword, near_codewords
 from sensorium.sources.stores import written
 
 #: First bit and width of the segments of a fingerprint; Golay codewords have 23 bits.
-SEGMENTS = ((0, 23), (23, 23), (46, 18))
+SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: The pigeonhole argument above holds up to this distance.
 MOST_BITS = 3
 SEED = 42
@@ -56,29 +57,41 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def segment_keys(prints: np.ndarray, probe: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (position in ``prints``, join key) for every two segments of a fingerprint.
+    """Pairs (position in ``prints``, join key) that any two fingerprints within three bits share.
 
-    One side of the join takes the codeword of the first segment and all near codewords of
-    the second; the other side (``probe``) the reverse.
+    Where segments may differ in a bit, one side of the join takes the codeword of its segment and
+    the other (``probe``) all near codewords. For three such segments the sides share the work.
     """
     segments = [(prints.view(np.uint64) >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64)
                 for at, width in SEGMENTS]
-    own, near = [codeword(s) for s in segments], [near_codewords(s) for s in segments]
+    every = np.arange(len(prints))
+    own, near = [(every, codeword(s)) for s in segments], [near_codewords(s) for s in segments]
     found = []
-    for kind, (first, second) in enumerate(combinations(range(len(SEGMENTS)), 2)):
-        at, words = near[first if probe else second]
-        pair = (words, own[second][at]) if probe else (own[first][at], words)
-        found.append((at, kind << 24 | pair[0] << 12 | pair[1]))
+    for kind, (same, close) in enumerate(permutations(range(len(SEGMENTS)), 2)):
+        at, words = (near if probe else own)[close]
+        found.append((at, kind << 36 | segments[same][at] << 12 | words))
+    first, second, third = (near[0], own[1], own[2]) if probe else (own[0], near[1], near[2])
+    at, words = _paired(_paired(first, second), third)
+    found.append((at, len(found) << 36 | words))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _paired(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every codeword of ``left`` followed by every one of ``right`` at the same position; both ascend by position."""
+    (at, words), (places, others) = left, right
+    starts, ends = np.searchsorted(places, at), np.searchsorted(places, at, side="right")
+    row = np.repeat(np.arange(len(at)), ends - starts)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(ends - starts) - (ends - starts), ends - starts)
+    return at[row], words[row] << 12 | others[starts[row] + nth]
+
+
 def _keyed(prints: DataFrame, probe: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False)
             at, keys = segment_keys(values, probe)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(values[at])], ["key", "print"])
-    return prints.select("print").mapInArrow(run, "key int, print bigint")
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[at])], ["key", "print"])
+    return prints.select("print").mapInArrow(run, "key bigint, print bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MOST_BITS,
