@@ -21,6 +21,9 @@ GRAM = 4
 #: N-grams share this many counters; the driver holds one number for each.
 BUCKETS = 1 << 14
 BLOCK = 1 << 20
+#: Size of the filter that finds the trusted documents: under 30 MB in a task's memory. One in ten others passes
+#: at 1.7 million ids.
+FILTER_WORDS = 1 << 18
 #: Texts whose mean log-ratio is lower are rejected.
 LEAST_SCORE = -0.35
 LEAST_WORDS, MOST_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -72,34 +75,48 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
             len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
 
 
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket's n-grams occur in the column ``text``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for grams in gram_buckets((text or "").encode()):
+                    totals += np.bincount(grams, minlength=BUCKETS)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
+
+    totals = np.zeros(BUCKETS)
+    for bucket, n in texts.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
+        totals[bucket] = n
+    return totals
+
+
+def rows_of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling the texts of most others.
+
+    A Bloom filter goes to all tasks: ``FILTER_WORDS`` numbers of 64 bits at most, however many ids there
+    are. Only rows that pass it take part in the join, which then decides.
+    """
+    ids = ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(place, F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")
+    bits = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passed = docs.join(F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    # The hint keeps texts from being sorted, and the cost per document the same at every size.
+    return passed.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-ratio of every bucket between the trusted documents and the whole corpus.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` has ``doc_id``. Every document is counted.
     Both sides are scaled to the trusted size and smoothed by one, so that n-grams that neither has say nothing.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), dtype=np.int64)
-        for batch in batches:
-            for text, mark in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for grams in gram_buckets((text or "").encode()):
-                    found = np.bincount(grams, minlength=BUCKETS)
-                    totals[0] += found
-                    totals[1] += found if mark else 0
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in totals)],
-                                         ["bucket", "n_raw", "n_trusted"])
-
-    # The hint keeps texts from being sorted, and the cost per document the same at every size.
-    marks = trusted.select("doc_id").distinct().withColumn("mark", F.lit(True)).hint("shuffle_hash")
-    counted = docs.join(marks, "doc_id", "left").select("text", "mark").mapInArrow(
-        count, "bucket bigint, n_raw bigint, n_trusted bigint")
-    rows = counted.groupBy("bucket").agg(F.sum("n_raw"), F.sum("n_trusted")).collect()
-    raw, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, n_raw, n_trusted in rows:
-        raw[bucket], good[bucket] = n_raw, n_trusted
+    good = gram_counts(rows_of_ids(docs, trusted))
     if not good.sum():
         return np.zeros(BUCKETS)
+    raw = gram_counts(docs)
     return np.log((good + 1) / (raw * (good.sum() / raw.sum()) + 1))
 
 

@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from sensorium.llm.decontaminate import common_words, drop_contaminated, find_be
 from sensorium.llm.language_id import predict_language
 from sensorium.llm.personal_data import find_personal_data, identifiers, personal_spans
 from sensorium.llm.quality_model import score_quality
-from sensorium.llm.quality_rules import judge_quality, keep_good, measures
+from sensorium.llm.quality_rules import BUCKETS, gram_buckets, gram_weights, judge_quality, keep_good, measures
 from sensorium.llm.queries import tokenizer_path, PIECE_MODEL
 from sensorium.sources.tables import read_table
 
@@ -237,3 +238,17 @@ def test_each_stage_keeps_what_it_should(spark, small):
     assert tokenizer_path(PIECE_MODEL) and coded.count() == docs_.count()
     both = coded.join(docs_, "doc_id").where(~F.col("text").contains("▁"))
     assert both.where("decoded <> coalesce(text, '')").count() == 0
+
+
+def test_weights_count_trusted_and_all_documents(spark):
+    texts = ["the cat sat on the mat", "||| ### |||", None, "", "the cat sat again", "### the ###"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "lost"), (0, texts[0])], "doc_id BIGINT, text STRING")
+    trusted = spark.createDataFrame([(0,), (4,), (4,), (99,), (None,)], "doc_id INT")
+
+    def grams(*chosen: str) -> np.ndarray:
+        return sum(np.bincount(b, minlength=BUCKETS) for t in chosen for b in gram_buckets(t.encode()))
+
+    good, raw = grams(texts[0], texts[0], texts[4]), grams(*filter(None, texts), "lost", texts[0])
+    want = np.log((good + 1) / (raw * (good.sum() / raw.sum()) + 1))
+    assert np.allclose(gram_weights(docs, trusted), want)
+    assert not gram_weights(docs, trusted.where("doc_id = 99")).any()
