@@ -1,8 +1,7 @@
 """Find e-mail addresses, IP addresses, card and phone numbers, also disguised ones.
 
-A text is searched as it is. If it shows signs of disguise, a chain of transducers rewrites
-it: look-alike characters become ASCII, spelled digits become digits, and "at" and "dot"
-become signs. Each rewritten character remembers its source characters, so what is found in
+A text is searched as it is. Then a chain of transducers rewrites it: look-alike characters
+become ASCII, spelled digits become digits, and "at" and "dot" become signs. Each rewritten character remembers its source characters, so what is found in
 the rewritten text is reported at its place in the source.
 """
 
@@ -19,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorium.llm.batches import map_texts
-from sensorium.llm.words import words_of
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())])
@@ -74,7 +72,10 @@ LOOK_ALIKE = str.maketrans(
 LOOK_ALIKE |= str.maketrans("﹫․。‐‑‒–—−   ", "@..------   ")
 #: Full-width forms of the printable ASCII characters.
 LOOK_ALIKE |= {code + 0xFEE0: code for code in range(0x21, 0x7F)}
+#: In lower case, this letter alone would become two characters.
+LONG_LOWER = str.maketrans("İ", "ı")
 HIDDEN = "­​‌‍⁠﻿"
+INVISIBLE = re.compile(f"[{HIDDEN}]+")
 #: Words for the digits 0 to 9 in English, German, French and Spanish; other spellings of a digit share its column.
 DIGIT_WORDS = (
     ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"),
@@ -85,14 +86,13 @@ DIGIT_WORDS = (
 DIGIT_OF = {word: str(n) for words in DIGIT_WORDS for n, word in enumerate(words)}
 _NUMBER = r"(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + r")"
 #: At least three spelled digits in a row, or one beside a digit; the separators between them go.
-SPELLED = re.compile(rf"(?i)(?<![^\W\d_])(?:{_NUMBER}[ ,-]*(?=[0-9])|{_NUMBER}(?:[ ,-]+{_NUMBER}){{2,}}(?![^\W\d_])|(?<=[0-9 ]){_NUMBER}(?=[ -]?[0-9]))")
-WORD = re.compile(rf"(?i){_NUMBER}")
-PLUS = re.compile(r"(?i)(?<![^\W\d_])plus\s+(?=[0-9])")
-AT = re.compile(r"(?i)[(\[{<]\s*(?:at|@|arroba|ät)\s*[)\]}>]\s*")
-DOT = re.compile(r"(?i)[(\[{<]\s*(?:dot|punkt|point|punto|\.)\s*[)\]}>]\s*")
-BRACKETED = re.compile(r"[(\[{<]\s*(?i:at|@|arroba|ät|dot|punkt|point|punto|\.)\s*[)\]}>]")
+SPELLED = re.compile(rf"(?<![^\W\d_])(?:{_NUMBER}[ ,-]*(?=[0-9])|{_NUMBER}(?:[ ,-]+{_NUMBER}){{2,}}(?![^\W\d_])|(?<=[0-9 ]){_NUMBER}(?=[ -]?[0-9]))")
+WORD = re.compile(_NUMBER)
+PLUS = re.compile(r"(?<![^\W\d_])plus\s+(?=[0-9])")
+AT = re.compile(r"[(\[{<]\s*(?:at|@|arroba|ät)\s*[)\]}>]\s*")
+DOT = re.compile(r"[(\[{<]\s*(?:dot|punkt|point|punto|\.)\s*[)\]}>]\s*")
 #: An address in plain words: name at host dot ending.
-SPOKEN = re.compile(r"(?i)(?<=[a-z0-9])(?P<at>\s+at\s+)(?=[a-z0-9-]+(?:\s+dot\s+|\.)[a-z])|(?<=[a-z0-9])(?P<dot>\s+dot\s+)(?=[a-z0-9])")
+SPOKEN = re.compile(r"(?<=[a-z0-9])(?P<at>\s+at\s+)(?=[a-z0-9-]+(?:\s+dot\s+|\.)[a-z])|(?<=[a-z0-9])(?P<dot>\s+dot\s+)(?=[a-z0-9])")
 
 
 @cache
@@ -102,20 +102,10 @@ def other_digits() -> dict[int, str]:
 
 
 @cache
-def strange_characters() -> re.Pattern:
-    return re.compile(f"[{re.escape(''.join(map(chr, LOOK_ALIKE | other_digits())) + HIDDEN)}]")
-
-
-#: Words of which a disguise in plain words has at least one; a number of nothing but "un" is not expected.
-HINTS = frozenset(w.encode() for w in {"dot", *DIGIT_OF} - {"un"})
-
-
-def may_be_disguised(text: str) -> bool:
-    """Whether rewriting a text can bring anything to light; cheap, as most texts fail it."""
-    if BRACKETED.search(text) or not text.isascii() and strange_characters().search(text):
-        return True
-    words = set(words_of(text))
-    return not HINTS.isdisjoint(words) or b"plus" in words and bool(PLUS.search(text))
+def strange_characters() -> tuple[re.Pattern, dict]:
+    """Finds a character that has a plain form; the plain forms."""
+    plain = LOOK_ALIKE | other_digits()
+    return re.compile(f"[{re.escape(''.join(map(chr, plain)))}]"), plain
 
 
 class Rewritten:
@@ -144,17 +134,18 @@ class Rewritten:
             self.end = np.concatenate([*ends, self.end[at:]])
 
 
-def disclose(text: str) -> Rewritten:
-    """Run the transducers over a text."""
-    plain = Rewritten(text)
-    plain.text = text.translate(LOOK_ALIKE | other_digits())
-    plain.replace(re.compile(f"[{HIDDEN}]+"), lambda m: "")
-    plain.replace(SPELLED, lambda m: "".join(DIGIT_OF[w.lower()] for w in WORD.findall(m[0])))
+def disclose(text: str) -> Rewritten | None:
+    """Run the transducers over a text; they work on lower case. None if they change nothing."""
+    strange, forms = strange_characters()
+    lower = text.translate(LONG_LOWER).lower() if "İ" in text else text.lower()
+    plain = Rewritten(text.translate(forms | LONG_LOWER).lower() if not text.isascii() and strange.search(text) else lower)
+    plain.replace(INVISIBLE, lambda m: "")
+    plain.replace(SPELLED, lambda m: "".join(DIGIT_OF[w] for w in WORD.findall(m[0])))
     plain.replace(PLUS, lambda m: "+")
     plain.replace(AT, lambda m: "@", with_space=True)
     plain.replace(DOT, lambda m: ".", with_space=True)
     plain.replace(SPOKEN, lambda m: "@" if m["at"] else ".")
-    return plain
+    return plain if plain.text != lower else None
 
 
 def personal_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
@@ -162,8 +153,8 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     text = text or ""
     found = identifiers(text)
     hidden: list[Span] = []
-    if may_be_disguised(text):
-        plain = disclose(text)
+    plain = disclose(text)
+    if plain:
         known = [sorted((s, e) for k, s, e in found if k == kind) for kind in range(len(KINDS))]
         for kind, a, b in identifiers(plain.text):
             start, end = int(plain.start[a]), int(plain.end[b - 1])

@@ -55,6 +55,9 @@ def test_plain_identifiers_equal_their_patterns():
 @pytest.mark.parametrize("text, found", [
     ("mail john.doe (at) example (dot) com now", ("email", "john.doe (at) example (dot) com")),
     ("write to john at example dot com", ("email", "john at example dot com")),
+    ("write to john at example.com", ("email", "john at example.com")),
+    ("4111 1111 1111 un un un un", ("card", "4111 1111 1111 un un un un")),
+    ("CALL PLUS 49 151 SIX 2345678", ("phone", "PLUS 49 151 SIX 2345678")),
     ("jоhn@exаmple.com", ("email", "jоhn@exаmple.com")),
     ("card ４１１１ 1111 1111 1111 ok", ("card", "４１１１ 1111 1111 1111")),
     ("4111 1111 1111 one one one one", ("card", "4111 1111 1111 one one one one")),
@@ -72,6 +75,10 @@ def test_long_runs_take_linear_time(text, spans):
     assert time.process_time() - started < 5
 
 
+def test_letters_with_odd_lower_case_are_no_digits():
+    assert personal_spans("4 SİX 4 sıx 4 ſix 4") == []
+
+
 def test_prose_has_no_disguised_identifiers():
     assert personal_spans("One of us met two or three at the dot. Six, seven, eight! <at> all.") == []
 
