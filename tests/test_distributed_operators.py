@@ -190,3 +190,12 @@ def test_scans_and_simple_streams(spark, small):
         daily[r["gatewayID"], r["ts"].date()] += r["gatewayID"] is not None
     got = {(r["gatewayID"], r["day"]): r["readings"] for r in reports.water_usage_daily_gateway(spark, small).collect()}
     assert got == {k: n for k, n in daily.items() if n}
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_typed_fields_are_read_once(spark, small):
+    """Sessions name the event time many times; its text is checked once, and so is that of the value."""
+    assert optimized(reports.water_flow_leaks(spark, small)).count("RLIKE") <= 3
