@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.timecols import MS_PER_DAY, utc_day
 from sensorium.operators.selection import exact_medians
 from sensorium.operators.usage import finite
+from sensorium.sources.stores import written
 
 #: Sensor types with numeric levels worth a distribution.
 LEVEL_TYPES = ("gas", "battery", "temp", "humidity", "water", "power")
@@ -174,7 +175,9 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     ``anomalous`` marks scores above 4.
     """
     hour = F.floor(F.col("event_ts") / F.lit(3_600_000))
-    base = readings.where(finite()).withColumns({"slot": hour, "hour": F.pmod(hour, F.lit(24)).cast("int")})
+    base = readings.where(finite()).select("kafka_partition", "kafka_offset", "gatewayID", "deviceID", "type", "event_ts", "value")
+    # The model and the scores go over the readings six times; their payloads are decoded once.
+    base = written(base, "finite-readings").withColumns({"slot": hour, "hour": F.pmod(hour, F.lit(24)).cast("int")})
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("gatewayID", "type", "hour")])
     off = F.col("value") - F.col("model_mean")
     alone = base.join(normal_behaviour(base), same).withColumn(

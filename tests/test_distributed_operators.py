@@ -199,3 +199,8 @@ def optimized(df):
 def test_typed_fields_are_read_once(spark, small):
     """Sessions name the event time many times; its text is checked once, and so is that of the value."""
     assert optimized(reports.water_flow_leaks(spark, small)).count("RLIKE") <= 3
+
+
+@pytest.mark.parametrize("report", [reports.anomaly_model_scores])
+def test_reports_of_many_passes_decode_once(spark, small, report):
+    assert "RLIKE" not in optimized(report(spark, small))
