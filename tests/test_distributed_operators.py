@@ -201,6 +201,6 @@ def test_typed_fields_are_read_once(spark, small):
     assert optimized(reports.water_flow_leaks(spark, small)).count("RLIKE") <= 3
 
 
-@pytest.mark.parametrize("report", [reports.anomaly_model_scores])
+@pytest.mark.parametrize("report", [reports.series_reporting_rate, reports.anomaly_model_scores])
 def test_reports_of_many_passes_decode_once(spark, small, report):
     assert "RLIKE" not in optimized(report(spark, small))
