@@ -300,7 +300,9 @@ def split_landing(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def readings_landing_job(records: DataFrame, paths: JobPaths) -> StreamingQuery:
     """Land every record in the readings table or the quarantine, exactly once."""
-    landed = landed_readings(records)
+    # Only the quarantine keeps payloads, so the others needn't be held while a batch is written.
+    landed = landed_readings(records).select(
+        *LANDING_COLUMNS, F.when(F.col("status") != "ok", F.col("payload_bytes")).alias("payload_bytes"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -103,3 +103,16 @@ def test_old_readings_become_hours(spark):
                            for r in RT.retained_readings(spark, table).collect()))
     assert [len(s) for s in seen[:2]] == [2, 3]
     assert seen[2:] == [[(0.0, True, 4, 12.0), (71.5, False, 1, 2.0), (215.0, False, 1, 4.0)]] * 4
+
+
+def test_landing_holds_payloads_of_the_quarantine_only(spark, small, monkeypatch):
+    held, split = [], J.split_landing
+
+    def seen(landed):
+        held.extend(landed.groupBy((F.col("status") == "ok").alias("ok")).agg(F.count("payload_bytes").alias("n")).collect())
+        return split(landed)
+
+    monkeypatch.setattr(J, "split_landing", seen)
+    jobs.readings_landing_stream(spark, small)
+    found = {r["ok"]: r["n"] for r in held}
+    assert found[True] == 0 and found[False] > 0
