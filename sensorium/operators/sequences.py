@@ -170,38 +170,36 @@ def joined_runs(parts: DataFrame, series: Sequence[str]) -> DataFrame:
         F.sum("readings").alias("readings")).drop("_run")
 
 
-def newest_so_far(df: DataFrame, series: Sequence[str], order: Sequence[str], value: str,
-                  bucket_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Rows whose ``value`` is greater than that of every earlier row of their series.
-
-    ``order`` starts with an epoch-millisecond column. Rows are compared within buckets of it and with
-    the greatest value of the buckets before.
-    """
-    kept = df.withColumn(_B, floor_to(order[0], bucket_ms))
-    earlier = Window.partitionBy(*series, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    greatest = kept.groupBy(*series, _B).agg(F.max(value).alias("_max")).select(
-        *[F.col(c).alias(f"_of_{c}") for c in (*series, _B)], F.max("_max").over(before).alias("_before"))
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*series, _B)])
-    compared = kept.withColumn("_earlier", F.max(value).over(earlier)).join(greatest, same)
-    newest = F.coalesce(F.col(value) > F.greatest("_earlier", "_before"), F.lit(True))
-    return compared.where(newest).select(*df.columns)
-
-
-def state_changes(readings: DataFrame, last: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Follow whether each series is ``alerting``, reading by reading as they arrived.
+def state_changes(readings: DataFrame, last: DataFrame, series: Sequence[str], bucket_ms: int = MS_PER_DAY) -> DataFrame:
+    """The readings that change whether their series is ``alerting``, in the order in which they arrived.
 
     ``last`` has the reading that each series stood at before, with ``raised_ts``, the time of the
     reading that last raised it. Readings that are no newer than an earlier arrival are left out. Adds
-    ``changed``, and ``is_new``, which is false for rows of ``last``. A series starts within its limits.
+    ``changed``, and ``is_new``, which is false for rows of ``last``. The reading at which each series
+    then stands is returned too, changed or not, and so is ``last``. A series starts within its limits
+    and has no null in its columns.
+
+    Readings are compared within buckets of arrival time. Of the buckets before, only their newest
+    reading matters, and only changes go on to the search for what last raised a series.
     """
     arrival = ["_at", "kafka_ts", "kafka_partition", "kafka_offset"]
     rows = (readings.select(*last.columns).withColumns({"is_new": F.lit(True), "_at": F.unix_millis("kafka_ts")})
             .unionByName(last.withColumns({"is_new": F.lit(False), "_at": F.lit(0).cast("bigint")})))
-    newest = newest_so_far(rows, series, arrival, "event_ts")
-    followed = previous_in_series(newest, series, "_at", arrival[1:], ["alerting"], bucket_ms=MS_PER_HOUR)
-    changed = F.col("is_new") & (F.col("alerting") != F.coalesce("prev_alerting", F.lit(False)))
-    marked = followed.withColumn("changed", changed)
+    in_order = Window.partitionBy(*series, _B).orderBy(*arrival)
+    earlier = F.max("event_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    newest = rows.withColumn(_B, floor_to("_at", bucket_ms)).withColumn("_earlier", earlier).where(
+        "_earlier IS NULL OR event_ts > _earlier").withColumn("_prev", F.lag("alerting").over(in_order))
+    # Among equal times the first arrival counts.
+    end = F.struct("event_ts", (-F.col(_B)).alias("_first"), "alerting")
+    ends = newest.groupBy(*series, _B).agg(F.max(end).alias("_end"))
+    before = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*series, _B, F.max("_end").over(before).alias("_past"), F.col("_end.event_ts").alias("_end_ts"),
+                          (F.col("_end") == F.max("_end").over(Window.partitionBy(*series))).alias("_stands"))
+    followed = newest.join(carried, [*series, _B]).where("_past IS NULL OR event_ts > _past.event_ts")
+    first = F.col("_earlier").isNull() | F.coalesce(F.col("_earlier") <= F.col("_past.event_ts"), F.lit(False))
+    stood = F.coalesce(F.when(first, F.col("_past.alerting")).otherwise(F.col("_prev")), F.lit(False))
+    marked = followed.withColumn("changed", F.col("is_new") & (F.col("alerting") != stood)).where(
+        F.col("changed") | ~F.col("is_new") | F.col("_stands") & (F.col("event_ts") == F.col("_end_ts")))
     raised = F.when(F.col("changed") & F.col("alerting"), F.col("event_ts")).otherwise(F.col("raised_ts"))
-    return latest_of_each(marked, series, arrival, {"_raised": raised}).withColumn("raised_ts", F.col("_raised")).select(
-        *last.columns, "is_new", "changed")
+    return latest_of_each(marked.select(*last.columns, "is_new", "changed", "_at"), series, arrival, {"_raised": raised}, bucket_ms) \
+        .withColumn("raised_ts", F.col("_raised")).select(*last.columns, "is_new", "changed")

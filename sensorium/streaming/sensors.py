@@ -48,7 +48,8 @@ def alert_state_job(records: DataFrame, settings: DataFrame, paths: JobPaths, to
         spark = batch.sparkSession
         last = (spark.read.schema(LAST_READING_SCHEMA).parquet(paths.table(f"last_readings_{(batch_id - 1) % 2}"))
                 if batch_id else spark.createDataFrame([], LAST_READING_SCHEMA))
-        states = S.state_changes(batch.persist(), last, SERIES).persist()
+        batch = batch.select(*columns).persist()
+        states = S.state_changes(batch, last, SERIES).persist()
         states.groupBy(*SERIES).agg(F.max_by(F.struct(*columns[3:]), F.struct("is_new", "kafka_ts", "kafka_partition", "kafka_offset")).alias("r")) \
             .select(*SERIES, "r.*").write.mode("overwrite").parquet(paths.table(f"last_readings_{batch_id % 2}"))
         state = F.when(F.col("alerting"), "raised").otherwise("cleared")

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sensorium.operators import sequences as S
 from sensorium.plans import jobs
 from sensorium.plans import reference_sql as R
 from sensorium.session import work_path
@@ -105,6 +106,14 @@ def test_old_readings_become_hours(spark):
     assert seen[2:] == [[(0.0, True, 4, 12.0), (71.5, False, 1, 2.0), (215.0, False, 1, 4.0)]] * 4
 
 
+def test_few_readings_outlast_the_first_step_of_alert_states(spark):
+    """Only changes and the reading at which the series stands are kept of a hundred made-up readings."""
+    schema = SN.LAST_READING_SCHEMA
+    rows = [("g", "d", "gas", START + timedelta(hours=i), 0, i, 1.0, i, 40 <= i < 60, None) for i in range(100)]
+    got = S.state_changes(spark.createDataFrame(rows, schema), spark.createDataFrame([], schema), SN.SERIES).collect()
+    assert sorted((r["event_ts"], r["changed"], r["raised_ts"]) for r in got) == [(40, True, 40), (60, True, 40), (99, False, 40)]
+
+
 def test_landing_holds_payloads_of_the_quarantine_only(spark, small, monkeypatch):
     held, split = [], J.split_landing
 
