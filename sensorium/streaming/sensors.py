@@ -6,8 +6,8 @@ Both publish one message per change instead of one per reading, and go on where
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isfinite
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,57 +68,75 @@ def alert_state_job(records: DataFrame, settings: DataFrame, paths: JobPaths, to
 WATCHED_TYPES = ("gas", "temp", "humidity")
 STUCK_MS = 6 * MS_PER_HOUR
 
-KEPT_SCHEMA = ("event_ts ARRAY<BIGINT>, at ARRAY<BIGINT>, kafka_partition ARRAY<BIGINT>, kafka_offset ARRAY<BIGINT>, "
+#: Gateways are dealt out to so many states a bucket. Every state has a cost of its own, whatever it holds.
+STATES = 256
+
+KEPT_SCHEMA = ("gatewayID ARRAY<STRING>, deviceID ARRAY<STRING>, type ARRAY<STRING>, event_ts ARRAY<BIGINT>, at ARRAY<BIGINT>, kafka_partition ARRAY<BIGINT>, kafka_offset ARRAY<BIGINT>, "
                "value ARRAY<DOUBLE>")
 KEPT = [c.split(" ")[0] for c in KEPT_SCHEMA.split(", ")]
 EDGES_SCHEMA = ("gatewayID STRING, deviceID STRING, type STRING, bucket BIGINT, runs INT, "
                 "first_value DOUBLE, first_from BIGINT, first_to BIGINT, first_readings BIGINT, "
                 "last_value DOUBLE, last_from BIGINT, last_to BIGINT, last_readings BIGINT")
+EDGES = [c.split(" ")[0] for c in EDGES_SCHEMA.split(", ")]
 STUCK_SCHEMA = ("gatewayID STRING, deviceID STRING, type STRING, value DOUBLE, stuck_from BIGINT, stuck_to BIGINT, "
                 "readings BIGINT")
 
 
-def _edge_runs(readings: pd.DataFrame) -> list:
-    """Number of runs of equal values, then value, start, end and length of the first and of the last one."""
-    if readings.empty:
-        return [0] + [None] * 8
-    run = readings["value"].ne(readings["value"].shift()).cumsum()
-    ends = []
-    for k in (1, run.iloc[-1]):
-        own = readings[run == k]
-        ends += [own["value"].iloc[0], own["event_ts"].iloc[0], own["event_ts"].iloc[-1], len(own)]
-    return [run.iloc[-1], *ends]
+def _edge_runs(readings: list[tuple[int, float]]) -> list:
+    """Number of runs of equal values, then value, start, end and length of the first and of the last one.
+
+    ``readings`` are pairs of time and value in order of time. Values that aren't finite don't count.
+    """
+    runs: list[list] = []
+    for at, value in readings:
+        if not isfinite(value):
+            continue
+        if runs and runs[-1][0] == value:
+            runs[-1][2] = at
+            runs[-1][3] += 1
+        else:
+            runs.append([value, at, at, 1])
+    return [len(runs), *runs[0], *runs[-1]] if runs else [0] + [None] * 8
 
 
 def stuck_sensor_job(records: DataFrame, paths: JobPaths, topic: str = "events", keep_ms: int = 3 * MS_PER_DAY) -> StreamingQuery:
     """Report sensors that repeat one value for six hours, each such run once.
 
-    The state holds the readings of a series by buckets of six hours, so a run that counts reaches an
+    The states hold the readings of many gateways by buckets of six hours, so a run that counts reaches an
     edge of its bucket, and late readings only change their own bucket. Each batch writes the runs at
-    the edges of the buckets it changed; :func:`stuck_runs` puts them together. Buckets are forgotten
+    the edges of the buckets of each series it changed; :func:`stuck_runs` puts them together. Buckets are forgotten
     ``keep_ms`` after their last reading came: a plausible reading is at most a day late.
     """
     timed = H.with_skew(_timed(records)).where(F.col("type").isin(*WATCHED_TYPES) & (F.col("skew_ms") >= -H.STALE_SKEW_MS))
     # The first delivery of a reading counts, also if its clock or value rules it out.
     usable = F.when(F.col("skew_ms") <= H.FUTURE_SKEW_MS, F.col("value"))
     keyed = timed.where("gatewayID IS NOT NULL AND deviceID IS NOT NULL").select(
-        *SERIES, floor_to("event_ts", STUCK_MS).alias("bucket"), "event_ts", F.unix_micros("kafka_ts").alias("at"),
+        F.pmod(F.xxhash64("gatewayID"), F.lit(STATES)).alias("state"), *SERIES, floor_to("event_ts", STUCK_MS).alias("bucket"), "event_ts", F.unix_micros("kafka_ts").alias("at"),
         F.col("kafka_partition").cast("bigint"), "kafka_offset", F.coalesce(usable, F.lit(float("nan"))).alias("value"))
 
     def work(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        kept = pd.DataFrame(dict(zip(KEPT, state.get, strict=True))) if state.exists else None
+        # The first delivery of each time, by series and time.
+        kept = {row[:4]: row[4:] for row in zip(*state.get, strict=True)} if state.exists else {}
+        touched = set()
         for rows in batches:
-            kept = pd.concat([kept, rows[KEPT]]) if kept is not None else rows[KEPT]
-            kept = kept.sort_values(["event_ts", "at", "kafka_partition", "kafka_offset"]).drop_duplicates("event_ts")
-        state.update(tuple(kept[c].tolist() for c in KEPT))
+            for row in zip(*[rows[c].tolist() for c in KEPT], strict=True):
+                reading, delivery = row[:4], row[4:]
+                touched.add(row[:3])
+                if reading not in kept or delivery[:3] < kept[reading][:3]:
+                    kept[reading] = delivery
+        state.update(tuple(map(list, zip(*[(*reading, *delivery) for reading, delivery in kept.items()], strict=True))))
         state.setTimeoutDuration(keep_ms)
-        found = [*key, *_edge_runs(kept[np.isfinite(kept["value"])])]
-        yield pd.DataFrame([found], columns=[c.split(" ")[0] for c in EDGES_SCHEMA.split(", ")])
-
-    edges = keyed.groupBy(*SERIES, "bucket").applyInPandasWithState(
+        series: dict[tuple, list] = {s: [] for s in touched}
+        for (*of, at), delivery in sorted(kept.items()):
+            if tuple(of) in series:
+                series[tuple(of)].append((at, delivery[-1]))
+        found = [[*s, key[1], *_edge_runs(readings)] for s, readings in series.items()]
+        yield pd.DataFrame(found, columns=EDGES)
+
+    edges = keyed.groupBy("state", "bucket").applyInPandasWithState(
         work, EDGES_SCHEMA, KEPT_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -148,8 +166,7 @@ def stuck_sensor_job(records: DataFrame, paths: JobPaths, topic: str = "events",
 
 def stuck_runs(edges: DataFrame) -> DataFrame:
     """Runs of one value over six hours and more, from the edges that the batches of a job wrote."""
-    names = [c.split(" ")[0] for c in EDGES_SCHEMA.split(", ")]
-    latest = edges.groupBy(*SERIES, "bucket").agg(F.max_by(F.struct(*names[4:]), "batch").alias("e")).select(*SERIES, "e.*")
+    latest = edges.groupBy(*SERIES, "bucket").agg(F.max_by(F.struct(*EDGES[4:]), "batch").alias("e")).select(*SERIES, "e.*")
 
     def run(which: str, opens: bool):
         return F.struct(*[F.col(f"{which}_{c}").alias(c) for c in ("value", "from", "to", "readings")], F.lit(opens).alias("opens"))

@@ -106,6 +106,17 @@ def test_old_readings_become_hours(spark):
     assert seen[2:] == [[(0.0, True, 4, 12.0), (71.5, False, 1, 2.0), (215.0, False, 1, 4.0)]] * 4
 
 
+def test_sensors_share_states(spark):
+    """Forty made-up sensors with a reading each; one state for each would cost more than its reading."""
+    rows = [(0, i, START, json.dumps({"gatewayID": "g", "deviceID": f"d{i}", "type": "gas", "value": 1, "event_ts": 1_769_904_000_000}).encode())
+            for i in range(40)]
+    root = work_path(spark, "shared-states")
+    spark.createDataFrame(rows, "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value BINARY").write.parquet(f"{root}/topic")
+    query = SN.stuck_sensor_job(topic_stream(spark, archive=f"{root}/topic"), J.JobPaths(root=root))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_few_readings_outlast_the_first_step_of_alert_states(spark):
     """Only changes and the reading at which the series stands are kept of a hundred made-up readings."""
     schema = SN.LAST_READING_SCHEMA
