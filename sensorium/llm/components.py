@@ -9,7 +9,8 @@ from sensorium.sources.stores import written
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
+    """Stored, since Spark only splits the links of one node over tasks if both sides of a join are plain tables."""
+    return written(links.groupBy("a").agg(F.min("b").alias("least")), "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the least of them, first those above it, then those below it, until each node points
     at its root. The number of rounds grows with the logarithm of the longest path. Minima are
     combined before the shuffle and no group is ever gathered, so a node can have any number
-    of links. Links with a null end are ignored.
+    of links. No side of a join is broadcast: each would pass through the driver, in every round.
+    Links with a null end are ignored.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = written(edges.where("a > b").distinct(), "links")
@@ -31,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbours(both).select("a", F.least("a", "least").alias("least"))
-        above = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        above = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         above = above.where("a > b").distinct()
         least = _least_neighbours(above)
-        below = above.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        below = above.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = written(below.where("a > b").union(least).distinct(), "links")

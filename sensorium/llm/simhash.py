@@ -102,7 +102,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MO
     ``component_id`` is the smallest id that links reach. Null, empty and blank texts have
     fingerprint zero and are linked like any other. Documents with equal fingerprints are one
     node, so copies make no pairs. Repeated rows keep one result row each; a null id stays null
-    and gives its name to no component that has another. Other columns are not read.
+    and gives its name to no component that has another. Other columns are not read. All joins are
+    merge joins, so that nothing that grows with the documents is gathered in the driver for a broadcast.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"links of more than {MOST_BITS} bits are not supported")
@@ -114,13 +115,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MO
     nodes = written(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "nodes")
     left, right = _keyed(nodes, probe=False), _keyed(nodes, probe=True).withColumnRenamed("print", "other")
     near = (F.col("print") < F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= most_bits)
-    links = left.join(right, (left["key"] == right["key"]) & near).select(F.col("print").alias("a"), F.col("other").alias("b"))
+    links = left.join(right.hint("merge"), (left["key"] == right["key"]) & near).select(F.col("print").alias("a"), F.col("other").alias("b"))
     roots = connected_components(links)
-    named = nodes.join(roots, F.col("print") == F.col("node"), "left").select(
+    named = nodes.join(roots.hint("merge"), F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
-    least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = named.select("print", "root").join(least, "root").select(F.col("print").alias("_print"), "component_id")
-    return prints.join(groups, F.col("print") == F.col("_print")).select(
+    least = written(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")
+    groups = named.select("print", "root").join(least.hint("merge"), "root").select(F.col("print").alias("_print"), "component_id")
+    return prints.join(groups.hint("merge"), F.col("print") == F.col("_print")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

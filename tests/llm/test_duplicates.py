@@ -100,3 +100,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 1)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()}
     assert got == {**dict.fromkeys(range(101, 141), 100), **dict.fromkeys(range(200, 260), 7)}
+
+
+def test_near_duplicates_broadcast_nothing(spark):
+    """What is broadcast passes through the driver."""
+    texts = spark.createDataFrame([(i, f"a text about the number {i // 2}") for i in range(20)], "doc_id BIGINT, text STRING")
+    for found in (near_duplicates(texts),):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
