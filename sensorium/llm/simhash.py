@@ -134,4 +134,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, most_bits: int = M
     groups = near_duplicates(docs, shingle_words, most_bits, id_col, text_col)
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     gone = groups.groupBy(F.col("doc_id").alias("_gone")).agg(F.max(first).alias("_first")).where("not _first")
-    return docs.join(gone.select("_gone"), docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
+    return docs.join(gone.select("_gone").hint("merge"), docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")

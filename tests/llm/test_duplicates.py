@@ -105,6 +105,6 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_near_duplicates_broadcast_nothing(spark):
     """What is broadcast passes through the driver."""
     texts = spark.createDataFrame([(i, f"a text about the number {i // 2}") for i in range(20)], "doc_id BIGINT, text STRING")
-    for found in (near_duplicates(texts),):
+    for found in (near_duplicates(texts), keep_one_of_each(texts)):
         found.collect()
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
