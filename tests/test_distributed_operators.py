@@ -93,6 +93,28 @@ def test_shared_outages_equal_a_plain_search(spark):
     assert spark_rows(got) == want and any(k[4] for k in want)
 
 
+def rows_moved(plan) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return rows_moved(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(rows_moved(below.apply(i)) for i in range(below.size()))
+
+
+def test_shared_outages_of_a_dense_town_move_no_pairs(spark):
+    names = [f"g{i}" for i in range(150)]
+    since = datetime(2026, 2, 1, 23, tzinfo=timezone.utc)
+    outages = [(g, since + timedelta(days=d), since + timedelta(days=d, hours=2)) for g in names for d in (0, 3, 5)]
+    got = O.shared_outages(spark.createDataFrame(outages, "gatewayID STRING, silent_from TIMESTAMP, silent_to TIMESTAMP"),
+                           spark.createDataFrame([(g, 52.5, 13.4) for g in names], "gatewayID STRING, latitude DOUBLE, longitude DOUBLE"),
+                           spark.createDataFrame([(g,) for g in names], "gatewayID STRING"))
+    assert [(r["neighbours"], r["silent_neighbours"]) for r in got.collect()] == [(149, 149)] * len(outages)
+    moved = rows_moved(got._jdf.queryExecution().executedPlan())
+    assert 0 < moved < len(names) * (len(names) - 1)
+
+
 def test_nearest_working_gateway_equals_a_plain_search(spark):
     rnd = random.Random(4)
     where, table = places(spark, rnd, 50)
