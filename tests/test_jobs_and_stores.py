@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from sensorium.operators.readings import decode_readings
 from sensorium.plans import core, jobs, reports
 from sensorium.plans.reference_sql import GATEWAY_DAY_SUMMARY_SQL
 from sensorium.session import work_path
-from sensorium.sources.stores import merge_days, read_documents, write_documents
+from sensorium.sources.stores import merge_days, read_documents, write_documents, written
 from sensorium.sources.tables import Tables
 from sensorium.sources.topics import read_published, topic_stream
 from sensorium.streaming import jobs as J
@@ -89,6 +91,23 @@ def test_landing_stream_equals_batch(spark, small):
         jobs.readings_landing(spark, small))
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    spark.range(1000).repartition(3, "id").write.format("noop").mode("overwrite").save()
+    assert shuffled() - before
+    before = shuffled()
+    table = written(spark.range(1000).repartition(3, "id"), "numbers")
+    waited = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < waited:
+        time.sleep(0.2)  # they are removed in the background
+    assert not shuffled() - before and table.count() == 1000
+
+
 def test_merge_is_idempotent_and_leaves_other_days_alone(spark):
     table = f"{work_path(spark, 'merge')}/table"
 
