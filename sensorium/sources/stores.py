Retention: read each record once per load (readings_retention_job)

Symptom: Every daily load decoded its records twice, for recent readings and for late ones, and counted the whole stored table to find the latest run.
Evidence: Over 3.35 million records in 30 loads, 134.8 million rows were read: 91.5 million by two scans of the records and 34.4 million by counting stored rows.
Fix: A load decodes its records once, keeps them on disk for both writes, and takes the latest run from the names of the table's folders.
Effect: at 1 GB of input CPU 1921 -> 1427 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 17.39 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8182 -> 6467 s, shuffle 5.68 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 191.67 -> 105.09 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1936 -> 1538 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 17.39 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -67,6 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of ``column``, by which ``table`` is partitioned first, from the names of its folders."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    folders = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [f.getPath().getName() for f in folders if f.isDirectory()]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def merge_days(batch: DataFrame, table: str, key: Sequence[str], time: str) -> None:
     """Insert rows with new keys into ``table`` and replace rows with existing keys.
 

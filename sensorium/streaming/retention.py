@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators.readings import landed_readings
 from sensorium.operators.usage import finite
-from sensorium.sources.stores import path_exists, written
+from sensorium.sources.stores import partition_values, path_exists, written
 
 RETAINED_SCHEMA = ("gatewayID STRING, deviceID STRING, type STRING, start TIMESTAMP, kafka_partition INT, kafka_offset BIGINT, "
                    "readings BIGINT, value_sum DOUBLE, min_value DOUBLE, max_value DOUBLE")
@@ -43,16 +44,22 @@ def load_readings(records: DataFrame, run: date, table: str, whole_days: int = 7
     spark, span = records.sparkSession, timedelta(days=whole_days)
     latest = None
     if path_exists(spark, table):
-        stored = spark.read.schema(f"{RETAINED_SCHEMA}, run DATE, day DATE").parquet(table)
-        latest = stored.agg(F.max("run")).first()[0]
+        latest = max(map(date.fromisoformat, partition_values(spark, table, "run")), default=None)
         if latest and latest < run:
+            stored = spark.read.schema(f"{RETAINED_SCHEMA}, run DATE, day DATE").parquet(table)
             aged = stored.where((F.col("day") >= latest - span) & (F.col("day") < run - span) & F.col("kafka_offset").isNotNull())
             _write(written(_by_hour(aged), "aged-days"), table)
     limit = max(run, latest or run) - span
-    whole = landed_readings(records).where("status = 'ok' AND ts IS NOT NULL").select(
+    # Kept on disk, so that both writes share one pass over the records and tasks need no more memory.
+    landed = landed_readings(records).where("status = 'ok' AND ts IS NOT NULL").select(
+        *HOUR[:3], "ts", "value", "kafka_partition", "kafka_offset").persist(StorageLevel.DISK_ONLY)
+    whole = landed.select(
         *HOUR[:3], F.col("ts").alias("start"), "kafka_partition", "kafka_offset", F.lit(1).cast("bigint").alias("readings"),
         *[F.col("value").alias(c) for c in COLUMNS[7:]], F.lit(run).alias("run"), F.to_date("ts").alias("day"))
-    _write(whole.where(F.col("day") >= limit).unionByName(_by_hour(whole.where(F.col("day") < limit))), table)
+    # One after the other: if one job had both parts, two executors could read the same records at once.
+    _write(whole.where(F.col("day") >= limit), table)
+    _write(_by_hour(whole.where(F.col("day") < limit)), table)
+    landed.unpersist()
 
 
 def retained_readings(spark: SparkSession, table: str) -> DataFrame:

@@ -12,6 +12,7 @@ from sensorium.operators import sequences as S
 from sensorium.plans import jobs
 from sensorium.plans import reference_sql as R
 from sensorium.session import work_path
+from sensorium.sources.stores import partition_values
 from sensorium.sources.tables import Tables
 from sensorium.sources.topics import read_published, topic_stream
 from sensorium.streaming import jobs as J
@@ -106,6 +107,24 @@ def test_old_readings_become_hours(spark):
     assert seen[2:] == [[(0.0, True, 4, 12.0), (71.5, False, 1, 2.0), (215.0, False, 1, 4.0)]] * 4
 
 
+def test_a_load_reads_its_records_once(spark):
+    """A recent reading, a late one and one without a value, all made up; then a day that has none to keep, and another."""
+    table, passed = f"{work_path(spark, 'retention')}/table", spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        passed.add(1)
+        return value
+
+    runs = {0: [(0, 0, None)], 20: [(480, 479, 1.0), (480, 5, 2.0), (480, 479, None)], 21: [(504, 503, None)], 22: [(528, 527, 3.0)]}
+    for day, readings in runs.items():
+        records = made_records(spark, list(enumerate(readings, 10 * day))).withColumn("value", F.udf(counted, "binary").asNondeterministic()("value"))
+        RT.load_readings(records, date(2026, 2, 1) + timedelta(days=day), table)
+    assert passed.value == 6
+    assert sorted(partition_values(spark, table, "run")) == ["2026-02-21", "2026-02-23"]
+    assert sorted((r["kafka_offset"] or 0, r["readings"], r["value_sum"]) for r in RT.retained_readings(spark, table).collect()) == [
+        (0, 1, 2.0), (200, 1, 1.0), (220, 1, 3.0)]
+
+
 def test_sensors_share_states(spark):
     """Forty made-up sensors with a reading each; one state for each would cost more than its reading."""
     rows = [(0, i, START, json.dumps({"gatewayID": "g", "deviceID": f"d{i}", "type": "gas", "value": 1, "event_ts": 1_769_904_000_000}).encode())
