Reporting rate: fewer passes to find gaps and medians (series_reporting_rate)

Symptom: The report read its stored readings three times and its counted gaps three times, and stored the gaps in between.
Evidence: Over 3.35 million records it read 27.3 million rows, 9.8 million of them readings and 7.7 million counted gaps, and sorted the readings of each day twice.
Fix: The last reading of a day is copied into the next day that has any, so one sort finds all previous readings without a join; medians sum up the counted values once; gaps are no longer stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1583 -> 1306 s, shuffle 4.97 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.42 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 1080 -> 470 MB; at 6 GB of input CPU 8219 -> 5710 s, shuffle 33.22 -> 29.21 GB, spill 1.55 -> 0.00 GB, read 26.63 -> 21.56 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 1007 -> 776 MB; with hot keys, at 1 GB of input CPU 1648 -> 1147 s, shuffle 4.97 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.42 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 1080 -> 470 MB.

@@ -27,8 +27,9 @@ def exact_medians(df: DataFrame, series: Sequence[str], value: str, most: int =
     counts = written(df.where(F.col(value).isNotNull()).groupBy(*series, F.col(value).cast("double").alias("_v")).agg(
         F.count(F.lit(1)).alias("_n")), "value-counts")
     whole = counts.groupBy(*series).agg(F.sum("_n").alias("_all"), *_range())
-    ranks = F.array(F.expr("(_all - 1) div 2"), F.expr("_all div 2"))
-    open_ranks = whole.select(*series, "_low", "_high", "_values", F.posexplode(ranks).alias("_which", "_rank"))
+    # An odd number of values has a single middle one.
+    ranks = F.array_distinct(F.array(F.expr("(_all - 1) div 2"), F.expr("_all div 2")))
+    open_ranks = written(whole.select(*series, "_low", "_high", "_values", F.posexplode(ranks).alias("_which", "_rank")), "ranges")
     key, found = [*series, "_which"], []
     while True:
         own = counts.join(open_ranks, list(series)).where(F.col("_v").between(F.col("_low"), F.col("_high")))

@@ -6,8 +6,8 @@ by a single core. Everything here partitions by (series, time bucket)
 instead and repairs the bucket edges from one summary row per bucket:
 
 * the previous row of a bucket's first row is the last row of the nearest
-  earlier bucket of the series, found by a window over the bucket summaries
-  (one row per series and bucket, not per reading);
+  earlier bucket of the series, so each bucket's last row is copied into the
+  bucket that follows it;
 * sessions are put together from bucket summaries alone;
 * a trailing time frame that reaches into the previous bucket sees a copy
   of that bucket's last ``span`` of rows, so no frame needs a second bucket.
@@ -30,14 +30,6 @@ from sensorium.functions.timecols import MS_PER_DAY, MS_PER_HOUR, floor_to
 _B = "_bucket"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def previous_in_series(df: DataFrame, series: Sequence[str], order: str,
                        tiebreak: Sequence[str] = (), carry: Sequence[str] = (),
                        bucket_ms: int = MS_PER_DAY) -> DataFrame:
@@ -51,21 +43,15 @@ def previous_in_series(df: DataFrame, series: Sequence[str], order: str,
     fields = [order, *carry]
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
     sort = [order, *tiebreak]
-    bucketed = df.withColumn(_B, floor_to(order, bucket_ms))
-    w = Window.partitionBy(*series, _B).orderBy(*sort)
-    within = (bucketed.withColumn("_prev", F.lag(packed).over(w))
-              .withColumn("_first", F.row_number().over(w) == 1))
-    summary = bucketed.groupBy(*series, _B).agg(
-        F.max_by(packed, F.struct(*sort)).alias("_last"))
-    edges = summary.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*series).orderBy(_B))).drop("_last")
-    firsts = within.where("_first").drop("_prev")
-    repaired = firsts.join(edges, _null_safe_on(firsts, edges, [*series, _B]), "inner").select(
-        firsts["*"], F.col("_carry").alias("_prev"))
-    rest = within.where(~F.col("_first")).drop("_first")
-    both = rest.unionByName(repaired.drop("_first"))
-    return both.select(*[c for c in both.columns if c not in ("_prev", _B)],
-                       *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields])
+    own = df.withColumns({_B: floor_to(order, bucket_ms), "_own": F.lit(True)})
+    # Without a struct to order by, the last rows are found by hashing instead of sorting.
+    newest = F.struct(*sort) if tiebreak else F.col(order)
+    last = own.groupBy(*series, _B).agg(*[F.max_by(c, newest).alias(c) for c in fields])
+    following = F.lead(_B).over(Window.partitionBy(*series).orderBy(_B))
+    context = last.withColumn(_B, following).where(F.col(_B).isNotNull()).withColumn("_own", F.lit(False))
+    previous = F.lag(packed).over(Window.partitionBy(*series, _B).orderBy(*sort))
+    found = own.unionByName(context, allowMissingColumns=True).withColumn("_prev", previous).where("_own")
+    return found.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields])
 
 
 def sessions(df: DataFrame, series: Sequence[str], order: str, gap_ms: int,

@@ -37,6 +37,11 @@ def test_medians_of_long_series(spark, most):
     assert got == {k: statistics.median(v) for k, v in series.items()}
 
 
+def test_medians_sum_up_the_counted_values_once(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "s STRING, v DOUBLE")
+    assert optimized(exact_medians(df, ["s"], "v")).count("Aggregate") == 1
+
+
 def test_level_shifts_equal_plain_sums(spark):
     rnd = random.Random(2)
     series = {f"s{i}": [rnd.gauss(20 + (i % 3) * (k > 30 + i), 1) for k in range(rnd.randint(2, 90))] for i in range(12)} | {"flat": [5.0] * 20}

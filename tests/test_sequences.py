@@ -36,6 +36,26 @@ def test_previous_in_series_crosses_buckets(spark):
     assert (merged["prev_v"].fillna(-1) == merged["prev_v_want"].fillna(-1)).all()
 
 
+def test_previous_in_series_keeps_odd_rows(spark):
+    """A series without a name, equal times told apart by a tiebreak, null values, and days without rows."""
+    day = MS_PER_DAY
+    rows = [(None, 1, 1, 1.0), (None, 1, 2, None), ("a", 5, 1, 7.0), (None, 3 * day, 1, 3.0), ("a", -1, 1, 8.0), (None, 2, 1, 2.0)]
+    df = spark.createDataFrame(rows, "s STRING, t BIGINT, k INT, v DOUBLE")
+    found = previous_in_series(df, ["s"], "t", ["k"], ["v"])
+    assert found.columns == ["s", "t", "k", "v", "prev_t", "prev_v"]
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == {
+        (None, 1, 1): (1.0, None, None), (None, 1, 2): (None, 1, 1.0), (None, 2, 1): (2.0, 1, None), (None, 3 * day, 1): (3.0, 2, 2.0),
+        ("a", -1, 1): (8.0, None, None), ("a", 5, 1): (7.0, -1, 8.0)}
+    assert previous_in_series(df.where("false"), ["s"], "t").count() == 0
+
+
+def test_previous_in_series_sorts_rows_once(spark):
+    """One pass finds the last rows of the buckets, and one puts the rows in order."""
+    df = spark.createDataFrame(_series(), "s STRING, t BIGINT, v DOUBLE")
+    plan = previous_in_series(df, ["s"], "t", carry=["v"])._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("LogicalRDD"), plan.count("Join")) == (2, 0)
+
+
 def test_sessions_match_gap_rule(spark):
     rows = _series(seed=5) + [("e", t, 1.0) for t in (0, 60_000, 120_001, 120_001)]
     df = spark.createDataFrame(rows, "s STRING, t BIGINT, v DOUBLE")
